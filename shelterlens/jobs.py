@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import clinical, disease, euthanasia, flow, history
+from .plans import clinical, disease, euthanasia, flow, history, kitten, stay
 from .sources.tables import Tables, load_tables
 
 
@@ -153,3 +153,74 @@ def uri_chart(spark: SparkSession, base: str) -> DataFrame:
 
 def uri_infection_rate(spark: SparkSession, base: str) -> DataFrame:
     return disease.disease_infection_rate(_t(spark, base), "uri")
+
+
+def _report_month(t: Tables, as_of: dt.date | None) -> tuple[int, int]:
+    return previous_month(as_of or extract_as_of(t))
+
+
+def disease_report(spark: SparkSession, base: str, disease_name: str, as_of: dt.date | None = None,
+                   full_trailing: bool = False):
+    t = _t(spark, base)
+    y, m = _report_month(t, as_of)
+    return disease.disease_report(t, disease_name, y, m, full_trailing)
+
+
+def uri_report(spark: SparkSession, base: str) -> DataFrame:
+    return disease_report(spark, base, "uri").result
+
+
+def diarrhea_report(spark: SparkSession, base: str) -> DataFrame:
+    return disease_report(spark, base, "diarrhea").result
+
+
+def parvo_report(spark: SparkSession, base: str) -> DataFrame:
+    return disease_report(spark, base, "parvo").result
+
+
+def ringworm_report(spark: SparkSession, base: str) -> DataFrame:
+    return disease_report(spark, base, "ringworm").result
+
+
+# Kitten mortality.
+
+def kitten_deaths(spark: SparkSession, base: str) -> DataFrame:
+    return kitten.kitten_deaths(_t(spark, base))
+
+
+def kittens_alive(spark: SparkSession, base: str) -> DataFrame:
+    return kitten.kittens_alive(_t(spark, base))
+
+
+def kitten_cohort(spark: SparkSession, base: str) -> DataFrame:
+    return kitten.kitten_cohort(_t(spark, base))
+
+
+def kitten_mortality_rate(spark: SparkSession, base: str) -> DataFrame:
+    return kitten.kitten_mortality_rate(kitten.kitten_cohort(_t(spark, base)))
+
+
+def kitten_mortality_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    y, m = _report_month(t, None)
+    return kitten.kitten_report(t, y, m).result
+
+
+# Length of stay.
+
+def foster_days(spark: SparkSession, base: str) -> DataFrame:
+    return stay.foster_days(_t(spark, base))
+
+
+def los_outcomed(spark: SparkSession, base: str) -> DataFrame:
+    return stay.los_outcomed(_t(spark, base))
+
+
+def los_in_care(spark: SparkSession, base: str) -> DataFrame:
+    return stay.los_in_care(_t(spark, base))
+
+
+def length_of_stay_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    y, m = _report_month(t, None)
+    return stay.los_report(t, y, m).result
