@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import clinical, disease, euthanasia, flow, history, kitten, stay
+from .plans import clinical, disease, euthanasia, flow, history, kitten, stay, surgery, waits
 from .sources.tables import Tables, load_tables
 
 
@@ -224,3 +224,68 @@ def length_of_stay_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     y, m = _report_month(t, None)
     return stay.los_report(t, y, m).result
+
+
+# Surgical and dental complications.
+
+def surgeries_in_month(spark: SparkSession, base: str) -> DataFrame:
+    return surgery.surgeries_in_month(_t(spark, base))
+
+
+def surgery_complications(spark: SparkSession, base: str) -> DataFrame:
+    return surgery.surgery_complications(_t(spark, base))
+
+
+def complication_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return surgery.complication_dashboard(surgery.surgery_complications(t), surgery.surgeries_in_month(t))
+
+
+def complication_share(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return surgery.complication_share(
+        surgery.complication_dashboard(surgery.surgery_complications(t), surgery.surgeries_in_month(t)))
+
+
+def surgical_complication_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    y, m = _report_month(t, None)
+    return surgery.surgical_report(t, y, m).result
+
+
+def dental_surgeries(spark: SparkSession, base: str) -> DataFrame:
+    return surgery.dental_surgeries(_t(spark, base))
+
+
+def dental_complications(spark: SparkSession, base: str) -> DataFrame:
+    return surgery.dental_complications(_t(spark, base))
+
+
+def dental_complication_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    y, m = _report_month(t, None)
+    return surgery.dental_report(t, y, m).result
+
+
+# Surgery waiting time.
+
+def surgery_waits(spark: SparkSession, base: str) -> DataFrame:
+    return waits.surgery_waits(_t(spark, base)).drop("stage", "stage_at")
+
+
+def wait_buckets(spark: SparkSession, base: str) -> DataFrame:
+    return waits.wait_buckets(waits.surgery_waits(_t(spark, base)))
+
+
+def surgery_wait_time_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    y, m = _report_month(t, None)
+    return waits.wait_time_report(t, y, m).result
+
+
+def wait_time_backfill(spark: SparkSession, base: str) -> DataFrame:
+    return waits.wait_time_backfill(_t(spark, base))
+
+
+def wait_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return waits.wait_time_quantiles(waits.surgery_waits(_t(spark, base)))
