@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import clinical, disease, euthanasia, flow, history, kitten, stay, surgery, waits
+from .plans import clinic, clinical, disease, euthanasia, flow, history, kitten, operations, stay, surgery, waits
+from .sources.exports import ingest_invoices
 from .sources.tables import Tables, load_tables
 
 
@@ -289,3 +290,45 @@ def wait_time_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 def wait_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return waits.wait_time_quantiles(waits.surgery_waits(_t(spark, base)))
+
+
+# Public clinic.
+
+def clinic_export_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_invoices(_t(spark, base).clinic_invoice)[0]
+
+
+def clinic_surgeries(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return clinic.clinic_surgeries(clinic.parsed_invoices(t), t.clinic_patient)
+
+
+def clinic_complication_share(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return clinic.clinic_complication_share(clinic.clinic_surgeries(clinic.parsed_invoices(t), t.clinic_patient))
+
+
+def clinic_complication_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    inv = clinic.parsed_invoices(t)
+    last = inv.agg(F.max("invoice_at")).first()[0]
+    y, m = previous_month((last + dt.timedelta(days=1)).date()) if last else previous_month(dt.date.today())
+    return clinic.clinic_report(inv, t.clinic_patient, y, m).result
+
+
+# Operations.
+
+def shelter_source_load(spark: SparkSession, base: str) -> DataFrame:
+    return operations.shelter_source_load(_t(spark, base))
+
+
+def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return (operations.column_profile(t.clinic_invoice, "clinic_invoice")
+            .unionByName(operations.column_profile(t.animal, "animal"))
+            .unionByName(operations.column_profile(t.exam_treatment, "exam_treatment")))
+
+
+def monthly_report_run(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return operations.monthly_report_run(t, extract_as_of(t))

@@ -28,9 +28,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "shelterlens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
+    """Create or reuse a session with the recommended settings (driver memory applies only when
+    this call starts the JVM, as in local runs)."""
     builder = SparkSession.builder.appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
