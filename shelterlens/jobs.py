@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import clinic, clinical, disease, euthanasia, flow, history, kitten, operations, stay, surgery, waits
+from .session import scratch_path
 from .sources.exports import ingest_invoices
+from .streaming import streams
 from .sources.tables import Tables, load_tables
 
 
@@ -332,3 +334,29 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
 def monthly_report_run(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return operations.monthly_report_run(t, extract_as_of(t))
+
+
+# Streams over the extract's files (each table file is consumed as the stream's input).
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/checkpoint", f"{base}/target"
+
+
+def census_stream(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    ckpt, target = _stream_dirs(spark, "census-stream")
+    return streams.census_stream(spark, base, t.code_list, ckpt, target, pattern="status_history.parquet")
+
+
+def incidence_stream(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    ckpt, target = _stream_dirs(spark, "incidence-stream")
+    return streams.incidence_stream(spark, base, t.code_list, ckpt, target, pattern="exam_condition.parquet")
+
+
+def current_location_merge(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    ckpt, target = _stream_dirs(spark, "location-merge")
+    return streams.current_location_merge(spark, base, t.code_list, ckpt, target,
+                                          pattern="location_history.parquet")
