@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import clinic, clinical, disease, euthanasia, flow, history, kitten, operations, stay, surgery, waits
+from .plans import clinic, clinical, disease, euthanasia, flow, history, kitten, network, operations, stay, surgery, waits
 from .session import scratch_path
 from .sources.exports import ingest_invoices
 from .streaming import streams
@@ -360,3 +360,13 @@ def current_location_merge(spark: SparkSession, base: str) -> DataFrame:
     ckpt, target = _stream_dirs(spark, "location-merge")
     return streams.current_location_merge(spark, base, t.code_list, ckpt, target,
                                           pattern="location_history.parquet")
+
+
+# Connected structures.
+
+def staff_team_components(spark: SparkSession, base: str) -> DataFrame:
+    return network.staff_team_components(_t(spark, base))
+
+
+def outbreak_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return network.outbreak_clusters(_t(spark, base))
