@@ -370,3 +370,7 @@ def staff_team_components(spark: SparkSession, base: str) -> DataFrame:
 
 def outbreak_clusters(spark: SparkSession, base: str) -> DataFrame:
     return network.outbreak_clusters(_t(spark, base))
+
+
+def daily_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    return flow.daily_occupancy(_t(spark, base))
