@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import clinic, clinical, disease, euthanasia, flow, history, kitten, network, operations, stay, surgery, waits
+from .plans import (clinic, clinical, disease, euthanasia, flow, history, kitten, models, network, operations, stay,
+                    surgery, waits)
 from .session import scratch_path
 from .sources.exports import ingest_invoices
 from .streaming import streams
@@ -374,3 +375,21 @@ def outbreak_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_occupancy(spark: SparkSession, base: str) -> DataFrame:
     return flow.daily_occupancy(_t(spark, base))
+
+
+# Predictions.
+
+def stay_length_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.stay_length_model(_t(spark, base))
+
+
+def adoption_outcome_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.adoption_outcome_model(_t(spark, base))
+
+
+def complication_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.complication_risk_model(_t(spark, base))
+
+
+def incidence_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return models.incidence_forecast(_t(spark, base))
