@@ -393,3 +393,7 @@ def complication_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 def incidence_forecast(spark: SparkSession, base: str) -> DataFrame:
     return models.incidence_forecast(_t(spark, base))
+
+
+def invoice_surgery_matcher(spark: SparkSession, base: str) -> DataFrame:
+    return clinic.invoice_surgery_matcher(clinic.parsed_invoices(_t(spark, base)))

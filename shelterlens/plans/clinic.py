@@ -117,3 +117,35 @@ def clinic_report(invoices: DataFrame, patients: DataFrame, year: int, month: in
 
 def parsed_invoices(t: Tables) -> DataFrame:
     return ingest_invoices(t.clinic_invoice)[0]
+
+
+# Variant spellings per surgery type, matched case-insensitively on word stems.
+VARIANT_PATTERNS = [
+    ("Spay", r"\bspa[yie]|ovario|hysterect|\bohe\b|\bovh\b"),
+    ("Neuter", r"neut|castrat|orchi"),
+    ("Dental", r"cohat|dental|extraction|prophy|scale and polish"),
+]
+# Lines that mention a surgery but bill something else.
+NOT_A_SURGERY = r"add-on|addon|pain pack|bloodwork|pre-anest|e-collar|recheck|suture removal"
+
+
+def invoice_surgery_matcher(invoices: DataFrame) -> DataFrame:
+    """Classify distinct product names into Spay, Neuter, Dental or Other.
+
+    The report's case-sensitive rules miss variants such as lower-case or abbreviated names and
+    mislabel add-on lines. Here names are matched case-insensitively on word stems of each type
+    (spay/ovariohysterectomy/OHE, neuter/castration/orchiectomy, COHAT/dental/extraction), and
+    lines that bill an add-on, bloodwork or supplies are Other. ``method`` tells whether the
+    result agrees with the strict rule ('rule') or corrects it ('variant'). Works on distinct
+    names with their line counts, so the work follows the product catalogue, not invoice lines."""
+    names = (invoices.filter(F.col("product_name").isNotNull())
+             .groupBy("product_name").agg(F.count(F.lit(1)).alias("lines")))
+    low = F.lower(F.col("product_name"))
+    variant = F.lit("Other")
+    for label, pattern in reversed(VARIANT_PATTERNS):
+        variant = F.when(low.rlike(pattern), F.lit(label)).otherwise(variant)
+    variant = F.when(low.rlike(NOT_A_SURGERY), F.lit("Other")).otherwise(variant)
+    names = names.withColumn("rule_type", _surgery_type()).withColumn("matched_type", variant)
+    return names.select("product_name", "lines", "rule_type", "matched_type",
+                        F.when(F.col("rule_type") == F.col("matched_type"), F.lit("rule"))
+                        .otherwise(F.lit("variant")).alias("method"))
