@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import vocab
-from ..functions.columns import round_half_even, share_group
+from ..functions.columns import share_group
+from ..operators.relational import shares_on_grid
 from ..sources.exports import ingest_invoices
 from ..sources.tables import Tables
 
@@ -87,17 +88,7 @@ def clinic_complication_share(surgeries: DataFrame, types=("Comp", "No Comp"),
                  F.col("surgery_type").alias("category"),
                  F.trunc(F.to_date("invoice_at"), "month").alias("surgery_month"),
                  F.when(F.col("comp") == "No Comp", "No Comp").otherwise("Comp").alias("type")))
-    counts = d.groupBy("species_group", "category", "surgery_month", "type").agg(F.count(F.lit(1)).alias("__n"))
-    totals = counts.groupBy("species_group", "category", "surgery_month").agg(F.sum("__n").alias("__t"))
-    pct = counts.join(totals, ["species_group", "category", "surgery_month"]).select(
-        "species_group", "category", "surgery_month", "type",
-        round_half_even(F.lit(100.0) * F.col("__n") / F.col("__t"), 1).alias("percentage"))
-    type_df = surgeries.sparkSession.createDataFrame([(x,) for x in types], "type string")
-    grid = (d.select("species_group").distinct().crossJoin(d.select("category").distinct())
-            .crossJoin(d.select("surgery_month").distinct()).crossJoin(F.broadcast(type_df)))
-    return (grid.join(pct, ["species_group", "category", "surgery_month", "type"], "left")
-            .select("species_group", "category", "surgery_month", "type",
-                    F.coalesce("percentage", F.lit(0.0)).alias("percentage")))
+    return shares_on_grid(d, ["species_group", "category", "surgery_month"], "type", types, 1)
 
 
 def clinic_report(invoices: DataFrame, patients: DataFrame, year: int, month: int):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import vocab
 from ..functions.columns import age_band, as_ntz, canonical_intake, round_half_even, week_diff
 from ..operators.temporal import month_seq, month_spine
+from ..session import reuse
 from ..sources.tables import Tables, animals
 
 EUTH_SINCE = dt.datetime(2017, 1, 1)
@@ -115,6 +116,7 @@ def kitten_cohort(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> D
                                       "reference_date")))
     if window is not None:
         rows = rows.filter(F.col("report_month").between(F.lit(window[0]), F.lit(window[1])))
+    rows = reuse(rows)
     w = Window.partitionBy("report_month", "animal_id", "age_band").orderBy(
         F.when(F.col("outcome") == "Alive", 1).otherwise(0), F.col("reference_date").desc(),
         F.col("intake_at").desc(), F.col("outcome"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import vocab
 from ..functions.columns import (full_name, impute_sex, month_start, procedure_category, report_month,
                                  round_half_even, share_group, species_group)
-from ..operators.relational import complete_grid
+from ..operators.relational import shares_on_grid
 from ..sources.tables import Tables, animals, codes
 
 
@@ -63,17 +63,18 @@ def _procedures(t: Tables, names: list[str], neuter: list[str], dental: list[str
         F.col("created_at").alias("entered_at"), "surgeon_name", "assistant_name", "site")
 
 
+# The selections below are windows over groups of one animal within one month (a few
+# surgeries), so they stay small even for a very busy animal and need no join back.
+
 def _first_per_day(df: DataFrame) -> DataFrame:
     """Earliest treatment per animal, procedure and day (ties: lowest treatment id)."""
-    first = (df.groupBy("report_month", "animal_id", "medication", "surgery_date")
-             .agg(F.min(F.struct("surgery_at", "exam_treatment_id")).alias("__f"))
-             .select(F.col("__f.exam_treatment_id").alias("exam_treatment_id")))
-    return df.join(first, "exam_treatment_id", "left_semi")
+    w = Window.partitionBy("report_month", "animal_id", "medication", "surgery_date").orderBy(
+        "surgery_at", "exam_treatment_id")
+    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
 def _flag_multiple(df: DataFrame, keys: list[str]) -> DataFrame:
-    cnt = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_procedures"))
-    out = df.join(cnt, keys)
+    out = df.withColumn("num_procedures", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     return out.withColumn("refined_category", F.when(F.col("num_procedures") > 1, F.lit("Multiple"))
                           .otherwise(F.col("surgery_category")))
 
@@ -110,16 +111,16 @@ def _complication_pairs(t: Tables, names, neuter, dental, labels, window=None) -
 def _lowest_pair(pairs: DataFrame) -> DataFrame:
     """Per month, animal, procedure and complication keep the pair with the lowest
     (treatment id, diagnosis id)."""
-    first = (pairs.groupBy("report_month", "animal_id", "medication", "complication")
-             .agg(F.min(F.struct("exam_treatment_id", "exam_condition_id")).alias("__k"))
-             .select(F.col("__k.exam_treatment_id").alias("exam_treatment_id"),
-                     F.col("__k.exam_condition_id").alias("exam_condition_id")))
-    return pairs.join(first, ["exam_treatment_id", "exam_condition_id"], "left_semi")
+    w = Window.partitionBy("report_month", "animal_id", "medication", "complication").orderBy(
+        "exam_treatment_id", "exam_condition_id")
+    return pairs.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
 def _min_lag(pairs: DataFrame) -> DataFrame:
-    m = pairs.groupBy("report_month", "animal_id", "complication").agg(F.min("days_after_surgery").alias("days_after_surgery"))
-    return pairs.join(m, ["report_month", "animal_id", "complication", "days_after_surgery"], "left_semi")
+    """Pairs with the smallest lag per month, animal and complication (ties kept)."""
+    w = Window.partitionBy("report_month", "animal_id", "complication")
+    return (pairs.withColumn("__min", F.min("days_after_surgery").over(w))
+            .filter(F.col("days_after_surgery") == F.col("__min")).drop("__min"))
 
 
 def surgery_complications(t: Tables, window=None) -> DataFrame:
@@ -159,18 +160,7 @@ def complication_share(dashboard: DataFrame, categories=("Spay", "Neuter"), type
     d = (dashboard.filter(F.col("refined_category").isin(*categories))
          .select(share_group("species_group").alias("species_group"), F.col("refined_category").alias("category"),
                  "surgery_month", "type"))
-    counts = d.groupBy("species_group", "category", "surgery_month", "type").agg(F.count(F.lit(1)).alias("__n"))
-    totals = counts.groupBy("species_group", "category", "surgery_month").agg(F.sum("__n").alias("__t"))
-    pct = counts.join(totals, ["species_group", "category", "surgery_month"]).select(
-        "species_group", "category", "surgery_month", "type",
-        round_half_even(F.lit(100.0) * F.col("__n") / F.col("__t"), digits).alias("percentage"))
-    spark = dashboard.sparkSession
-    type_df = spark.createDataFrame([(x,) for x in types], "type string")
-    grid = (d.select("species_group").distinct().crossJoin(d.select("category").distinct())
-            .crossJoin(d.select("surgery_month").distinct()).crossJoin(F.broadcast(type_df)))
-    return (grid.join(pct, ["species_group", "category", "surgery_month", "type"], "left")
-            .select("species_group", "category", "surgery_month", "type",
-                    F.coalesce("percentage", F.lit(0.0)).alias("percentage")))
+    return shares_on_grid(d, ["species_group", "category", "surgery_month"], "type", types, digits)
 
 
 def surgical_report(t: Tables, year: int, month: int, full_trailing: bool = False):
@@ -182,11 +172,13 @@ def surgical_report(t: Tables, year: int, month: int, full_trailing: bool = Fals
     from .report import Report
 
     ytd = year_to_date(year, month)
-    surg = surgeries_in_month(t, ytd)
-    comp = surgery_complications(t, ytd)
     two_year = (dt.date(year - 1, 1, 1), dt.date(year, month, 1))
-    dash = complication_dashboard(surgery_complications(t, two_year), surgeries_in_month(t, two_year))
-    dash = dash.filter(F.month("surgery_month") <= month)
+    # Every selection is per month, so the year to date is a filter of the two-year results.
+    surg2 = surgeries_in_month(t, two_year).filter(F.month("report_month") <= month)
+    comp2 = surgery_complications(t, two_year).filter(F.month("report_month") <= month)
+    in_ytd = F.col("report_month").between(F.lit(ytd[0]), F.lit(ytd[1]))
+    surg, comp = surg2.filter(in_ytd), comp2.filter(in_ytd)
+    dash = complication_dashboard(comp2, surg2)
     m = dt.date(year, month, 1)
     lo = month_add(m, -12)
     trail = dash.filter((F.col("surgery_month") >= F.lit(lo)) & (F.col("surgery_month") < F.lit(m)))
@@ -208,10 +200,10 @@ def dental_surgeries(t: Tables, window=None) -> DataFrame:
     p = _flag_multiple(p, ["report_month", "animal_id", "surgery_date", "exam_id"])
     single = p.filter(F.col("refined_category") != "Multiple")
     multi = p.filter(F.col("refined_category") == "Multiple")
-    first = (multi.groupBy("report_month", "animal_id", "surgery_date")
-             .agg(F.min(F.struct("exam_id", "surgery_at", "exam_treatment_id")).alias("__k"))
-             .select(F.col("__k.exam_treatment_id").alias("exam_treatment_id")))
-    multi = multi.join(first, "exam_treatment_id", "left_semi").withColumn("refined_category", F.lit("Dental"))
+    w = Window.partitionBy("report_month", "animal_id", "surgery_date").orderBy("exam_id", "surgery_at",
+                                                                                "exam_treatment_id")
+    multi = (multi.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+             .withColumn("refined_category", F.lit("Dental")))
     out = single.unionByName(multi)
     return _rank(out).drop("entered_at")
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..functions.columns import bucket_flag, report_month, week_diff
 from ..operators.temporal import month_seq, month_spine
+from ..session import reuse
 from ..sources.tables import Tables, animals, codes
 from .history import latest_intake_before
 
@@ -45,7 +46,10 @@ def surgery_waits(t: Tables) -> DataFrame:
           .withColumn("category", _category()).filter(F.col("category").isNotNull())
           .withColumn("report_month", report_month("status_at", "exclusive"))
           .filter(F.col("report_month").isNotNull())
-          .join(pets.select("animal_id", "species", "date_of_birth"), "animal_id"))
+          .select("exam_treatment_id", "animal_id", "status_at", "category", "report_month"))
+    # The as-of lookup runs on the plain treatment rows; animals and stages are joined after it.
+    tr = latest_intake_before(t, tr.withColumn("__eid", F.col("exam_treatment_id")), "status_at",
+                              since=INTAKES_SINCE)
     stages = codes(t, "stage").filter(F.col("label").isin(*vocab.WAIT_STAGES)) \
         .select(F.col("code_id").cast("int").alias("stage_id"), F.col("label").alias("__stage"))
     st = (t.status_history.join(stages, "stage_id")
@@ -54,14 +58,12 @@ def surgery_waits(t: Tables) -> DataFrame:
           .groupBy("report_month", "animal_id")
           .agg(F.min(F.when(F.col("__stage") == "Post -Op", F.col("updated_at"))).alias("__post"),
                F.min(F.when(F.col("__stage") == "Evaluate", F.col("updated_at"))).alias("__eval")))
-    tr = tr.join(st, ["report_month", "animal_id"])
-    tr = tr.withColumn("__eid", F.col("exam_treatment_id"))
-    tr = latest_intake_before(t, tr, "status_at", since=INTAKES_SINCE)
-    tr = tr.filter(week_diff("date_of_birth", "intake_at") >= MIN_AGE_WEEKS)
-    first = (tr.groupBy("report_month", "animal_id", "category")
-             .agg(F.min(F.struct("status_at", "exam_treatment_id")).alias("__k"))
-             .select(F.col("__k.exam_treatment_id").alias("exam_treatment_id")))
-    kept = tr.join(first, "exam_treatment_id", "left_semi")
+    tr = (tr.join(pets.select("animal_id", "species", "date_of_birth"), "animal_id")
+          .join(st, ["report_month", "animal_id"])
+          .filter(week_diff("date_of_birth", "intake_at") >= MIN_AGE_WEEKS))
+    # One surgery per month, animal and category: a window over one animal's month.
+    w = Window.partitionBy("report_month", "animal_id", "category").orderBy("status_at", "exam_treatment_id")
+    kept = tr.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
     return kept.select(
         "report_month", "animal_id", "species", "category", "intake_at", F.col("status_at").alias("surgery_at"),
         F.datediff(F.to_date("status_at"), F.to_date("intake_at")).cast("int").alias("wait_days"),
@@ -76,12 +78,15 @@ BUCKET_COLUMNS = ["report_month", "animal_id", "species", "category", "wait_days
 def wait_buckets(waits: DataFrame) -> DataFrame:
     """Waits with 0/1 flags (<10, 10-20, >20 days) and goals, plus one placeholder per month
     between the first and last month with data and per observed (category, species)."""
-    bounds = waits.agg(F.min("report_month").alias("__lo"), F.max("report_month").alias("__hi")) \
+    waits = reuse(waits)
+    # Month range and observed (category, species) pairs in one small aggregate.
+    dims = waits.agg(F.min("report_month").alias("__lo"), F.max("report_month").alias("__hi"),
+                     F.collect_set(F.struct("category", "species")).alias("__combos")) \
         .filter(F.col("__lo").isNotNull())
-    combos = waits.select("category", "species").distinct()
-    ph = (month_spine(bounds, "__lo", "__hi").crossJoin(combos)
-          .select("report_month", F.lit(None).cast("long").alias("animal_id"), "species", "category",
-                  F.lit(None).cast("int").alias("wait_days")))
+    ph = (dims.withColumn("report_month", F.explode(month_seq(F.col("__lo"), F.col("__hi"))))
+          .withColumn("__c", F.explode("__combos"))
+          .select("report_month", F.lit(None).cast("long").alias("animal_id"), F.col("__c.species").alias("species"),
+                  F.col("__c.category").alias("category"), F.lit(None).cast("int").alias("wait_days")))
     rows = waits.select("report_month", "animal_id", "species", "category", "wait_days").unionByName(ph)
     w = F.col("wait_days")
     return rows.select("report_month", "animal_id", "species", "category", "wait_days",

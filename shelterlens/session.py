@@ -65,3 +65,12 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for a job-owned table."""
     return f"{shared_dir(spark)}/shelterlens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df):
+    """Mark an intermediate that a plan reads more than once (for example rows and their month
+    range) so it is computed once: persisted in memory, spilling to local disk. Lazy, like the
+    rest of the plan; Spark drops the blocks when the session ends or on ``unpersist()``."""
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
