@@ -33,7 +33,7 @@ def read_csv_export(spark: SparkSession, path: str, headers: list[str], columns:
         reader = reader.option("pathGlobFilter", pattern)
     raw = reader.schema(T.StructType([T.StructField(h, T.StringType(), True) for h in headers])).csv(path)
     return raw.select(*[F.col(f"`{h}`").alias(c) for h, c in zip(headers, columns)],
-                      F.col("_metadata.file_name").alias("source_file"))
+                      F.url_decode(F.col("_metadata.file_name")).alias("source_file"))
 
 
 def read_invoice_exports(spark: SparkSession, path: str, pattern: str = "Invoice Lines-*.csv") -> DataFrame:
