@@ -153,3 +153,14 @@ def procedure_category(med, neuter=vocab.NEUTER, dental=vocab.DENTAL_LABELLED) -
 def bucket_flag(cond) -> Column:
     """1 where ``cond`` holds, else 0 (NULL gives 0)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
+def period_label(c, style: str = "month_year") -> Column:
+    """Period labels: 'month_year' gives Jan-2024, 'month' January, 'key' 2024_01."""
+    formats = {"month_year": "MMM-yyyy", "month": "MMMM", "key": "yyyy_MM"}
+    return F.date_format(_col(c), formats[style])
+
+
+def previous_month_start(as_of) -> Column:
+    """First day of the month before ``as_of`` (January gives December of the year before)."""
+    return F.add_months(F.trunc(F.to_date(_col(as_of)), "month"), -1)

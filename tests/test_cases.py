@@ -203,3 +203,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
 
     assert spark_rows(disease_cases(shuffled, "uri")) == spark_rows(jobs.uri_cases(spark, sf001))
     assert spark_rows(opening_census(shuffled)) == spark_rows(jobs.opening_census(spark, sf001))
+
+
+def test_small_helpers(spark):
+    from shelterlens.functions.columns import period_label, previous_month_start
+    from shelterlens.operators.relational import lookup_table, rename_columns, sort_rows
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 15), None), (dt.date(2024, 3, 2), 2)], "d date, v int")
+    got = df.select(period_label("d").alias("a"), period_label("d", "month").alias("b"),
+                    period_label("d", "key").alias("c"), previous_month_start("d").alias("p")).collect()
+    assert [tuple(r) for r in got] == [("Jan-2024", "January", "2024_01", dt.date(2023, 12, 1)),
+                                       ("Mar-2024", "March", "2024_03", dt.date(2024, 2, 1))]
+    assert [r.v for r in sort_rows(df, ["v"]).collect()] == [2, None]
+    assert rename_columns(df, {"v": "value", "missing": "x"}).columns == ["d", "value"]
+    goals = lookup_table(spark, [("Spay", 8), ("Neuter", 7)], "category string, goal int")
+    assert sorted(tuple(r) for r in goals.collect()) == [("Neuter", 7), ("Spay", 8)]
