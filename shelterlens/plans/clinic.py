@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import vocab
@@ -65,10 +65,14 @@ def clinic_surgeries(invoices: DataFrame, patients: DataFrame) -> DataFrame:
     inv = inv.filter(~F.col("staff").eqNullSafe(vocab.CLINIC_SUPPORT_STAFF))
     inv = inv.filter(~F.col("business_name").eqNullSafe(vocab.CLINIC_SUPPORT_BUSINESS))
     inv = inv.withColumn("animal_code", F.col("animal_code").cast("string"))
-    w = Window.partitionBy("animal_code", "surgery_type").orderBy(
-        "invoice_at", "source_file", "department", "business_name", "patient_name", "species", "product_name",
-        "staff")
-    first = inv.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+    # First line per patient and type: an aggregate (combined map-side), since one code such as a
+    # colony record can carry very many lines.
+    order = ["invoice_at", "source_file", "department", "business_name", "patient_name", "species", "product_name",
+             "staff"]
+    rest = [c for c in inv.columns if c not in order + ["animal_code", "surgery_type"]]
+    first = (inv.groupBy("animal_code", "surgery_type")
+             .agg(F.min(F.struct(*[F.col(c) for c in order + rest])).alias("__f"))
+             .select("animal_code", "surgery_type", *[F.col(f"__f.{c}").alias(c) for c in order + rest]))
     out = first.join(patient_problems(patients), "animal_code", "left").withColumn(
         "master_problems", F.coalesce("master_problems", F.lit(vocab.CLINIC_NO_PROBLEM)))
     out = out.withColumn("comp", _comp_class())
