@@ -121,10 +121,24 @@ def surgeon_complication_rates(t: Tables, days: int = 14) -> DataFrame:
                     (F.lit(100.0) * F.col("complicated") / F.col("surgeries")).alias("complication_pct"))
 
 
-def distinct_animals_by_stage_approx(t: Tables, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct animals per month and stage (HyperLogLog++, relative standard
-    deviation ``rsd``; 0.02 keeps the error under 5 % at 95 % confidence)."""
+def distinct_animals_by_stage_approx(t: Tables, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+    """Distinct animals per month of update and stage label.
+
+    Large groups use HyperLogLog++ (relative standard deviation ``rsd``; 0.02 keeps the error
+    under 5 % at 95 % confidence) so no per-animal state is shuffled. Groups whose estimate is
+    below ``exact_below`` (with a margin for the estimate's error) are recounted exactly from
+    their distinct (month, stage, animal) rows; there are at most months x stages such groups
+    and each holds fewer than about ``exact_below`` animals."""
     stages = codes(t, "stage").select(F.col("code_id").cast("int").alias("stage_id"), F.col("label").alias("stage"))
-    sh = t.status_history.select("animal_id", "stage_id", "updated_at").join(stages, "stage_id", "left")
-    return (sh.groupBy(month_start("updated_at").alias("month"), "stage")
-            .agg(F.approx_count_distinct("animal_id", rsd).alias("animals")))
+    sh = (t.status_history.select("animal_id", "stage_id", "updated_at").join(stages, "stage_id", "left")
+          .select(month_start("updated_at").alias("month"), "stage", "animal_id"))
+    approx = sh.groupBy("month", "stage").agg(F.approx_count_distinct("animal_id", rsd).alias("__approx"))
+    margin = int(exact_below * (1 + 4 * rsd)) + 1
+    small = approx.filter(F.col("__approx") < margin).select("month", "stage")
+    exact = (sh.join(small, [sh["month"].eqNullSafe(small["month"]), sh["stage"].eqNullSafe(small["stage"])],
+                     "left_semi")
+             .groupBy("month", "stage").agg(F.countDistinct("animal_id").alias("__exact")))
+    out = approx.join(exact, [approx["month"].eqNullSafe(exact["month"]), approx["stage"].eqNullSafe(exact["stage"])],
+                      "left")
+    return out.select(approx["month"], approx["stage"],
+                      F.coalesce(F.col("__exact"), F.col("__approx")).cast("long").alias("animals"))
