@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..functions.columns import (full_name, impute_sex, month_start, procedure_category, report_month,
-                                 round_half_even, share_group, species_group)
+                                 share_group, species_group)
 from ..operators.relational import shares_on_grid
 from ..sources.tables import Tables, animals, codes
 

@@ -147,3 +147,35 @@ def test_month_equivalence_for_reports(spark, sf001):
         everything = fn(None).filter(F.col("report_month") == m)
         assert one.count() > 0
         assert spark_rows(one) == spark_rows(everything)
+
+
+def test_monthly_run_writes_and_archives_every_report(spark, sf0001, scratch):
+    from shelterlens.plans.operations import monthly_report_run
+
+    t = load_tables(spark, sf0001)
+    out = os.path.join(scratch, "reports")
+    counts = monthly_report_run(t, dt.date(2025, 7, 15), out).collect()
+    reports = {r.report for r in counts}
+    assert len(reports) == 10 and {r.report_month for r in counts} == {dt.date(2025, 6, 1)}
+    assert sum(r.row_count for r in counts) > 0
+    for r in counts:
+        if r.row_count == 0:
+            # An empty table is written as an empty folder; its archive month has no partition.
+            assert os.path.isdir(os.path.join(out, r.report, "current", r.table_name))
+            continue
+        current = spark.read.parquet(os.path.join(out, r.report, "current", r.table_name))
+        assert current.count() == r.row_count
+        archived = spark.read.parquet(os.path.join(out, r.report, "archive", r.table_name))
+        assert archived.filter((F.col("archive_year") == 2025) & (F.col("archive_month") == 6)).count() == r.row_count
+
+
+def test_archive_snapshot_replaces_one_month(spark, scratch):
+    from shelterlens.sources.sinks import archive_snapshot
+
+    path = os.path.join(scratch, "arch")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    archive_snapshot({"t": rows}, 2024, 1, path)
+    archive_snapshot({"t": rows.limit(1)}, 2024, 2, path)
+    archive_snapshot({"t": rows.limit(0)}, 2024, 1, path)
+    got = spark.read.parquet(os.path.join(path, "t"))
+    assert sorted((r.archive_month, r.id) for r in got.collect()) == [(2, 1)]
