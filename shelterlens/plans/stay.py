@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_ntz, canonical_intake, day_diff, month_start
 from ..operators.temporal import month_seq
+from ..session import reuse
 from ..sources.tables import Tables, animals
 from .history import stay_location_spans
 
@@ -95,12 +96,17 @@ def los_in_care(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> Dat
     e = as_ntz(F.last_day("report_month"))
     s = (s.withColumn("__e", e)
          .filter((F.col("intake_at") <= F.col("__e")) & (F.col("end_at").isNull() | (F.col("end_at") > F.col("__e")))))
-    s = s.withColumn("__sid", F.concat_ws(":", F.col("visit_id").cast("string"), F.col("report_month").cast("string")))
-    spans = stay_location_spans(
-        t, s.select(F.col("__sid").alias("visit_id"), "animal_id", "intake_at", "__e"), "intake_at", "__e")
-    f = (spans.filter(F.col("location") == "Fosters").groupBy(F.col("visit_id").alias("__sid"))
-         .agg(F.sum(day_diff("span_start", "span_end")).alias("foster_days")))
-    out = s.join(f, "__sid", "left").withColumn("foster_days", F.coalesce("foster_days", F.lit(0)))
+    s = reuse(s)
+    # Location spans are cut once per stay (up to its end, or the last measured month end for
+    # open stays); each month end then sums the foster spans begun before it, clipped at it.
+    until = (s.groupBy("visit_id", "animal_id", "intake_at").agg(F.max("__e").alias("__until")))
+    spans = stay_location_spans(t, until, "intake_at", "__until").filter(F.col("location") == "Fosters")
+    spans = spans.select("visit_id", "span_start", "span_end")
+    f = (s.select("visit_id", "report_month", "__e").join(spans, "visit_id")
+         .filter(F.col("span_start") < F.col("__e"))
+         .groupBy("visit_id", "report_month")
+         .agg(F.sum(day_diff("span_start", F.least("span_end", "__e"))).alias("foster_days")))
+    out = s.join(f, ["visit_id", "report_month"], "left").withColumn("foster_days", F.coalesce("foster_days", F.lit(0)))
     total = day_diff("intake_at", "__e")
     return out.select(
         "report_month", "visit_id", "animal_id", "name", "species", "intake_at",
