@@ -213,7 +213,7 @@ def dental_complications(t: Tables, window=None, burst_by_animal: bool = True) -
     per procedure and complication, a row within 1 day (surgery) and 3 days (diagnosis) of the
     previous row of the same animal is a repeat and is dropped; then the minimum lag per animal
     and complication is kept. ``burst_by_animal=False`` compares consecutive rows across the
-    whole month instead, dropping each month's first row as the original report did."""
+    whole month instead, which also drops each month's first row."""
     names = [n for n in vocab.DENTAL_ALL if n != vocab.DENTAL_REPAIR]
     pairs = _complication_pairs(t, names, vocab.NEUTER[:3], vocab.DENTAL_LABELLED, vocab.DENTAL_COMPLICATIONS, window)
     p = _lowest_pair(pairs).withColumn("__cdate", F.to_date("complication_at"))
