@@ -149,23 +149,21 @@ def incidence_forecast(t: Tables, alpha: float = 0.5) -> DataFrame:
     """One-month-ahead case counts per disease group: simple exponential smoothing of monthly
     diagnosis counts (weight ``alpha`` on the latest month). Each month's forecast uses only
     earlier months; the row after the last month is the forecast for the next month (actual
-    NULL). Smoothing is a weighted sum over at most all earlier months, computed with a
-    per-disease window (one row per month, so groups are bounded by the calendar)."""
+    NULL). The per-disease window holds one row per month, so its groups are bounded by the
+    calendar, not by the number of diagnoses."""
     from .clinical import monthly_condition_counts
 
     counts = monthly_condition_counts(t)
     long = counts.select("month", F.explode(F.array(*[
         F.struct(F.lit(g).alias("disease"), F.col(g).cast("double").alias("actual"))
         for g in ["diarrhea", "uri", "parvo", "ringworm"]])).alias("__x")).select("month", "__x.*")
-    w = Window.partitionBy("disease").orderBy("month")
-    idx = long.withColumn("__i", F.row_number().over(w) - 1)
-    # Level after month i: sum_k alpha (1 - alpha)^(i - k) x_k, plus (1 - alpha)^(i + 1) x_0 as start.
-    weighted = idx.withColumn("__wx", F.col("actual") * F.pow(F.lit(1.0 - alpha), -F.col("__i")))
-    run = weighted.withColumn("__s", F.sum("__wx").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    first = F.first("actual").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    level = (F.lit(alpha) * F.col("__s") * F.pow(F.lit(1.0 - alpha), F.col("__i"))
-             + F.pow(F.lit(1.0 - alpha), F.col("__i") + 1) * first)
-    lv = run.withColumn("__level", level)
+    w = Window.partitionBy("disease").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    # Level after each month: fold the months so far, level = alpha * x + (1 - alpha) * level,
+    # starting from the first month's count.
+    history = F.collect_list("actual").over(w)
+    level = F.aggregate(F.slice(history, 2, 1 << 30), history[0],
+                        lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc)
+    lv = long.withColumn("__level", level)
     nxt = lv.select("disease", F.add_months("month", 1).alias("month"), F.col("__level").alias("forecast"))
     return (nxt.join(long, ["disease", "month"], "left")
             .select("disease", "month", F.round("forecast", 3).alias("forecast"), "actual"))
