@@ -117,3 +117,25 @@ def latest_before(events: DataFrame, anchors: DataFrame, key: str, event_ts: str
     best = candidates.groupBy("__eid").agg(F.max("__pick").alias("__pick"))
     out = events.join(best, "__eid")
     return out.select(*events.columns, *[F.col(f"__pick.{c}").alias(c) for c in cols])
+
+
+_MIRROR_MICROS = 7258118400 * 1_000_000  # 2200-01-01 00:00 in microseconds since 1970
+
+
+def _mirror(c) -> Column:
+    """Reflect a zone-less timestamp (t becomes 2200-01-01 minus t) so that earliest-after turns into latest-before."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.lit(_MIRROR_MICROS) - F.unix_micros(col.cast("timestamp"))).cast("timestamp_ntz")
+
+
+def earliest_at_or_after(events: DataFrame, anchors: DataFrame, key: str, event_ts: str, anchor_ts: str,
+                         anchor_id: str) -> DataFrame:
+    """For each event row (unique ``__eid``), the anchor of the same ``key`` with the smallest
+    ``anchor_ts`` at or after ``event_ts``, as ``anchor_ts`` and ``anchor_id``; events without
+    one are dropped. The as-of lookup of ``latest_before`` on reflected time, so it is as
+    balanced for a very busy key."""
+    ev = events.select("__eid", key, (_mirror(event_ts) + F.expr("INTERVAL 1 MICROSECOND")).alias("__probe"))
+    an = anchors.select(key, _mirror(anchor_ts).alias("__mts"), F.col(anchor_ts).alias("__orig"),
+                        F.col(anchor_id).alias("__aid"))
+    picked = latest_before(ev, an, key, "__probe", "__mts", "__aid", ["__orig"])
+    return picked.select("__eid", F.col("__orig").alias(anchor_ts), F.col("__aid").alias(anchor_id))

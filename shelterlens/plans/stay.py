@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_ntz, canonical_intake, day_diff, month_start
-from ..operators.temporal import month_seq
+from ..operators.temporal import earliest_at_or_after, month_seq
 from ..session import reuse
 from ..sources.tables import Tables, animals
 from .history import stay_location_spans
@@ -30,10 +30,11 @@ def stays(t: Tables, species: tuple[str, ...] | None = ("Cat", "Dog")) -> DataFr
     if species:
         a = a.filter(F.col("species").isin(*species))
     v = v.join(a.select("animal_id", "name", "species"), "animal_id")
-    open_v = v.filter(F.col("outcome_at").isNull()).select("visit_id", "animal_id", "intake_at")
-    rel = t.adoption.filter(F.col("release_date").isNotNull()).select("animal_id", "release_date").distinct()
-    first_rel = (open_v.join(rel, "animal_id").filter(F.col("release_date") >= F.col("intake_at"))
-                 .groupBy("visit_id").agg(F.min("release_date").alias("__rel")))
+    open_v = v.filter(F.col("outcome_at").isNull()).select(F.col("visit_id").alias("__eid"), "animal_id", "intake_at")
+    rel = (t.adoption.filter(F.col("release_date").isNotNull()).select("animal_id", "release_date").distinct()
+           .withColumn("__rid", F.unix_micros(F.col("release_date").cast("timestamp"))))
+    first_rel = (earliest_at_or_after(open_v, rel, "animal_id", "intake_at", "release_date", "__rid")
+                 .select(F.col("__eid").alias("visit_id"), F.col("release_date").alias("__rel")))
     v = v.join(first_rel, "visit_id", "left")
     return v.select("visit_id", "animal_id", "name", "species", "intake_type", "intake_at", "outcome_type",
                     F.coalesce("outcome_at", "__rel").alias("end_at"))
