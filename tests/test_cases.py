@@ -218,3 +218,25 @@ def test_small_helpers(spark):
     assert rename_columns(df, {"v": "value", "missing": "x"}).columns == ["d", "value"]
     goals = lookup_table(spark, [("Spay", 8), ("Neuter", 7)], "category string, goal int")
     assert sorted(tuple(r) for r in goals.collect()) == [("Neuter", 7), ("Spay", 8)]
+
+
+def test_earliest_at_or_after_matches_brute_force(spark):
+    import random
+
+    from shelterlens.operators.temporal import earliest_at_or_after
+
+    rnd = random.Random(7)
+    base = D(2024, 1, 1)
+    # Made-up events and anchors for a few keys, with same-day and same-instant ties.
+    events = [(i, rnd.randint(1, 3), base + dt.timedelta(hours=rnd.randint(0, 24 * 90))) for i in range(300)]
+    anchors = [(rnd.randint(1, 3), base + dt.timedelta(hours=rnd.randint(0, 24 * 90)), j) for j in range(200)]
+    anchors += [(events[0][1], events[0][2], 1000)]
+    ev = spark.createDataFrame(events, "__eid long, k long, ts timestamp_ntz")
+    an = spark.createDataFrame(anchors, "k long, ats timestamp_ntz, aid long")
+    got = {r["__eid"]: (r.ats, r.aid) for r in earliest_at_or_after(ev, an, "k", "ts", "ats", "aid").collect()}
+    want = {}
+    for eid, k, ts in events:
+        cands = sorted((a_ts, aid) for ak, a_ts, aid in anchors if ak == k and a_ts >= ts)
+        if cands:
+            want[eid] = cands[0]
+    assert got == want
