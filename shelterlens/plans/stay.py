@@ -36,8 +36,9 @@ def stays(t: Tables, species: tuple[str, ...] | None = ("Cat", "Dog")) -> DataFr
     first_rel = (earliest_at_or_after(open_v, rel, "animal_id", "intake_at", "release_date", "__rid")
                  .select(F.col("__eid").alias("visit_id"), F.col("release_date").alias("__rel")))
     v = v.join(first_rel, "visit_id", "left")
-    return v.select("visit_id", "animal_id", "name", "species", "intake_type", "intake_at", "outcome_type",
-                    F.coalesce("outcome_at", "__rel").alias("end_at"))
+    # Ended and in-care stays of a report read the same stays: computed once.
+    return reuse(v.select("visit_id", "animal_id", "name", "species", "intake_type", "intake_at", "outcome_type",
+                          F.coalesce("outcome_at", "__rel").alias("end_at")))
 
 
 def _foster_days(t: Tables, s: DataFrame, end_col: str) -> DataFrame:
