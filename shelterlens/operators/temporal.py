@@ -119,13 +119,13 @@ def latest_before(events: DataFrame, anchors: DataFrame, key: str, event_ts: str
     return out.select(*events.columns, *[F.col(f"__pick.{c}").alias(c) for c in cols])
 
 
-_MIRROR_MICROS = 7258118400 * 1_000_000  # 2200-01-01 00:00 in microseconds since 1970
-
-
 def _mirror(c) -> Column:
-    """Reflect a zone-less timestamp (t becomes 2200-01-01 minus t) so that earliest-after turns into latest-before."""
+    """Reflect a zone-less timestamp (t becomes 2200-01-01 minus the time since 1970) so that
+    earliest-after turns into latest-before; plain zone-less arithmetic, independent of the
+    session time zone."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.lit(_MIRROR_MICROS) - F.unix_micros(col.cast("timestamp"))).cast("timestamp_ntz")
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+    return F.timestamp_add("MICROSECOND", -since, F.lit("2200-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def earliest_at_or_after(events: DataFrame, anchors: DataFrame, key: str, event_ts: str, anchor_ts: str,
