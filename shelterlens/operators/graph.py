@@ -1,10 +1,10 @@
 """Connected components and one-dimensional clustering on DataFrames.
 
-``connected_components`` propagates the smallest vertex id along edges until no label
-changes. Each round is a join and an aggregate (combined map-side, so a very high-degree
-vertex does not overload one task); lineage is cut every few rounds with ``checkpoint()``
-into the cluster's shared checkpoint folder, so a lost executor recomputes at most a few
-rounds. The driver only reads one number per round (how many labels changed).
+``connected_components`` contracts the graph: each vertex joins the neighbour that comes first in a
+pseudorandom order, edges are rewritten to the chosen representatives and repeated ones dropped. The
+graph shrinks by a constant factor in expectation, so even a long path needs few rounds, and the
+loop ends only when no edge is left. Each round is written to the cluster's shared folder; the
+driver reads one row count per round.
 
 ``time_islands`` links events of the same key whose times are within a gap, transitively.
 In one dimension, the components of "within the gap" are exactly the runs of consecutive
@@ -18,31 +18,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import stored
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
-    """(vertex, component) for every vertex in ``edges``; component = smallest vertex id."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("a").alias("v")).agg(F.least(F.col("a"), F.min("b")).alias("c"))
-    for i in range(max_rounds):
-        pushed = (both.join(labels.withColumnRenamed("v", "a"), "a")
-                  .groupBy(F.col("b").alias("v")).agg(F.min("c").alias("__m")))
-        new = (labels.join(pushed, "v", "left")
-               .select("v", F.least(F.col("c"), F.coalesce(F.col("__m"), F.col("c"))).alias("c"),
-                       (F.col("__m") < F.col("c")).alias("__changed")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.filter(F.col("__changed")).count()
-        labels.unpersist()
-        labels = new.select("v", "c")
-        if changed == 0:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(vertex, component) for every vertex in ``edges``; component = smallest vertex of the component.
+    Edges with a null end are ignored; a vertex that only links to itself is its own component."""
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    left, turn, chosen = stored(e.distinct(), "edges"), 0, []
+    while True:
+        # A star is gone after two rounds of one order; a new order breaks up long sorted paths.
+        order = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn // 2)).alias("h"), F.col(c).alias("v"))
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = (both.groupBy("a").agg(F.min(order("b")).alias("m"))
+                 .select(F.col("a").alias("vertex"), F.least(order("a"), F.col("m"))["v"].alias("parent")))
+        chosen.append(stored(first, "parents"))
+        ends = [chosen[-1].select(F.col("vertex").alias(c), F.col("parent").alias(f"p{c}")) for c in "ab"]
+        left = stored(left.join(ends[0], "a").join(ends[1], "b").filter("pa != pb")
+                      .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(), "edges")
+        turn += 1
+        if left.isEmpty():
             break
-    return labels.withColumnRenamed("v", "vertex").withColumnRenamed("c", "component")
+    roots = chosen.pop()
+    while chosen:
+        above = roots.select(F.col("vertex").alias("parent"), F.col("parent").alias("root"))
+        roots = (chosen.pop().join(above, "parent", "left")
+                 .select("vertex", F.coalesce("root", "parent").alias("parent")))
+        if len(chosen) % 6 == 5:
+            roots = stored(roots, "roots")
+    smallest = roots.groupBy("parent").agg(F.min("vertex").alias("component"))
+    return roots.join(smallest, "parent").select("vertex", "component")
 
 
 def time_islands(df: DataFrame, keys: Sequence[str], ts: str, gap_days: int) -> DataFrame:

@@ -67,6 +67,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shelterlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """Write an intermediate to the shared folder and return it as read from there. Every executor can
+    read the files, so nothing is recomputed or lost when an executor goes, and the plan starts anew."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def reuse(df):
     """Mark an intermediate that a plan reads more than once (for example rows and their month
     range) so it is computed once: persisted in memory, spilling to local disk. Lazy, like the
