@@ -6,9 +6,9 @@ make groups. The search skips work by relations between sets:
 - Equal sets are found by hash and take part once.
 - Runs are ordered from rare to frequent, by counts over all texts. Two linked sets share a run within
   a short prefix of that order, so only the prefixes are indexed.
-- Each set is first compared with one reference set from its longest index list. Sets linked with the
-  same reference are in one group already and are skipped against each other, and known distances to
-  a common reference rule out pairs by the triangle inequality. A large family of near copies so
+- Each set is first compared with one reference set from its longest index list. Sets that these links
+  connect are in one group already and are skipped against each other, and known distances to a
+  common reference rule out pairs by the triangle inequality. A large family of near copies so
   costs one comparison for each member.
 - Within an index list, pairs are skipped when sizes, positions in the order, or counts of runs in hashed
   bins show that too few runs can be shared. All these bounds are exact, and every pair that is left
@@ -99,7 +99,7 @@ def needed_overlap(a, b, percent: int):
 
 def list_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) within index lists that no bound rules out. ``entries`` has list, low, high, block, mark, n,
-    place, bins, reference and distance (to the reference, or null)."""
+    place, bins, group (sets known to be connected), reference and distance (to the reference, or null)."""
     near = 1 - percent / 100
 
     def run(batches):
@@ -116,7 +116,8 @@ def list_pairs(entries: DataFrame, percent: int) -> DataFrame:
             yield pairs(held, np.stack([held.column(c).to_numpy() for c in ("list", "low", "high")]))
 
     def pairs(table, key):
-        block, mark, n, place, reference = (table.column(c).to_numpy() for c in ("block", "mark", "n", "place", "reference"))
+        block, mark, n, place, group, reference = (
+            table.column(c).to_numpy() for c in ("block", "mark", "n", "place", "group", "reference"))
         distance = table.column("distance").to_numpy().astype(float)
         bins = np.array(table.column("bins").combine_chunks().flatten()).reshape(-1, BINS).astype(np.int32)
         found, at, step = set(), np.arange(len(mark)), 1
@@ -124,10 +125,9 @@ def list_pairs(entries: DataFrame, percent: int) -> DataFrame:
             at = at[(key[:, at] == key[:, at + step]).all(axis=0)]
             i, j = at, at + step
             needed = needed_overlap(n[i], n[j], percent)
-            same = reference[i] == reference[j]
             with np.errstate(invalid="ignore"):
-                settled = same & ((np.maximum(distance[i], distance[j]) <= near + 1e-12) | (abs(distance[i] - distance[j]) > near + 1e-9))
-            keep = (~settled & (reference[i] != mark[j]) & (reference[j] != mark[i]) & (mark[i] != mark[j])
+                apart = (reference[i] == reference[j]) & (abs(distance[i] - distance[j]) > near + 1e-9)
+            keep = (~apart & (group[i] != group[j]) & (reference[i] != mark[j]) & (reference[j] != mark[i]) & (mark[i] != mark[j])
                     & ((block[i] != block[j]) | (key[1, i] == key[2, i])) & (np.minimum(n[i], n[j]) >= needed)
                     & (np.minimum(n[i] - place[i], n[j] - place[j]) >= needed - np.minimum(place[i], place[j])))
             i, j, needed = i[keep], j[keep], needed[keep]
@@ -162,7 +162,9 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     sets = stored(index.filter(F.size("prefix") > 0).select("mark", "n", "prefix", "bins").dropDuplicates(["mark"]), "distinct")
 
     places = sets.select("mark", "n", F.posexplode("prefix").alias("place", "list"))
-    lists = stored(places.groupBy("list").agg(F.count("*").alias("length"), F.min("mark").alias("first")).filter("length > 1"), "lists")
+    # Near copies share many runs; of lists with the same members one is enough.
+    lists = places.groupBy("list").agg(F.count("*").alias("length"), F.min("mark").alias("first"), F.bit_xor(F.xxhash64("mark")).alias("members"))
+    lists = stored(lists.filter("length > 1").groupBy("length", "first", "members").agg(F.min("list").alias("list")).drop("members"), "lists")
     entries = stored(places.join(lists, "list"), "entries")
 
     # One reference for each set: the first set of its longest list.
@@ -176,10 +178,13 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     first = stored(compared(promising.select(F.col("mark").alias("a"), F.col("reference").alias("b")), docs, owners, size)
                    .join(promising.select(F.col("mark").alias("a"), "n", "m"), "a"), "first")
     union = F.col("n") + F.col("m") - F.col("shared")
+    linked = F.col("shared") * 100 >= union * percent
     distances = first.select(F.col("a").alias("mark"), (1 - F.col("shared") / union).alias("distance"))
+    joined = connected_components(first.filter(linked), "a", "b").withColumnRenamed("vertex", "mark")
 
-    known = both.join(distances, "mark", "left").select("mark", "n", "bins", "reference", F.when(
-        F.col("mark") == F.col("reference"), 0.0).otherwise(F.col("distance")).alias("distance"))
+    known = both.join(distances, "mark", "left").join(joined, "mark", "left").select(
+        "mark", "n", "bins", "reference", F.coalesce("component", "mark").alias("group"),
+        F.when(F.col("mark") == F.col("reference"), 0.0).otherwise(F.col("distance")).alias("distance"))
     blocks = F.ceil(F.col("length") / BLOCK_ROWS)
     dealt = (entries.select("list", "mark", "place", blocks.alias("blocks"), F.pmod(F.xxhash64("mark"), blocks).alias("block"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -189,7 +194,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     sizes = sets.select("mark", "n")
     second = (compared(rest, docs, owners, size).join(sizes.withColumnRenamed("mark", "a"), "a")
               .join(sizes.select(F.col("mark").alias("b"), F.col("n").alias("m")), "b"))
-    links = first.unionByName(second.select(first.columns)).filter(F.col("shared") * 100 >= union * percent)
+    links = first.unionByName(second.select(first.columns)).filter(linked)
 
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "mark")
     owned = owners.join(groups, "mark", "left").select("mark", F.coalesce("component", "mark").alias("component"), F.col("owner.doc_id").alias("smallest"))
