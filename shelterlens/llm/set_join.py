@@ -6,7 +6,7 @@ make groups. The search skips work by relations between sets:
 - Equal sets are found by hash and take part once.
 - Runs are ordered from rare to frequent, by counts over all texts. Two linked sets share a run within
   a short prefix of that order, so only the prefixes are indexed.
-- Each set is first compared with one reference set from its longest index list. Sets that these links
+- Each set is first compared with one reference set that it shares index lists with. Sets that these links
   connect are in one group already and are skipped against each other, and known distances to a
   common reference rule out pairs by the triangle inequality. A large family of near copies so
   costs one comparison for each member.
@@ -34,7 +34,7 @@ from .words import shingle_sets
 
 CELLS = 1 << 20
 SLICES = 64
-BINS = 32
+BINS = 64
 BLOCK_ROWS = 4096
 LONGS, SHORTS = pa.list_(pa.int64()), pa.list_(pa.int16())
 
@@ -163,12 +163,17 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
 
     places = sets.select("mark", "n", F.posexplode("prefix").alias("place", "list"))
     # Near copies share many runs; of lists with the same members one is enough.
-    lists = places.groupBy("list").agg(F.count("*").alias("length"), F.min("mark").alias("first"), F.bit_xor(F.xxhash64("mark")).alias("members"))
-    lists = stored(lists.filter("length > 1").groupBy("length", "first", "members").agg(F.min("list").alias("list")).drop("members"), "lists")
+    lists = places.groupBy("list").agg(F.count("*").alias("length"), F.bit_xor(F.xxhash64("mark")).alias("members"))
+    lists = stored(lists.filter("length > 1").groupBy("length", "members").agg(
+        F.min("list").alias("list"), F.count("*").alias("lists")).drop("members"), "lists")
     entries = stored(places.join(lists, "list"), "entries")
 
-    # One reference for each set: the first set of its longest list.
-    reference = entries.groupBy("mark").agg(F.max(F.struct("length", "list", "first"))["first"].alias("reference"))
+    # One reference for each set. Every list is headed by the set that shares most with others, which is close
+    # to the text that a family of copies was made from; a set refers to the head that it meets most often.
+    weights = entries.groupBy("mark").agg(F.sum(F.col("length") * F.col("lists")).alias("weight"))
+    heads = entries.join(weights, "mark").groupBy("list").agg(F.max(F.struct("weight", "mark"))["mark"].alias("reference"))
+    met = entries.join(heads, "list").groupBy("mark", "reference").agg(F.sum("lists").alias("times"))
+    reference = met.groupBy("mark").agg(F.max(F.struct("times", "reference"))["reference"].alias("reference"))
     both = (sets.select("mark", "n", "bins").join(reference, "mark")
             .join(sets.select(F.col("mark").alias("reference"), F.col("n").alias("m"), F.col("bins").alias("other")), "reference"))
     apart = F.aggregate(F.zip_with("bins", "other", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, x: s + x)
