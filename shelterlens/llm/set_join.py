@@ -36,6 +36,8 @@ CELLS = 1 << 20
 SLICES = 64
 BINS = 64
 BLOCK_ROWS = 4096
+FILTER_BITS = 23
+SPARK_SEED = 42  # of Spark's xxhash64
 LONGS, SHORTS = pa.list_(pa.int64()), pa.list_(pa.int16())
 
 
@@ -140,15 +142,36 @@ def list_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return entries.mapInArrow(run, "a long, b long").distinct()
 
 
+def wanted_cells(marks: DataFrame) -> np.ndarray:
+    """A bit for each low part of a text's mark that occurs in ``marks``; ``FILTER_BITS`` fixes the size."""
+    cell = F.pmod("text_mark", F.lit(1 << FILTER_BITS)) + 1
+    parts = marks.groupBy(F.bitmap_bucket_number(cell)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell))).collect()
+    bits = np.zeros((max(1 << FILTER_BITS >> 15, 1), 1 << 12), np.uint8)
+    for k, part in parts:
+        bits[k - 1] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
+
+
 def compared(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int) -> DataFrame:
-    """(a, b, shared): the number of common runs of each pair of sets. Only the texts that occur in pairs are
-    read again, one for each set."""
+    """(a, b, shared): the number of common runs of each pair of sets. Only texts that occur in pairs are cut into
+    runs again, one for each set; a filter of fixed size passes over the others, so their texts never move."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
     wanted = stored(owners.join(wanted, "mark").select("mark", "owner.*"), "wanted")
-    texts = docs.select("doc_id", "text").join(wanted.withColumnRenamed("doc_id", "__id"), (F.xxhash64("text") == F.col("text_mark")) & F.col("doc_id").eqNullSafe(F.col("__id")))
-    sets = map_texts(texts.select("mark", "text").dropDuplicates(["mark"]), ["text"], [T.StructField("runs", T.ArrayType(T.LongType()))],
-                     lambda t: [pa.array([s.view(np.int64) for s in shingle_sets(t, size)], LONGS)], ["mark"])
-    sets = stored(sets, "sets")
+    bits = docs.sparkSession.sparkContext.broadcast(wanted_cells(wanted))
+
+    def run(texts):
+        cell = np.array([xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass"), SPARK_SEED) for t in texts], np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+        hit = np.flatnonzero(bits.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1)
+        out = [None] * len(texts)
+        for i, runs in zip(hit, shingle_sets([texts[i] for i in hit], size)):
+            out[i] = runs.view(np.int64)
+        return [pa.array(out, LONGS)]
+
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_mark"))
+    cut = map_texts(texts, ["text"], [T.StructField("runs", T.ArrayType(T.LongType()))], run, ["doc_id", "text_mark"]).filter("runs is not null")
+    own = wanted.select("mark", F.col("doc_id").alias("__id"), F.col("text_mark").alias("__mark"))
+    sets = cut.join(own, (F.col("text_mark") == F.col("__mark")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+    sets = stored(sets.select("mark", "runs").dropDuplicates(["mark"]), "sets")
     return (pairs.join(sets.select(F.col("mark").alias("a"), F.col("runs").alias("x")), "a")
             .join(sets.select(F.col("mark").alias("b"), F.col("runs").alias("y")), "b")
             .select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared")))
