@@ -63,11 +63,10 @@ def fingerprint(points: np.ndarray) -> str:
 def with_fingerprints(df: DataFrame, columns: Mapping[str, str], keep: list[str] | None = None) -> DataFrame:
     """Add a fingerprint for each text column; ``columns`` maps text columns to the names of the new ones."""
     def run(*texts):
-        out = []
-        for column in texts:
-            points, offsets = code_points(column)
-            out.append(pa.array([fingerprint(points[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string()))
-        return out
+        every = list(dict.fromkeys(text for column in texts for text in column))  # equal texts are worked on once
+        points, offsets = code_points(every)
+        prints = {text: fingerprint(points[a:b]) for text, a, b in zip(every, offsets, offsets[1:])}
+        return [pa.array([prints[text] for text in column], pa.string()) for column in texts]
 
     return map_texts(df, list(columns), [T.StructField(c, T.StringType()) for c in columns.values()], run, keep)
 
