@@ -29,10 +29,11 @@ from pyspark.sql import types as T
 
 from ..operators.graph import connected_components
 from ..session import stored
-from .batches import bounded, map_texts
+from .batches import BLOCK_CHARS, bounded, map_texts
 from .words import shingle_sets
 
-CELLS = 1 << 20
+CELL_BITS = 22
+CELLS = 1 << CELL_BITS
 SLICES = 64
 BINS = 64
 BLOCK_ROWS = 4096
@@ -42,33 +43,35 @@ LONGS, SHORTS = pa.list_(pa.int64()), pa.list_(pa.int16())
 
 
 def cells(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(44)).astype(np.int64)
+    return (runs >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many texts have a run of each hash cell; ``CELLS`` numbers however large the corpus is."""
+    """About how many texts have a run of each hash cell; ``CELLS`` numbers however large the corpus is. They only
+    decide the order of runs, so each task's counts may stop at 255 to keep them small."""
     def count(batches):
         total = np.zeros(CELLS, np.int32)
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for a, b in bounded(texts):
-                total += np.bincount(cells(np.concatenate(list(shingle_sets(texts[a:b], size)))), minlength=CELLS).astype(np.int32)
-        parts = [p.tobytes() for p in np.split(total, SLICES) if total.any()]
+            for a, b in bounded(texts, 8 * BLOCK_CHARS):
+                parts = [cells(np.concatenate(list(shingle_sets(texts[a + c:a + d], size)))) for c, d in bounded(texts[a:b])]
+                total += np.bincount(np.concatenate(parts), minlength=CELLS).astype(np.int32)
+        parts = [p.tobytes() for p in np.split(np.minimum(total, 255).astype(np.uint8), SLICES) if total.any()]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(*[c.to_pylist() for c in batch.columns]):
-                totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
-                                         names=["slice", "counts"])
+                totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        parts = [np.minimum(t, 65535).astype(np.uint16).tobytes() for t in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
     kind = "slice long, counts binary"
     summed = docs.select(F.coalesce("text", F.lit(""))).mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind)
-    out = np.zeros((SLICES, CELLS // SLICES), np.int64)
+    out = np.zeros((SLICES, CELLS // SLICES), np.uint16)
     for k, counts in summed.collect():
-        out[k] = np.frombuffer(counts, np.int64)
+        out[k] = np.frombuffer(counts, np.uint16)
     return out.ravel()
 
 
