@@ -113,11 +113,12 @@ KITTEN_PROBE_DAYS = [0, 7, 14, 21, 27]
 CLINIC_PRODUCT_RULES = [("Spay", "Spay"), ("COHAT", "Dental"), ("Neuter", "Neuter")]
 CLINIC_SUPPORT_STAFF = "Ezy Support"
 CLINIC_SUPPORT_BUSINESS = "ezyVet Software Support"
-# Patient-name patterns excluded from the clinic patient file (regex, case-sensitive).
-CLINIC_PATIENT_EXCLUDE = ["^Queensv.*", "^TNR.*", "TNR.*"]
-# Trap-neuter-return and pre-anesthetic patterns dropped after de-duplication (regex, case-sensitive).
-CLINIC_TNR_PATTERN = "tnr|tnR|tNr|tNR|Tnr|TnR|TNr|TNR*"
-CLINIC_PREANESTHETIC_PATTERN = "Pre-Anesthetic*"
+# Patients left out: trap-neuter-return (TNR in any case) and names that start with Queensv.
+CLINIC_TNR_PATTERN = "(?i)tnr"
+CLINIC_PATIENT_EXCLUDE = ["^Queensv", CLINIC_TNR_PATTERN]
+# Products that go with a surgery but are none.
+CLINIC_NO_SURGERY_PATTERN = "(?i)pre-anesthetic|add-on"
+CLINIC_CAT_DOG_SPECIES = ["Feline", "Canine"]
 # Master problem classes: exact master-problem strings per class; 'No Complications' when none.
 CLINIC_NO_PROBLEM = "No Complications"
 CLINIC_SIC_PROBLEMS = ["Surgical complication", "Incision complications"]

@@ -3,13 +3,14 @@
 Each job loads the source tables of one extract folder (``{base}/{table}.parquet``) and
 returns a lazy DataFrame; nothing runs until the caller acts on it. Monthly reports take
 their report month from ``as_of`` (the month before it); when not given, ``as_of`` is the
-day after the extract's last intake, so a job run right after an extract reports the last
+day of the extract's latest event, so a job run right after an extract reports the last
 complete month.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,26 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return load_tables(spark, base)
 
 
+# When each table's rows were recorded; the latest of these tells when the extract was taken.
+EVENT_TIMES = {"visit": ["intake_at", "outcome_at"], "intake_status": ["status_at"], "status_history": ["updated_at"],
+               "location_history": ["updated_at"], "exam_condition": ["created_at"], "exam_treatment": ["created_at"],
+               "euthanasia": ["created_at"]}
+
+
 def extract_as_of(t: Tables) -> dt.date:
-    """The day after the latest intake in the extract (one scalar aggregate)."""
-    last = t.visit.agg(F.max("intake_at")).first()[0]
+    """The day of the latest event in the extract, over all tables."""
+    latest = [t.table(name).agg(F.greatest(*[F.max(c) for c in columns], F.max(columns[0])).alias("at"))
+              for name, columns in EVENT_TIMES.items()]
+    last = reduce(DataFrame.unionByName, latest).agg(F.max("at")).first()[0]
     if last is None:
-        return dt.date.today()
-    return (last + dt.timedelta(days=1)).date()
+        raise ValueError("the extract holds no events; pass the run date")
+    return last.date()
+
+
+def published(report) -> DataFrame:
+    """Write a report's tables and archive them by month, in a folder of this run; return the written result."""
+    spark = report.result.sparkSession
+    return spark.read.parquet(report.write(scratch_path(spark, report.name))["result"])
 
 
 def previous_month(as_of: dt.date) -> tuple[int, int]:
@@ -201,22 +216,22 @@ def disease_report(spark: SparkSession, base: str, disease_name: str, as_of: dt.
 
 def uri_report(spark: SparkSession, base: str) -> DataFrame:
     """The URI report for the last complete month: the rate table of its year to date."""
-    return disease_report(spark, base, "uri").result
+    return published(disease_report(spark, base, "uri"))
 
 
 def diarrhea_report(spark: SparkSession, base: str) -> DataFrame:
     """The diarrhea report for the last complete month: the rate table of its year to date."""
-    return disease_report(spark, base, "diarrhea").result
+    return published(disease_report(spark, base, "diarrhea"))
 
 
 def parvo_report(spark: SparkSession, base: str) -> DataFrame:
     """The parvovirus report for the last complete month: its year-to-date chart."""
-    return disease_report(spark, base, "parvo").result
+    return published(disease_report(spark, base, "parvo"))
 
 
 def ringworm_report(spark: SparkSession, base: str) -> DataFrame:
     """The ringworm report for the last complete month: its year-to-date chart with placeholders."""
-    return disease_report(spark, base, "ringworm").result
+    return published(disease_report(spark, base, "ringworm"))
 
 
 # Kitten mortality.
@@ -245,7 +260,7 @@ def kitten_mortality_report(spark: SparkSession, base: str) -> DataFrame:
     """The kitten mortality report for the last complete month: its trailing rate table."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return kitten.kitten_report(t, y, m).result
+    return published(kitten.kitten_report(t, y, m))
 
 
 # Length of stay.
@@ -269,7 +284,7 @@ def length_of_stay_report(spark: SparkSession, base: str) -> DataFrame:
     """The length-of-stay report for the last complete month: year-to-date ended and in-care stays."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return stay.los_report(t, y, m).result
+    return published(stay.los_report(t, y, m))
 
 
 # Surgical and dental complications.
@@ -301,7 +316,7 @@ def surgical_complication_report(spark: SparkSession, base: str) -> DataFrame:
     """The surgical complication report for the last complete month: its trailing share."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return surgery.surgical_report(t, y, m).result
+    return published(surgery.surgical_report(t, y, m))
 
 
 def dental_surgeries(spark: SparkSession, base: str) -> DataFrame:
@@ -318,7 +333,7 @@ def dental_complication_report(spark: SparkSession, base: str) -> DataFrame:
     """The dental complication report for the last complete month: its year-to-date dashboard."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return surgery.dental_report(t, y, m).result
+    return published(surgery.dental_report(t, y, m))
 
 
 # Surgery waiting time.
@@ -337,7 +352,7 @@ def surgery_wait_time_report(spark: SparkSession, base: str) -> DataFrame:
     """The waiting-time report for the last complete month: its year-to-date buckets."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return waits.wait_time_report(t, y, m).result
+    return published(waits.wait_time_report(t, y, m))
 
 
 def wait_time_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -374,8 +389,10 @@ def clinic_complication_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     inv = clinic.parsed_invoices(t)
     last = inv.agg(F.max("invoice_at")).first()[0]
-    y, m = previous_month((last + dt.timedelta(days=1)).date()) if last else previous_month(dt.date.today())
-    return clinic.clinic_report(inv, t.clinic_patient, y, m).result
+    if last is None:
+        raise ValueError("no invoice line has a readable date")
+    y, m = previous_month((last + dt.timedelta(days=1)).date())
+    return published(clinic.clinic_report(inv, t.clinic_patient, y, m))
 
 
 # Operations.
@@ -396,7 +413,7 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
 def monthly_report_run(spark: SparkSession, base: str) -> DataFrame:
     """All ten shelter reports for the last complete month, with each table's row count."""
     t = _t(spark, base)
-    return operations.monthly_report_run(t, extract_as_of(t))
+    return operations.monthly_report_run(t, extract_as_of(t), scratch_path(spark, "monthly-run"))
 
 
 # Streams over the extract's files (each table file is consumed as the stream's input).
@@ -469,4 +486,4 @@ def incidence_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_surgery_matcher(spark: SparkSession, base: str) -> DataFrame:
     """Clinic product names classified into surgery types, catching variants the rules miss."""
-    return clinic.invoice_surgery_matcher(clinic.parsed_invoices(_t(spark, base)))
+    return clinic.invoice_surgery_matcher(_t(spark, base).clinic_invoice)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import vocab
-from ..functions.columns import share_group
 from ..operators.relational import shares_on_grid
 from ..sources.exports import ingest_invoices
 from ..sources.tables import Tables
@@ -59,7 +58,8 @@ def clinic_surgeries(invoices: DataFrame, patients: DataFrame) -> DataFrame:
     line), with the patient's master problems ('No Complications' when none) and class.
 
     ``invoices`` are parsed lines (``invoice_at`` instead of the text date)."""
-    inv = invoices.filter(_not_matching("patient_name", "TNR.*"))
+    inv = invoices.filter(_not_matching("patient_name", vocab.CLINIC_TNR_PATTERN))
+    inv = inv.filter(_not_matching("product_name", f"{vocab.CLINIC_TNR_PATTERN}|{vocab.CLINIC_NO_SURGERY_PATTERN}"))
     inv = inv.withColumn("staff", F.coalesce("staff_member", "case_owner")).filter(F.col("staff").isNotNull())
     inv = inv.withColumn("surgery_type", _surgery_type()).filter(F.col("surgery_type") != "Other")
     inv = inv.filter(~F.col("staff").eqNullSafe(vocab.CLINIC_SUPPORT_STAFF))
@@ -76,9 +76,6 @@ def clinic_surgeries(invoices: DataFrame, patients: DataFrame) -> DataFrame:
     out = first.join(patient_problems(patients), "animal_code", "left").withColumn(
         "master_problems", F.coalesce("master_problems", F.lit(vocab.CLINIC_NO_PROBLEM)))
     out = out.withColumn("comp", _comp_class())
-    out = out.filter(_not_matching("patient_name", vocab.CLINIC_TNR_PATTERN))
-    out = out.filter(_not_matching("product_name", vocab.CLINIC_TNR_PATTERN))
-    out = out.filter(_not_matching("product_name", vocab.CLINIC_PREANESTHETIC_PATTERN))
     return out.select("invoice_at", "department", "business_name", "animal_code", "patient_name", "species",
                       "product_name", "staff", "surgery_type", "master_problems", "comp", "source_file")
 
@@ -88,7 +85,7 @@ def clinic_complication_share(surgeries: DataFrame, types=("Comp", "No Comp"),
     """Percent of clinic surgeries with and without a complication per species group, surgery
     type and month, on the full grid of observed groups, types and months; empty cells are 0."""
     d = (surgeries.filter(F.col("surgery_type").isin(*categories))
-         .select(share_group(F.when(F.col("species") == "Special Species", "Special Species")).alias("species_group"),
+         .select(F.when(F.col("species").isin(*vocab.CLINIC_CAT_DOG_SPECIES), "cat_dog").otherwise("special").alias("species_group"),
                  F.col("surgery_type").alias("category"),
                  F.trunc(F.to_date("invoice_at"), "month").alias("surgery_month"),
                  F.when(F.col("comp") == "No Comp", "No Comp").otherwise("Comp").alias("type")))

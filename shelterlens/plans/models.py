@@ -51,11 +51,12 @@ def _intake_features(t: Tables) -> DataFrame:
 
 
 def stay_length_model(t: Tables, cutoff: dt.datetime = CUTOFF, score_end: dt.datetime = SCORE_END,
-                      min_cell: int = 30) -> DataFrame:
+                      weight: int = 30) -> DataFrame:
     """Predicted total days of stay for every visit begun in [cutoff, score_end): the median
     stay of closed training stays (begun before ``cutoff``) in the same species, age-at-intake
-    group and early-diagnosis group, backing off to coarser cells when a cell has fewer than
-    ``min_cell`` stays. The median minimises absolute error within each cell."""
+    group and early-diagnosis group, drawn towards the coarser cells as if those had ``weight``
+    stays. The median minimises absolute error within each cell. Without training stays there is
+    no prediction (null)."""
     f = _intake_features(t)
     dx = (t.exam_condition.join(condition_labels(t), "condition_id", "left")
           .withColumn("disease", disease_group("condition")).select("animal_id", "created_at", "disease"))
@@ -76,20 +77,22 @@ def stay_length_model(t: Tables, cutoff: dt.datetime = CUTOFF, score_end: dt.dat
     train = f.filter((F.col("intake_at") < F.lit(cutoff)) & F.col("outcome_at").isNotNull()
                      & (F.col("outcome_at") >= F.col("intake_at")))
     score = f.filter((F.col("intake_at") >= F.lit(cutoff)) & (F.col("intake_at") < F.lit(score_end)))
-    # The absolute-error-optimal prediction of a cell is its median; cells with few stays fall
-    # back to coarser cells (species and age, then species, then all stays).
+    # The absolute-error-optimal prediction of a cell is its median; it counts by the cell's number of
+    # stays against the prediction of the coarser cell (species and age, then species, then all stays).
     levels = [["species", "age_group", "early_group"], ["species", "age_group"], ["species"], []]
     pred = None
     for keys in levels:
         cell = train.groupBy(*keys).agg(F.percentile_approx("label", 0.5, 10000).alias("__m"),
                                         F.count(F.lit(1)).alias("__n"))
-        cell = cell.filter(F.col("__n") >= min_cell).select(*keys, F.col("__m").alias(f"__m{len(keys)}"))
+        cell = cell.select(*keys, F.col("__m").alias(f"__m{len(keys)}"), F.col("__n").alias(f"__n{len(keys)}"))
         scored = score.select("visit_id", *keys)
         part = scored.join(F.broadcast(cell), keys, "left") if keys else scored.crossJoin(F.broadcast(cell))
-        part = part.select("visit_id", f"__m{len(keys)}")
+        part = part.select("visit_id", f"__m{len(keys)}", f"__n{len(keys)}")
         pred = part if pred is None else pred.join(part, "visit_id")
-    value = F.coalesce(*[F.col(f"__m{len(k)}") for k in levels]).cast("double")
-    return pred.select("visit_id", F.greatest(value, F.lit(0.0)).alias("predicted_days"))
+    value = F.col("__m0").cast("double")
+    for k in (1, 2, 3):
+        value = F.coalesce((F.col(f"__m{k}") * F.col(f"__n{k}") + value * weight) / (F.col(f"__n{k}") + weight), value)
+    return pred.select("visit_id", value.alias("predicted_days"))
 
 
 def adoption_outcome_model(t: Tables, cutoff: dt.datetime = CUTOFF, score_end: dt.datetime = SCORE_END) -> DataFrame:

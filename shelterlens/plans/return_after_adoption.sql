@@ -3,7 +3,7 @@ WITH ad AS (SELECT visit_id, animal_id, outcome_at AS adopted_at FROM visit
             WHERE outcome_type = 'Adoption' AND outcome_at IS NOT NULL),
 r AS (
   SELECT ad.visit_id, arg_min(v.visit_id, (v.intake_at, v.visit_id)) AS rid, min(v.intake_at) AS rin
-  FROM ad JOIN visit v ON v.animal_id = ad.animal_id AND v.intake_at > ad.adopted_at
+  FROM ad JOIN visit v ON v.animal_id = ad.animal_id AND v.visit_id <> ad.visit_id AND v.intake_at > ad.adopted_at
                       AND v.intake_at <= ad.adopted_at + INTERVAL 180 DAY
   GROUP BY ad.visit_id
 )

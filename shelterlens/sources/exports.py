@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 INVOICE_COLUMNS = ["invoice_date", "department", "business_name", "animal_code", "patient_name", "species",
                    "product_name", "staff_member", "case_owner"]
@@ -28,10 +27,10 @@ def read_csv_export(spark: SparkSession, path: str, headers: list[str], columns:
     rename them and add ``source_file`` from the file name. ``pattern`` is a file-name glob such
     as ``Invoice Lines-*.csv``."""
     reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-              .option("mode", "PERMISSIVE").option("enforceSchema", False))
+              .option("mode", "PERMISSIVE").option("enforceSchema", False))  # files that differ in their headers fail
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    raw = reader.schema(T.StructType([T.StructField(h, T.StringType(), True) for h in headers])).csv(path)
+    raw = reader.csv(path)  # all text, under the names that the file itself gives
     return raw.select(*[F.col(f"`{h}`").alias(c) for h, c in zip(headers, columns)],
                       F.url_decode(F.col("_metadata.file_name")).alias("source_file"))
 
@@ -45,9 +44,8 @@ def parse_invoice_date(c) -> F.Column:
     s = F.trim(F.col(c) if isinstance(c, str) else c)
     with_time = s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$")
     date_only = s.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    ts = (F.when(with_time, F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm")))
-          .when(date_only, F.try_to_timestamp(s, F.lit("yyyy-MM-dd"))))
-    return ts.cast("timestamp_ntz")
+    whole = F.when(with_time, F.concat(s, F.lit(":00"))).when(date_only, F.concat(s, F.lit(" 00:00:00")))
+    return whole.try_cast("timestamp_ntz")  # never through a time zone, where some times don't exist
 
 
 def ingest_invoices(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +61,22 @@ def ingest_invoices(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def split_with(query: str) -> tuple[str, str]:
+    """Split a query that starts with WITH into its named parts and the final SELECT, the first one that
+    stands outside brackets and quotes."""
+    depth, quote = 0, ""
+    for i, c in enumerate(query):
+        if quote:
+            quote = "" if c == quote else quote
+        elif c in "'\"":
+            quote = c
+        elif c in "()":
+            depth += 1 if c == "(" else -1
+        elif not depth and query[i:i + 6].lower() == "select" and not query[i - 1].isalnum():
+            return query[:i].rstrip(), query[i:]
+    raise ValueError("no SELECT after WITH")
+
+
 def read_database(spark: SparkSession, url: str, table_or_query: str, partition_column: str | None = None,
                   lower: int | None = None, upper: int | None = None, partitions: int = 64,
                   properties: dict | None = None) -> DataFrame:
@@ -70,8 +84,12 @@ def read_database(spark: SparkSession, url: str, table_or_query: str, partition_
     the read is split into ``partitions`` key ranges read in parallel; zone-less timestamps stay
     zone-less."""
     reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", True)
-    is_query = table_or_query.lstrip().lower().startswith("select")
-    reader = reader.option("dbtable", f"({table_or_query}) src" if is_query else table_or_query)
+    first_word = table_or_query.split(None, 1)[0].lower()
+    if first_word == "with":  # the named parts go in front of the query that Spark builds around the last one
+        named, query = split_with(table_or_query)
+        reader = reader.option("prepareQuery", named).option("dbtable", f"({query}) src")
+    else:
+        reader = reader.option("dbtable", f"({table_or_query}) src" if first_word == "select" else table_or_query)
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
                   .option("upperBound", upper).option("numPartitions", partitions))

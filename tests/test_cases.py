@@ -162,20 +162,25 @@ def test_wait_bucket_edges(spark):
     assert flags == [(9, 1, 0, 0, 8), (10, 0, 1, 0, 8), (20, 0, 1, 0, 8), (21, 0, 0, 1, 8), (None, 0, 0, 0, 8)]
 
 
-def test_clinic_case_sensitive_tnr_and_variants(spark):
-    from shelterlens.plans.clinic import clinic_surgeries
+def test_clinic_leaves_out_tnr_patients_and_add_on_lines(spark):
+    from shelterlens.plans.clinic import clinic_complication_share, clinic_surgeries
 
     inv = spark.createDataFrame(
         [(D(2024, 3, 1, 9), "Clinic", "Biz", "1", "CHESTNUT", "Feline", "Feline Spay", "Dr A", None, "f"),
          (D(2024, 3, 1, 9), "Clinic", "Biz", "2", "Chestnut", "Feline", "Spay/Neuter", None, "Dr B", "f"),
-         (D(2024, 3, 1, 9), "Clinic", "Biz", "3", "Pip", "Canine", "Canine Spay", None, None, "f")],
+         (D(2024, 3, 1, 9), "Clinic", "Biz", "3", "Pip", "Canine", "Canine Spay", None, None, "f"),
+         (D(2024, 3, 1, 9), "Clinic", "Biz", "4", "tnr 17", "Feline", "Feline Spay", "Dr A", None, "f"),
+         (D(2024, 3, 1, 8), "Clinic", "Biz", "5", "Hop", "Rabbit", "Spay/Neuter Add-on: Pain Pack", "Dr A", None, "f"),
+         (D(2024, 3, 1, 9), "Clinic", "Biz", "5", "Hop", "Rabbit", "Rabbit Spay", "Dr A", None, "f")],
         "invoice_at timestamp_ntz, department string, business_name string, animal_code string, "
         "patient_name string, species string, product_name string, staff_member string, case_owner string, "
         "source_file string")
     pats = spark.createDataFrame([("2", "Chestnut", "Feline", None, None, "Surgical complication", "2024-03-01")],
                                  SCHEMAS["clinic_patient"])
     rows = {r.animal_code: r for r in clinic_surgeries(inv, pats).collect()}
-    assert set(rows) == {"2"}
+    assert set(rows) == {"1", "2", "5"} and rows["5"].product_name == "Rabbit Spay"
+    groups = {r.species_group for r in clinic_complication_share(clinic_surgeries(inv, pats)).collect()}
+    assert groups == {"cat_dog", "special"}
     assert rows["2"].surgery_type == "Neuter" and rows["2"].comp == "SIC" and rows["2"].staff == "Dr B"
 
 

@@ -1,5 +1,6 @@
 """Sinks and sources: archive reruns, CSV export round trips, and streams that resume."""
 
+import pytest
 import datetime as dt
 import os
 
@@ -179,3 +180,30 @@ def test_archive_snapshot_replaces_one_month(spark, scratch):
     archive_snapshot({"t": rows.limit(0)}, 2024, 1, path)
     got = spark.read.parquet(os.path.join(path, "t"))
     assert sorted((r.archive_month, r.id) for r in got.collect()) == [(2, 1)]
+
+
+def test_failed_rerun_keeps_the_archived_month(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from shelterlens.sources.sinks import archive_snapshot, read_archive
+
+    rows = spark.range(5)
+    archive_snapshot({"t": rows}, 2024, 1, scratch)
+    with pytest.raises(Exception):
+        archive_snapshot({"t": rows.withColumn("id", F.raise_error(F.lit("stopped on purpose")).cast("long"))}, 2024, 1, scratch)
+    assert read_archive(spark, scratch, "t").count() == 5
+
+
+def test_export_columns_are_found_by_name_and_times_kept(spark, scratch):
+    from shelterlens.sources.exports import ingest_invoices, read_invoice_exports, split_with
+
+    with open(f"{scratch}/Invoice Lines-2024-03.csv", "w") as out:  # a made-up export with a new column first
+        out.write("New,Department,Invoice Date,Business Name,Animal Code,Patient Name,Species,Product Name,Case Owner,Staff Member\n"
+                  "x,Clinic,2024-03-10 02:30,Biz,1,Pip,Feline,Feline Spay,Owner,Staff\n")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        row = ingest_invoices(read_invoice_exports(spark, scratch))[0].first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (str(row.invoice_at), row.staff_member, row.case_owner) == ("2024-03-10 02:30:00", "Staff", "Owner")
+    assert split_with("WITH a AS (SELECT 1 AS x) SELECT x FROM a") == ("WITH a AS (SELECT 1 AS x)", "SELECT x FROM a")

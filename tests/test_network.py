@@ -74,3 +74,11 @@ def test_outbreak_clusters_match_all_pairs(spark, sf001):
                 want.add((d, min(ids), a))
     got = {(r.disease, r.cluster_id, r.animal_id) for r in jobs.outbreak_clusters(spark, sf001).collect()}
     assert want and got == want
+
+
+def test_components_of_a_long_path(spark):
+    from shelterlens.operators.graph import connected_components
+
+    path = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (950, 950)], "a long, b long")
+    groups = {r.vertex: r.component for r in connected_components(path, "a", "b").collect()}
+    assert groups == {i: 0 for i in range(301)} | {900: 900, 901: 900, 950: 950}
