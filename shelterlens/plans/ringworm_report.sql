@@ -1,5 +1,6 @@
 -- The ringworm report's year-to-date chart for the last complete month, as plain SQL.
-WITH cases AS (
+WITH latest_event AS (SELECT max(outcome_at) AS "at" FROM visit UNION ALL SELECT max(status_at) AS "at" FROM intake_status UNION ALL SELECT max(updated_at) AS "at" FROM status_history UNION ALL SELECT max(updated_at) AS "at" FROM location_history UNION ALL SELECT max(created_at) AS "at" FROM exam_condition UNION ALL SELECT max(created_at) AS "at" FROM exam_treatment UNION ALL SELECT max(created_at) AS "at" FROM euthanasia),
+cases AS (
 WITH species AS (SELECT DISTINCT code_id, label FROM code_list WHERE code_set = 'species'),
 conditions AS (SELECT DISTINCT code_id, label FROM code_list WHERE code_set = 'condition'),
 pets AS (
@@ -123,7 +124,7 @@ WHERE c.label IN ('Ringworm, confirmed')
   AND lower(rtrim(v.intake_type)) IN ('stray', 'ownersurrender', 'transferin', '[return]')
   AND date_diff('day', CAST(v.intake_at AS DATE), CAST(e.created_at AS DATE)) BETWEEN 0 AND 7
 ),
-params AS (SELECT CAST(date_trunc('month', CAST(max(intake_at) AS DATE) + 1) - INTERVAL 1 MONTH AS DATE) AS m, CAST(date_trunc('year', CAST(date_trunc('month', CAST(max(intake_at) AS DATE) + 1) - INTERVAL 1 MONTH AS DATE)) AS DATE) AS y0 FROM visit),
+params AS (SELECT CAST(date_trunc('month', greatest(CAST(max(intake_at) AS DATE), (SELECT CAST(max("at") AS DATE) FROM latest_event))) - INTERVAL 1 MONTH AS DATE) AS m, CAST(date_trunc('year', CAST(date_trunc('month', greatest(CAST(max(intake_at) AS DATE), (SELECT CAST(max("at") AS DATE) FROM latest_event))) - INTERVAL 1 MONTH AS DATE)) AS DATE) AS y0 FROM visit),
 at_risk AS (
   SELECT report_month, animal_id, species, life_stage FROM census
   UNION ALL

@@ -1,5 +1,6 @@
 -- The waiting-time report's year-to-date bucket rows for the last complete month.
-WITH buckets AS (
+WITH latest_event AS (SELECT max(outcome_at) AS "at" FROM visit UNION ALL SELECT max(status_at) AS "at" FROM intake_status UNION ALL SELECT max(updated_at) AS "at" FROM status_history UNION ALL SELECT max(updated_at) AS "at" FROM location_history UNION ALL SELECT max(created_at) AS "at" FROM exam_condition UNION ALL SELECT max(created_at) AS "at" FROM exam_treatment UNION ALL SELECT max(created_at) AS "at" FROM euthanasia),
+buckets AS (
 WITH waits AS (
 WITH species AS (SELECT DISTINCT code_id, label FROM code_list WHERE code_set = 'species'),
 stages AS (SELECT DISTINCT code_id, label FROM code_list WHERE code_set = 'stage'),
@@ -60,5 +61,5 @@ SELECT report_month, animal_id, species, category, wait_days,
        CASE WHEN wait_days > 20 THEN 1 ELSE 0 END AS gt20
 FROM rows
 ),
-params AS (SELECT CAST(date_trunc('month', CAST(max(intake_at) AS DATE) + 1) - INTERVAL 1 MONTH AS DATE) AS m, CAST(date_trunc('year', CAST(date_trunc('month', CAST(max(intake_at) AS DATE) + 1) - INTERVAL 1 MONTH AS DATE)) AS DATE) AS y0 FROM visit)
+params AS (SELECT CAST(date_trunc('month', greatest(CAST(max(intake_at) AS DATE), (SELECT CAST(max("at") AS DATE) FROM latest_event))) - INTERVAL 1 MONTH AS DATE) AS m, CAST(date_trunc('year', CAST(date_trunc('month', greatest(CAST(max(intake_at) AS DATE), (SELECT CAST(max("at") AS DATE) FROM latest_event))) - INTERVAL 1 MONTH AS DATE)) AS DATE) AS y0 FROM visit)
 SELECT b.* FROM buckets b, params WHERE b.report_month BETWEEN params.y0 AND params.m
