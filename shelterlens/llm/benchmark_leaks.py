@@ -31,13 +31,17 @@ BLOCK_CHARS = 4_000_000
 FILTER_BITS = 22
 PASSAGE = "array<struct<item_id:long,start:long,end:long,edits:long>>"
 ARROW_PASSAGE = pa.list_(pa.struct([(c, pa.int64()) for c in ("item_id", "start", "end", "edits")]))
-SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r\xa0", " "))
+SPACES = "\t\n\x0b\x0c\r\xa0"
 
 
 def plain(text: str) -> str:
     """Lower case, with every white space as a blank; positions stay as they are."""
     low = text.lower()
-    return (low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)).translate(SPACES)
+    if len(low) != len(text):
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    for space in SPACES:
+        low = low.replace(space, " ")
+    return low
 
 
 def grams(points: np.ndarray) -> np.ndarray:
@@ -50,6 +54,11 @@ def grams(points: np.ndarray) -> np.ndarray:
     return mixed(h)
 
 
+def filter_places(keys: np.ndarray) -> np.ndarray:
+    """Place of each hash in a bit filter: its leading bits."""
+    return (keys >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+
+
 @dataclass
 class Items:
     """A block of benchmark items and the index of their q-grams."""
@@ -71,13 +80,13 @@ class Items:
         self.bounds = np.append(first, len(key))
         self.owner, self.place = owner[inside][order], place[inside][order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+        self.filter[filter_places(self.keys)] = True
         return self
 
     def candidates(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first and last diagonal) of the bands that share enough q-grams."""
         key = grams(points)
-        at = np.flatnonzero(self.filter[key >> np.uint64(64 - FILTER_BITS)])
+        at = np.flatnonzero(self.filter.take(filter_places(key)))
         slot = np.minimum(np.searchsorted(self.keys, key[at]), len(self.keys) - 1)
         real = self.keys[slot] == key[at]
         at, slot = at[real], slot[real]
@@ -89,12 +98,14 @@ class Items:
         half = self.budgets[item] + 1
         diagonal = at - offsets[text] - self.place[entry] + self.lengths[item]
         band = np.concatenate([diagonal // half, diagonal // half - 1])  # each band is two halves wide
-        rows = np.stack([np.tile(text, 2), np.tile(item, 2), band])
-        order = np.lexsort(rows[::-1])
-        rows = rows[:, order]
-        new = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))) if rows.shape[1] else np.zeros(0, int)
-        shared = np.diff(np.append(new, rows.shape[1]))
-        for t, i, b in rows[:, new[shared >= self.needed[rows[1, new]]]].T:
+        if not len(band):
+            return
+        lowest, bands = band.min(), np.ptp(band) + 1
+        places, shared = np.unique((np.tile(text, 2) * len(self.texts) + np.tile(item, 2)) * bands + band - lowest, return_counts=True)
+        pair, band = np.divmod(places, bands)
+        text, item = np.divmod(pair, len(self.texts))
+        enough = shared >= self.needed[item]
+        for t, i, b in zip(text[enough], item[enough], band[enough] + lowest):
             start = b * (self.budgets[i] + 1) - self.lengths[i]
             yield int(t), int(i), int(start), int(start + 2 * self.budgets[i] + 1)
 
