@@ -38,12 +38,12 @@ def month_start(c) -> Column:
 
 def month_end_midnight(month) -> Column:
     """00:00 on the last day of the month that starts at ``month``."""
-    return F.to_timestamp_ntz(F.last_day(_col(month)).cast("string"))
+    return F.last_day(_col(month)).cast("timestamp_ntz")
 
 
 def as_ntz(date_col) -> Column:
     """A date as a zone-less timestamp at midnight."""
-    return F.to_timestamp_ntz(F.date_format(_col(date_col), "yyyy-MM-dd"))
+    return F.to_date(_col(date_col)).cast("timestamp_ntz")
 
 
 def report_month(ts, month_end: str = "inclusive") -> Column:
@@ -57,7 +57,7 @@ def report_month(ts, month_end: str = "inclusive") -> Column:
     m = month_start(ts)
     last = F.last_day(F.to_date(ts))
     on_last_day = F.to_date(ts) == last
-    midnight = ts == F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd"))
+    midnight = ts == F.to_date(ts).cast("timestamp_ntz")
     if month_end == "full_day":
         keep = F.lit(True)
     elif month_end == "inclusive":

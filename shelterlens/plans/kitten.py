@@ -67,8 +67,10 @@ def kitten_deaths(t: Tables) -> DataFrame:
                 .withColumn("report_month", F.explode(_window_months("intake_at")))
                 .filter(_window_holds("intake_at", "report_month"))
                 .select("report_month", "animal_id").distinct())
-    euth = t.euthanasia.select("animal_id", F.col("created_at").alias("died_at")).distinct() \
-        .filter(F.col("died_at").isNotNull())
+    # The age test goes before the pairing, so only records of kittens meet visits.
+    euth = (t.euthanasia.select("animal_id", F.col("created_at").alias("died_at"))
+            .join(_kittens(t).select("animal_id", F.col("date_of_birth").alias("__born")), "animal_id")
+            .filter(week_diff("__born", "died_at") <= 20).select("animal_id", "died_at").distinct())
     since = kv.filter(F.col("intake_at") >= F.lit(EUTH_SINCE))
     b = (euth.join(since, "animal_id")
          .withColumn("report_month", F.trunc(F.to_date("died_at"), "month"))
@@ -114,8 +116,6 @@ def kitten_cohort(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> D
                           F.to_date("died_at").alias("reference_date"))
             .unionByName(alive.select("report_month", "animal_id", "age_band", "outcome", "intake_at",
                                       "reference_date")))
-    if window is not None:
-        rows = rows.filter(F.col("report_month").between(F.lit(window[0]), F.lit(window[1])))
     rows = reuse(rows)
     w = Window.partitionBy("report_month", "animal_id", "age_band").orderBy(
         F.when(F.col("outcome") == "Alive", 1).otherwise(0), F.col("reference_date").desc(),
@@ -130,7 +130,9 @@ def kitten_cohort(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> D
           .select("report_month", F.lit(None).cast("long").alias("animal_id"), F.col("__c.band").alias("age_band"),
                   F.col("__c.outcome").alias("outcome"), F.lit(None).cast("timestamp_ntz").alias("intake_at"),
                   F.lit(0).alias("weight")))
-    return kept.unionByName(ph)
+    cohort = kept.unionByName(ph)
+    # The range of months comes from all data, so a window's months without kittens keep their placeholders.
+    return cohort if window is None else cohort.filter(F.col("report_month").between(F.lit(window[0]), F.lit(window[1])))
 
 
 def kitten_mortality_rate(cohort: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Surgical and dental complication reports.
 
 Surgeries are listed procedures (trimmed medication names) done in a month [M, E];
-complications are diagnoses of the same animal made in the same month and entered no
-more than two days before the surgery entry. Pairs join on (animal, month), so the
-month is part of every key and all months are computed in one plan.
+complications are diagnoses of the same animal made from two days before that month to
+its end, and entered no more than two days before the surgery entry. Pairs join on
+(animal, month), so the month is part of every key and all months are computed in one plan.
 
 Off-site rule: a surgery is dropped only when the animal has location history and all
 of it is 'Off Site Clinic' (an animal without location rows is kept).
@@ -21,6 +21,10 @@ from ..functions.columns import (full_name, impute_sex, month_start, procedure_c
                                  share_group, species_group)
 from ..operators.relational import shares_on_grid
 from ..sources.tables import Tables, animals, codes
+from .periods import month_add, year_to_date
+from .report import Report
+
+DAYS_BEFORE = 2  # a complication may be diagnosed, or entered, this long before the surgery
 
 
 def _staff(t: Tables, role: str) -> DataFrame:
@@ -95,17 +99,23 @@ def surgeries_in_month(t: Tables, window=None) -> DataFrame:
 
 
 def _complication_pairs(t: Tables, names, neuter, dental, labels, window=None) -> DataFrame:
-    p = _procedures(t, names, neuter, dental, window)
+    """Surgeries with the complications diagnosed from two days before to the end of their month. A diagnosis
+    that two months can claim belongs to the earlier one."""
+    before = window and (month_add(window[0], -1), window[1])
+    p = _procedures(t, names, neuter, dental, before)
     cond = codes(t, "condition").filter(F.col("label").isin(*labels)).select(
         F.col("code_id").cast("int").alias("condition_id"), F.col("label").alias("complication"))
-    dx = t.exam_condition.join(cond, "condition_id")
-    dx = (dx.withColumn("report_month", report_month("diagnosed_at", "inclusive"))
-          .filter(F.col("report_month").isNotNull())
+    own, next_own = month_start("diagnosed_at"), month_start(F.date_add(F.to_date("diagnosed_at"), DAYS_BEFORE))
+    dx = (t.exam_condition.filter(F.col("diagnosed_at").isNotNull()).join(cond, "condition_id")
+          .withColumn("report_month", F.explode(F.array_distinct(F.array(own, next_own))))
           .select("report_month", "animal_id", "exam_condition_id", "complication",
                   F.col("diagnosed_at").alias("complication_at"), F.col("created_at").alias("__dx_entered")))
-    pairs = p.join(dx, ["report_month", "animal_id"])
-    lag = F.datediff(F.to_date("__dx_entered"), F.to_date("entered_at"))
-    return pairs.withColumn("days_after_surgery", lag.cast("int")).filter(F.col("days_after_surgery") >= -2)
+    lag = F.datediff(F.to_date("__dx_entered"), F.to_date("entered_at")).cast("int")
+    pairs = p.join(dx, ["report_month", "animal_id"]).withColumn("days_after_surgery", lag)
+    first = F.min("report_month").over(Window.partitionBy("animal_id", "exam_condition_id"))
+    pairs = (pairs.filter(F.col("days_after_surgery") >= -DAYS_BEFORE).withColumn("__first", first)
+             .filter(F.col("report_month") == F.col("__first")).drop("__first"))
+    return pairs if window is None else pairs.filter(F.col("report_month") >= F.lit(window[0]))
 
 
 def _lowest_pair(pairs: DataFrame) -> DataFrame:
@@ -116,22 +126,24 @@ def _lowest_pair(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
-def _min_lag(pairs: DataFrame) -> DataFrame:
-    """Pairs with the smallest lag per month, animal and complication (ties kept)."""
+def _one_surgery(pairs: DataFrame) -> DataFrame:
+    """The surgery of each month, animal and complication: the one with the smallest lag, then the lowest ids.
+    It is 'Multiple' when other surgeries of that day had the same lag."""
     w = Window.partitionBy("report_month", "animal_id", "complication")
-    return (pairs.withColumn("__min", F.min("days_after_surgery").over(w))
-            .filter(F.col("days_after_surgery") == F.col("__min")).drop("__min"))
+    nearest = (pairs.withColumn("__min", F.min("days_after_surgery").over(w))
+               .filter(F.col("days_after_surgery") == F.col("__min")).drop("__min"))
+    flagged = _flag_multiple(nearest, ["report_month", "animal_id", "complication", "surgery_date"])
+    chosen = F.row_number().over(w.orderBy("exam_treatment_id", "exam_condition_id"))
+    return flagged.withColumn("__rn", chosen).filter("__rn = 1").drop("__rn")
 
 
 def surgery_complications(t: Tables, window=None) -> DataFrame:
-    """Surgical complications of the surgery month attributed to surgeries: the lowest pair per
-    procedure and complication, then the minimum lag per animal and complication; several
-    surgeries on one day for the same complication are 'Multiple'."""
+    """Surgical complications diagnosed from two days before to the end of the surgery month, each
+    attributed to one surgery per animal and complication: of the lowest pairs per procedure and
+    complication the one with the smallest lag."""
     pairs = _complication_pairs(t, vocab.COMPLICATION_PROCEDURES, vocab.NEUTER[:3], vocab.DENTAL_LABELLED,
                                 vocab.SURGICAL_COMPLICATIONS, window)
-    kept = _min_lag(_lowest_pair(pairs))
-    kept = _flag_multiple(kept, ["report_month", "animal_id", "complication", "surgery_date"])
-    return _rank(kept).drop("entered_at", "__dx_entered", "num_procedures")
+    return _rank(_one_surgery(_lowest_pair(pairs))).drop("entered_at", "__dx_entered", "num_procedures")
 
 
 DASHBOARD_COLUMNS = ["animal_id", "surgery_month", "surgery_category", "refined_category", "species_group",
@@ -164,76 +176,55 @@ def complication_share(dashboard: DataFrame, categories=("Spay", "Neuter"), type
 
 
 def surgical_report(t: Tables, year: int, month: int, full_trailing: bool = False):
-    """Year-to-date surgeries and complications, the dashboard over January to the report month
-    of the previous and current year, and the complication share over the trailing window: the
+    """Year-to-date surgeries and complications, the dashboard over the previous year and the
+    current one up to the report month, and the complication share over the trailing window: the
     report month of the previous year plus January to the month before it (or, with
     ``full_trailing``, the 12 months before the report month)."""
-    from .periods import month_add, year_to_date
-    from .report import Report
-
-    ytd = year_to_date(year, month)
-    two_year = (dt.date(year - 1, 1, 1), dt.date(year, month, 1))
-    # Every selection is per month, so the year to date is a filter of the two-year results.
-    surg2 = surgeries_in_month(t, two_year).filter(F.month("report_month") <= month)
-    comp2 = surgery_complications(t, two_year).filter(F.month("report_month") <= month)
-    in_ytd = F.col("report_month").between(F.lit(ytd[0]), F.lit(ytd[1]))
-    surg, comp = surg2.filter(in_ytd), comp2.filter(in_ytd)
-    dash = complication_dashboard(comp2, surg2)
     m = dt.date(year, month, 1)
-    lo = month_add(m, -12)
-    trail = dash.filter((F.col("surgery_month") >= F.lit(lo)) & (F.col("surgery_month") < F.lit(m)))
-    if full_trailing:
-        dash_full = complication_dashboard(surgery_complications(t, (lo, month_add(m, -1))),
-                                           surgeries_in_month(t, (lo, month_add(m, -1))))
-        trail = dash_full
-    share = complication_share(trail)
-    return Report("surgical_complication_report", year, month, share,
-                  {"surgeries": surg, "complications": comp, "dashboard": dash})
+    january, year_ago = dt.date(year, 1, 1), month_add(m, -12)
+    # Every selection is per month, so the year to date is a filter of the two-year results.
+    surgeries = surgeries_in_month(t, (dt.date(year - 1, 1, 1), m))
+    complications = surgery_complications(t, (dt.date(year - 1, 1, 1), m))
+    dashboard = complication_dashboard(complications, surgeries)
+    this_year = F.col("report_month") >= F.lit(january)
+    trailing = F.col("surgery_month").between(F.lit(year_ago), F.lit(month_add(m, -1)))
+    if not full_trailing:
+        trailing &= (F.col("surgery_month") >= F.lit(january)) | (F.col("surgery_month") == F.lit(year_ago))
+    return Report("surgical_complication_report", year, month, complication_share(dashboard.filter(trailing)),
+                  {"surgeries": surgeries.filter(this_year), "complications": complications.filter(this_year),
+                   "dashboard": dashboard})
 
 
 def dental_surgeries(t: Tables, window=None) -> DataFrame:
     """Dental procedures per month (the dehiscence repair excluded) with raw species and sex;
-    several on one animal and day collapse to one row (lowest exam id) labelled 'Dental'."""
+    several on one animal and day, in whichever exams, collapse to one row (lowest exam id)
+    labelled 'Dental'."""
     names = [n for n in vocab.DENTAL_ALL if n != vocab.DENTAL_REPAIR]
-    p = _procedures(t, names, vocab.NEUTER, vocab.DENTAL_LABELLED, window)
-    p = _first_per_day(p)
-    p = _flag_multiple(p, ["report_month", "animal_id", "surgery_date", "exam_id"])
-    single = p.filter(F.col("refined_category") != "Multiple")
-    multi = p.filter(F.col("refined_category") == "Multiple")
-    w = Window.partitionBy("report_month", "animal_id", "surgery_date").orderBy("exam_id", "surgery_at",
-                                                                                "exam_treatment_id")
-    multi = (multi.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-             .withColumn("refined_category", F.lit("Dental")))
-    out = single.unionByName(multi)
-    return _rank(out).drop("entered_at")
-
-
-def dental_complications(t: Tables, window=None, burst_by_animal: bool = True) -> DataFrame:
-    """Dental complications attributed to dental surgeries of the month. After the lowest pair
-    per procedure and complication, a row within 1 day (surgery) and 3 days (diagnosis) of the
-    previous row of the same animal is a repeat and is dropped; then the minimum lag per animal
-    and complication is kept. ``burst_by_animal=False`` compares consecutive rows across the
-    whole month instead, which also drops each month's first row."""
+    p = _first_per_day(_procedures(t, names, vocab.NEUTER, vocab.DENTAL_LABELLED, window))
+    day = ["report_month", "animal_id", "surgery_date"]
+    p = _flag_multiple(p, day).withColumn("refined_category", F.when(F.col("num_procedures") > 1, F.lit("Dental"))
+                                          .otherwise(F.col("surgery_category")))
+    w = Window.partitionBy(*day).orderBy("exam_id", "surgery_at", "exam_treatment_id")
+    return _rank(p.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")).drop("entered_at")
+
+
+def dental_complications(t: Tables, window=None) -> DataFrame:
+    """Dental complications, each attributed to one dental surgery of the month. After the lowest pair
+    per procedure and complication, a row is a repeat and goes when the row before it, of the same
+    animal and complication by date, lies within 1 day (surgery) and 3 days (diagnosis)."""
     names = [n for n in vocab.DENTAL_ALL if n != vocab.DENTAL_REPAIR]
     pairs = _complication_pairs(t, names, vocab.NEUTER[:3], vocab.DENTAL_LABELLED, vocab.DENTAL_COMPLICATIONS, window)
-    p = _lowest_pair(pairs).withColumn("__cdate", F.to_date("complication_at"))
-    part = ["report_month", "animal_id"] if burst_by_animal else ["report_month"]
-    w = Window.partitionBy(*part).orderBy("animal_id", "medication", "complication", "surgery_date", "__cdate",
-                                          "exam_treatment_id", "exam_condition_id")
-    sgap = F.datediff("surgery_date", F.lag("surgery_date").over(w))
-    cgap = F.datediff("__cdate", F.lag("__cdate").over(w))
-    close = F.coalesce(sgap <= 1, F.lit(not burst_by_animal)) & F.coalesce(cgap <= 3, F.lit(not burst_by_animal))
-    p = p.withColumn("__close", close).filter(~F.col("__close"))
-    kept = _min_lag(p.drop("__close", "__cdate"))
-    kept = _flag_multiple(kept, ["report_month", "animal_id", "complication", "surgery_date"])
-    return _rank(kept).drop("entered_at", "__dx_entered", "num_procedures")
+    w = Window.partitionBy("report_month", "animal_id", "complication").orderBy(
+        "complication_at", "surgery_at", "exam_treatment_id", "exam_condition_id")
+    def gap(c):
+        return F.abs(F.datediff(F.to_date(c), F.lag(F.to_date(c)).over(w)))
+    repeat = F.coalesce((gap("surgery_at") <= 1) & (gap("complication_at") <= 3), F.lit(False))
+    kept = _lowest_pair(pairs).withColumn("__repeat", repeat).filter(~F.col("__repeat")).drop("__repeat")
+    return _rank(_one_surgery(kept)).drop("entered_at", "__dx_entered", "num_procedures")
 
 
 def dental_report(t: Tables, year: int, month: int):
     """Year-to-date dental surgeries, complications and their dashboard."""
-    from .periods import year_to_date
-    from .report import Report
-
     ytd = year_to_date(year, month)
     surg = dental_surgeries(t, ytd)
     comp = dental_complications(t, ytd)

@@ -245,3 +245,63 @@ def test_earliest_at_or_after_matches_brute_force(spark):
         if cands:
             want[eid] = cands[0]
     assert got == want
+
+
+def treatment(tid, name, at, aid=1, exam=1):
+    return (tid, exam, aid, 0, name, at, at, None, None, None)
+
+
+def diagnosis(did, condition, at, aid=1):
+    return (did, 1, aid, condition, at, at)
+
+
+def test_complication_has_one_surgery_also_across_months(spark):
+    from shelterlens.plans.surgery import surgery_complications
+
+    t = make_tables(
+        spark, animal=[animal(a) for a in (1, 2, 3)],
+        exam_treatment=[treatment(1, "Biopsy", D(2024, 3, 5, 9)), treatment(2, "Amputation", D(2024, 3, 5, 9)),
+                        treatment(3, "Biopsy", D(2024, 4, 1, 9), aid=2),
+                        treatment(4, "Biopsy", D(2024, 3, 28, 9), aid=3), treatment(5, "Biopsy", D(2024, 4, 1, 9), aid=3)],
+        exam_condition=[diagnosis(1, 141, D(2024, 3, 8)), diagnosis(2, 141, D(2024, 3, 31, 15), aid=2),
+                        diagnosis(3, 141, D(2024, 3, 31, 15), aid=3), diagnosis(4, 141, D(2024, 3, 20), aid=2)])
+    rows = surgery_complications(t).orderBy("animal_id").collect()
+    assert [(r.animal_id, r.exam_treatment_id, r.exam_condition_id, r.refined_category) for r in rows] == [
+        (1, 1, 1, "Multiple"), (2, 3, 2, rows[1].surgery_category), (3, 4, 3, rows[2].surgery_category)]
+    april = surgery_complications(t, (dt.date(2024, 4, 1), dt.date(2024, 4, 1))).collect()
+    assert [r.exam_treatment_id for r in april] == [3]
+
+
+def test_dental_repeats_are_of_one_kind_and_day(spark):
+    from shelterlens.plans.surgery import dental_complications, dental_surgeries
+
+    codes = CODES + [("condition", 150, "Ranula", None), ("condition", 151, "Dehiscence, dental", None)]
+    t = make_tables(
+        spark, animal=[animal(1)], code_list=codes,
+        exam_treatment=[treatment(1, "Dental Extraction", D(2024, 3, 3, 9), exam=7), treatment(2, "COHAT", D(2024, 3, 3, 11), exam=8)],
+        exam_condition=[diagnosis(1, 150, D(2024, 3, 5)), diagnosis(2, 151, D(2024, 3, 22)), diagnosis(3, 150, D(2024, 3, 6))])
+    rows = dental_complications(t).orderBy("complication").collect()
+    assert [(r.complication, r.exam_condition_id) for r in rows] == [("Dehiscence, dental", 2), ("Ranula", 1)]
+    assert [(r.exam_treatment_id, r.refined_category) for r in dental_surgeries(t).collect()] == [(1, "Dental")]
+
+
+def test_dashboard_covers_the_whole_previous_year(spark):
+    from shelterlens.plans.surgery import surgical_report
+
+    t = make_tables(spark, animal=[animal(1)], exam_treatment=[
+        treatment(k, "Ovariohysterectomy", D(2023 + k // 12, k % 12 + 1, 5)) for k in range(16)])
+    report = surgical_report(t, 2024, 3)
+    months = {r.surgery_month for r in report.tables["dashboard"].collect()}
+    assert months == {dt.date(2023 + k // 12, k % 12 + 1, 1) for k in range(15)}
+    assert {r.surgery_month for r in report.result.collect()} == {dt.date(2023, 3, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1)}
+    assert {r.report_month.year for r in report.tables["surgeries"].collect()} == {2024}
+
+
+def test_kitten_report_has_the_rate_of_each_of_its_months(spark, sf001):
+    from shelterlens.plans.kitten import kitten_cohort, kitten_mortality_rate, kitten_report
+
+    t = Tables(spark, sf001)
+    every = {tuple(r) for r in kitten_mortality_rate(kitten_cohort(t)).collect()}
+    for year, month in [(2023, 5), (2022, 4)]:
+        got = {tuple(r) for r in kitten_report(t, year, month).result.collect()}
+        assert got == {r for r in every if r[0].year == year and r[0].month < month} and len(got) == 2 * (month - 1)
