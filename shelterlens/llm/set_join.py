@@ -4,8 +4,10 @@ Two texts are linked when their sets of word runs share at least ``percent`` of
 make groups. The search skips work by relations between sets:
 
 - Equal sets are found by hash and take part once.
-- Runs are ordered from rare to frequent, by counts over all texts. Two linked sets share a run within
-  a short prefix of that order, so only the prefixes are indexed.
+- All runs have one order, and two linked sets share a run within a short prefix of it, so only the prefixes
+  are indexed. The order begins with a fixed share of the runs, chosen by hash, from rare to frequent by exact
+  counts over all sets. That share is twice as long as a prefix: most texts without near copies find
+  enough runs there that no other text has, and leave the index altogether, however large the corpus is.
 - Each set is first compared with one reference set that it shares index lists with. Sets that these links
   connect are in one group already and are skipped against each other, and known distances to a
   common reference rule out pairs by the triangle inequality. A large family of near copies so
@@ -23,13 +25,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.graph import connected_components
 from ..session import stored
-from .batches import BLOCK_CHARS, bounded, map_texts
+from .batches import BLOCK_CHARS, bounded, map_texts, mixed
 from .words import shingle_sets
 
 CELL_BITS = 22
@@ -76,27 +78,46 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, text_mark, mark (hash of its set), n (runs in it), prefix (its rarest runs, as many
-    as the threshold needs) and bins (how many of its runs fall in each of ``BINS`` hash bins)."""
+    """Per document: doc_id, text_mark, mark (hash of its set), n (runs in it), first (how many of them are in the
+    share that comes first in the order), prefix (these, and where they are too few for the threshold the next ones)
+    and bins (how many of its runs fall in each of ``BINS`` hash bins)."""
+    limit = np.uint64(2 * (100 - percent) * (1 << 64) // 100 - 1) if percent > 50 else np.uint64((1 << 64) - 1)
     counts = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
 
     def run(texts):
-        marks, sizes, prefixes, bins = [], [], [], []
+        marks, sizes, firsts, prefixes, bins = [], [], [], [], []
         for runs in shingle_sets(texts, size):
             n = len(runs)
             marks.append(int.from_bytes(xxhash.xxh3_64_digest(runs.tobytes()), "big", signed=True))
             sizes.append(n)
             keep = n + percent * n // -100 + 1 if n * (100 - percent) >= percent else 0
-            order = np.lexsort((runs, counts.value[cells(runs)]))[:keep]
-            prefixes.append(runs[order].view(np.int64))
+            early = mixed(runs) <= limit
+            first, later = runs[early], runs[~early]
+            if keep > len(first):
+                first = np.concatenate([first, later[np.lexsort((later, counts.value[cells(later)]))[:keep - len(first)]]])
+            firsts.append(int(early.sum()))
+            prefixes.append(first.view(np.int64) if keep else runs[:0].view(np.int64))
             bins.append(np.minimum(np.bincount((runs % np.uint64(BINS)).astype(np.int64), minlength=BINS), 32767).astype(np.int16))
-        return [pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, LONGS), pa.array(bins, SHORTS)]
+        return [pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()), pa.array(prefixes, LONGS), pa.array(bins, SHORTS)]
 
-    fields = [T.StructField("mark", T.LongType()), T.StructField("n", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
+    fields = [T.StructField("mark", T.LongType()), T.StructField("n", T.LongType()), T.StructField("first", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
               T.StructField("bins", T.ArrayType(T.ShortType()))]
     return map_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_mark")), ["text"], fields, run, ["doc_id", "text_mark"])
 
 
+def prefix_places(sets: DataFrame, percent: int) -> DataFrame:
+    """(mark, n, place, list): the runs in the prefix of each set that other sets have too, with their places in the order."""
+    runs = sets.select("mark", "n", "first", F.posexplode("prefix").alias("at", "list"))
+    counts = runs.groupBy("list").agg(F.count("*").alias("sets")).filter("sets > 1")
+    early = F.col("at") < F.col("first")
+    order = Window.partitionBy("mark").orderBy(~early, F.when(early, F.col("sets")), F.when(early, F.col("list")), "at")
+    # Runs that no other set has are not in the rows; they come before the others of their set.
+    alone = F.col("first") - F.sum(early.cast("long")).over(Window.partitionBy("mark"))
+    place = F.when(early, alone + F.row_number().over(order) - 1).otherwise(F.col("at")).cast("int")
+    keep = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return runs.join(counts, "list").withColumn("place", place).filter(F.col("place") < keep).select("mark", "n", "place", "list")
+
+
 def needed_overlap(a, b, percent: int):
     """Least number of shared runs of two linked sets of sizes a and b."""
     return -(-(a + b) * percent // (100 + percent))
@@ -185,9 +206,9 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     for every row of ``docs`` (doc_id, text)."""
     index = stored(indexed(docs, size, percent), "index")
     owners = index.filter("n > 0").groupBy("mark").agg(F.min(F.struct("doc_id", "text_mark")).alias("owner"))
-    sets = stored(index.filter(F.size("prefix") > 0).select("mark", "n", "prefix", "bins").dropDuplicates(["mark"]), "distinct")
+    sets = stored(index.filter(F.size("prefix") > 0).select("mark", "n", "first", "prefix", "bins").dropDuplicates(["mark"]), "distinct")
 
-    places = sets.select("mark", "n", F.posexplode("prefix").alias("place", "list"))
+    places = stored(prefix_places(sets, percent), "places")
     # Near copies share many runs; of lists with the same members one is enough.
     lists = places.groupBy("list").agg(F.count("*").alias("length"), F.bit_xor(F.xxhash64("mark")).alias("members"))
     lists = stored(lists.filter("length > 1").groupBy("length", "members").agg(
