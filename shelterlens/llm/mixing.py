@@ -5,7 +5,8 @@ as many slots in the mixture as its target asks for, and every slot falls on a r
 the source counts of a shard are a multinomial draw given the totals. A slot's number is mapped
 through a pseudorandom permutation of the source's block numbers (one permutation per pass over the
 source), and the blocks are joined by number. No block is used again before all others of its source
-were used, which keeps repeats even.
+were used, which keeps repeats even. Words keep the white space around them, so line breaks, tabs and
+indentation stay, and the pieces of a document, end to end, are its text.
 
 Everything runs as DataFrame operations. Null texts have no words and are never taken; a null source is
 a source of its own; identical rows are interchangeable. The same input gives the same mixture.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 
 SPACES = r"[\x20\x09-\x0D]+"
+SPACED_WORD = r"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
@@ -35,6 +37,11 @@ def words(text: str) -> F.Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
 
 
+def spaced_words(text: str) -> F.Column:
+    """The same words, each with the white space after it, the first one also with that before it."""
+    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPACED_WORD), F.lit(0))
+
+
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS,
                    block: int = BLOCK_WORDS) -> DataFrame:
     """One row per source: number, source_size, target, blocks, slots.
@@ -113,11 +120,11 @@ def pieces(placed: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 def mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus itself: shard, place, source, doc_id, part (order of the pieces in a block), text.
     ``docs`` has doc_id, text, source. A slot's pieces, in order, make up one block of words."""
-    split = docs.select("doc_id", "source", F.xxhash64("text").alias("mark"), words("text").alias("words")).withColumn("size", F.size("words").cast("long"))
+    split = docs.select("doc_id", "source", F.xxhash64("text").alias("mark"), spaced_words("text").alias("words")).withColumn("size", F.size("words").cast("long"))
     targets = stored(source_targets(split.select("source", "size")), "targets")
     parts = pieces(laid_out(split, targets)).select(
         "number", "block", "source", "doc_id", (F.col("start") + F.col("skip")).alias("part"),
-        F.array_join(F.slice("words", F.col("skip").cast("int") + 1, F.col("length").cast("int")), " ").alias("text"))
+        F.array_join(F.slice("words", F.col("skip").cast("int") + 1, F.col("length").cast("int")), "").alias("text"))
     return drawn_slots(targets, seed).join(parts, ["number", "block"]).select("shard", "place", "source", "doc_id", "part", "text")
 
 

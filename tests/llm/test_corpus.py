@@ -147,6 +147,16 @@ def test_mixture_meets_targets_and_repeats_no_text_too_often(spark):
     assert sorted(map(str, mixed)) == sorted(map(str, mixing.mixture(docs.repartition(5)).collect()))
 
 
+def test_mixture_keeps_white_space(spark):
+    texts = ["\n  def f(x):\n\t\treturn x\r\n\n", " | a | b |\n" * 200, "one", "é\xa0ß\n\n漢字 ", " \n", ""]
+    docs = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    pieces = {(x.doc_id, x.part): x.text for x in mixing.mixture(docs).collect()}
+    got = ["".join(pieces[k] for k in sorted(pieces) if k[0] == i) for i in range(len(texts))]
+    assert got == [*texts[:4], "", ""]
+    sizes = docs.select(F.size(mixing.words("text")), F.size(mixing.spaced_words("text"))).collect()
+    assert all(a == b for a, b in sizes)
+
+
 def test_classifiers_on_held_out_rows(spark):
     r = random.Random(4)
     good = [" ".join(r.choices(WORDS, k=80)) + "." for _ in range(150)]
