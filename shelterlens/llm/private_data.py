@@ -1,10 +1,10 @@
 """Personal data in texts: patterns of known form, and identifiers learnt from their context.
 
 E-mail addresses, IP addresses, card and phone numbers have a form of their own and are found by
-pattern and check digit. They also seed a bootstrapped search: the field labels in front of them
-("phone:", "card no =") become lexical patterns. Labels and values form a graph, on which confidence
-spreads from the seeds to labels and from labels to further values. Values of other forms behind a
-label of high confidence are personal data too, of the kind that the label mostly carries.
+pattern and check digit. They also seed a bootstrapped search: the one to three words or marks before
+and after them ("phone:", "call me at", "mobile |") become lexical patterns. Contexts and values form a
+graph, on which confidence spreads from the seeds to contexts and from contexts to further values. Values
+of other forms in a context of high confidence are personal data too, of the kind that it mostly carries.
 
 Everything runs as DataFrame operations. Positions count code points, ends are exclusive. Null texts
 count as empty and have no spans. Repeated rows get equal results.
@@ -27,8 +27,11 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 SPAN = "struct<start:int,rank:int,end:int>"
-VALUE = r"[A-Za-z0-9@._%+()-]++(?:\x20[0-9()][0-9().-]*+)*+"
-LABELLED = r"(?<![\p{L}0-9_])([\p{L}_][\p{L}0-9_]{0,40}+)[\x20\t]{0,3}+[:=#][\x20\t]{0,3}+[\"'(<]?+(" + VALUE + ")"
+# A value has five digits or an @. It may go on in groups of digits, and ends in a letter or digit.
+IDENTIFIER = (r"(?<![\p{L}0-9@._%+()-])(?=[A-Za-z0-9._%+()-]*+@|[A-Za-z._%+()-]*+[0-9](?:[A-Za-z._%+()-]*+(?:\x20\(?)?+[0-9]){4})"
+              r"[A-Za-z0-9@._%+()-]*[A-Za-z0-9](?:[.()-]?\x20\(?[0-9](?:[.()-]?[0-9])*+){0,6}+")
+TOKEN = r"[\p{L}\p{N}_]++|[^\s\p{L}\p{N}_]"
+NEAR = 120
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.5
 PASSES = 3
@@ -91,40 +94,77 @@ def known_spans(text) -> F.Column:
     return F.array_sort(F.concat(*spans))
 
 
-def labelled_values(text, spans) -> F.Column:
-    """Identifier-like values behind a field label: array of (label, value, start, end, rank of the known
-    span that it overlaps or null). A value must have five digits or an @."""
-    def row(m):
-        value = F.regexp_extract(m["match"], LABELLED, 2)
-        end = m["start"] + F.length(m["match"])
-        start = end - F.length(value)
-        over = F.filter(spans, lambda s: (s["start"] < end) & (s["end"] > start))
-        return F.struct(F.lower(F.regexp_extract(m["match"], LABELLED, 1)).alias("label"), F.lower(value).alias("value"),
-                        start.alias("start"), end.alias("end"), F.get(over, F.lit(0))["rank"].alias("rank"))
-
-    values = F.filter(F.transform(located(text, LABELLED), row),
-                      lambda v: (F.length(digits(v["value"])) >= 5) | F.contains(v["value"], F.lit("@")))
-    return F.when(F.rlike(text, F.lit(r"[:=#][\x20\t]{0,3}[\"'(<]?[A-Za-z0-9@._%+()-]")), values)
-
-
-def trusted_labels(values: DataFrame) -> DataFrame:
-    """(label, rank): labels whose values are mostly personal data, and the kind they mostly carry.
-
-    ``values`` has label, value, rank. A label's confidence is the mean confidence of its distinct values,
-    counting two doubtful ones more; a value's is 1 for a seed and else what its labels give it together.
-    Repeated values count once, so one copied document makes no label."""
-    pairs = stored(values.groupBy("label", "value").agg(F.min("rank").alias("rank")), "labelled")
+def tokens(text) -> F.Column:
+    """Words and single marks, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
+
+
+def contexts(text, start, end) -> F.Column:
+    """The runs of one to three tokens that end before ``start`` or begin at ``end``: array of (after, gram),
+    the gram hashed. Marks alone say nothing about a value, so a run must have a letter."""
+    before = F.reverse(tokens(F.substring(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))))
+    after = tokens(F.substring(text, end + 1, F.lit(NEAR)))
+
+    def runs(near, is_after: bool) -> F.Column:
+        a, b, c = (F.get(near, F.lit(i)) for i in range(3))
+        found = [[a], [a, b], [a, b, c]] if is_after else [[a], [b, a], [c, b, a]]
+        return F.array(*[F.when(F.rlike(F.concat(*run), F.lit(r"\p{L}")), F.struct(
+            F.lit(is_after).alias("after"), F.xxhash64(*run).alias("gram"))) for run in found])
+
+    return F.array_compact(F.concat(runs(before, False), runs(after, True)))
+
+
+def values_in_context(text, spans) -> F.Column:
+    """Known spans and other identifier-like values: array of (value, start, end, rank or null, contexts)."""
+    def row(start, end, rank):
+        value = F.lower(F.substring(text, start + 1, end - start))
+        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"), rank.alias("rank"), contexts(text, start, end).alias("contexts"))
+
+    likely = F.rlike(text, F.lit("@|[0-9][^0-9]*+[0-9][^0-9]*+[0-9][^0-9]*+[0-9][^0-9]*+[0-9]"))
+    others = F.filter(located(text, IDENTIFIER), lambda m: ~F.exists(
+        spans, lambda s: (s["start"] < m["start"] + F.length(m["match"])) & (s["end"] > m["start"])))
+    unknown = F.transform(others, lambda m: row(m["start"], m["start"] + F.length(m["match"]), F.lit(None).cast("int")))
+    seeds = F.transform(spans, lambda s: row(s["start"], s["end"], s["rank"]))
+    return F.when(likely, F.concat(seeds, unknown)).otherwise(seeds)
+
+
+def occurrences(texts: DataFrame, grams: DataFrame) -> DataFrame:
+    """(gram, total): how often each of ``grams`` stands in the texts. Only contexts of several values are
+    looked for, which are few, so they go to where the texts are."""
+    split = texts.select(tokens(F.col("text")).alias("a"))
+    rows = split.select(F.explode(F.arrays_zip(
+        "a", F.slice("a", F.lit(2), F.size("a")).alias("b"), F.slice("a", F.lit(3), F.size("a")).alias("c"))).alias("t")).select("t.*")
+    runs = F.array(F.xxhash64("a"), F.when(F.col("b").isNotNull(), F.xxhash64("a", "b")), F.when(F.col("c").isNotNull(), F.xxhash64("a", "b", "c")))
+    return rows.select(F.explode(runs).alias("gram")).join(F.broadcast(grams), "gram").groupBy("gram").agg(F.count("*").alias("total"))
+
+
+def trusted_contexts(values: DataFrame, texts: DataFrame) -> DataFrame:
+    """(context, rank): contexts that mostly hold personal data, and the kind they mostly carry.
+
+    ``values`` has context, value, rank. A context's confidence is the mean confidence of its distinct
+    values, where every place without an identifier counts as a value of none, and two more are added for
+    doubt; a value's is 1 for a seed and else what its contexts give it together. Repeated values count
+    once, so one copied document makes no context."""
+    pairs = values.groupBy("context", "value").agg(F.min("rank").alias("rank"), F.count("*").alias("places"))
+    pairs = stored(pairs, "pairs")
+    sizes = (pairs.groupBy("context").agg(F.count("*").alias("distinct"), F.sum("places").alias("places"))
+             .filter(F.col("distinct") >= MIN_SEEDS).withColumn("gram", F.col("context.gram")))
+    sizes = stored(sizes, "contexts")
+    total = occurrences(texts, sizes.select("gram").distinct())
+    empty = F.greatest(F.coalesce("total", F.lit(0)) - F.col("places"), F.lit(0))
+    sizes = stored(sizes.join(total, "gram", "left").select("context", (F.col("distinct") + empty + 2).alias("size")), "sizes")
+    pairs = pairs.join(sizes, "context")
     known = F.when(F.col("rank").isNotNull(), 1.0)
     scored = pairs.withColumn("trust", F.coalesce(known, F.lit(0.0)))
     for _ in range(PASSES):
-        labels = scored.groupBy("label").agg((F.sum("trust") / (F.count("*") + 2)).alias("confidence"))
-        doubt = (pairs.join(labels, "label").groupBy("value")
+        scores = scored.groupBy("context").agg((F.sum("trust") / F.first("size")).alias("confidence"))
+        doubt = (pairs.join(scores, "context").groupBy("value")
                  .agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("given")))
         scored = pairs.join(doubt, "value").withColumn("trust", F.coalesce(known, "given"))
-    kinds = (pairs.filter("rank is not null").groupBy("label", "rank").count().groupBy("label")
+    kinds = (pairs.filter("rank is not null").groupBy("context", "rank").count().groupBy("context")
              .agg(F.sum("count").alias("seeds"), F.max(F.struct("count", -F.col("rank")))["col2"].alias("negative")))
-    return (labels.join(kinds, "label").filter((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
-            .select("label", (-F.col("negative")).alias("rank")))
+    return (scores.join(kinds, "context").filter((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+            .select("context", "confidence", (-F.col("negative")).alias("rank")))
 
 
 def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,10 +172,12 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     and the ones found by context)."""
     whole = F.coalesce(F.col(text), F.lit(""))
     scanned = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("mark"), whole.alias("text")).withColumn("known", known_spans(F.col("text")))
-    scanned = stored(scanned.select("doc_id", "mark", "known", labelled_values(F.col("text"), F.col("known")).alias("labelled")), "scanned")
-    values = scanned.select("doc_id", "mark", F.inline("labelled"))
-    more = (values.filter("rank is null").drop("rank").join(trusted_labels(values), "label")
-            .groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "rank", "end")).alias("more"))
+    scanned = stored(scanned.select("doc_id", "mark", "known", values_in_context(F.col("text"), F.col("known")).alias("values")), "scanned")
+    values = scanned.select("doc_id", "mark", F.inline("values")).withColumn("context", F.explode("contexts")).drop("contexts")
+    trusted = trusted_contexts(values, docs.select(whole.alias("text")))
+    more = (values.filter("rank is null").drop("rank").join(trusted, "context").groupBy("doc_id", "mark", "start", "end")
+            .agg(F.max(F.struct("confidence", -F.col("rank")))["col2"].alias("negative"))
+            .groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", (-F.col("negative")).alias("rank"), "end")).alias("more"))
             .select(F.col("doc_id").alias("__id"), F.col("mark").alias("__mark"), "more"))
     return (scanned.join(more, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("mark") == F.col("__mark")), "left")
             .select("doc_id", "mark", "known", F.when(F.col("more").isNull(), F.col("known"))

@@ -85,6 +85,17 @@ def test_labels_lead_to_unseen_identifiers_and_are_redacted(spark):
     assert clean[3] == "call me, phone: [phone] thanks"
 
 
+def test_prose_and_table_cells_lead_to_unseen_identifiers(spark):
+    # Made-up numbers and addresses.
+    rows = [(i, f"Please call me at +1 (407) 555-{7000 + i}. The +1 (407) 555-{8000 + i} is old. | mail | m{i}@x.org | {i}") for i in range(12)]
+    rows += [(50, "Please call me at 555-0182."), (51, "| mail | m.x at y 55512 | mail | box77123 |"), (52, "The 5550182 birds. " + "The end. " * 40), (53, "sold 5550182")]
+    clean = {r.doc_id: r.text for r in private_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[50] == "Please call me at [phone]."
+    assert clean[51] == "| mail | m.x at y 55512 | mail | [email] |"
+    assert clean[52] == rows[-2][1]
+    assert clean[53] == "sold 5550182"
+
+
 def test_language_model_equals_its_formula(docs, rows):
     marked = docs.withColumn("trained", F.coalesce(F.col("doc_id") % 4 != 0, F.lit(True)))
     streams = [(d, d is None or d % 4 != 0, [*split(t), None]) for d, t in rows]
