@@ -143,7 +143,9 @@ def trusted_contexts(values: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``values`` has context, value, rank. A context's confidence is the mean confidence of its distinct
     values, where every place without an identifier counts as a value of none, and two more are added for
-    doubt; a value's is 1 for a seed and else what its contexts give it together. Repeated values count
+    doubt; a value's is 1 for a seed and else that of its best context, whose kind it takes. Only contexts
+    that are trusted so far pass confidence on, so a doubtful one can't raise itself. Values of high
+    confidence support a context as seeds do, so one without any seed can be learnt. Repeated values count
     once, so one copied document makes no context."""
     pairs = values.groupBy("context", "value").agg(F.min("rank").alias("rank"), F.count("*").alias("places"))
     pairs = stored(pairs, "pairs")
@@ -154,17 +156,22 @@ def trusted_contexts(values: DataFrame, texts: DataFrame) -> DataFrame:
     empty = F.greatest(F.coalesce("total", F.lit(0)) - F.col("places"), F.lit(0))
     sizes = stored(sizes.join(total, "gram", "left").select("context", (F.col("distinct") + empty + 2).alias("size")), "sizes")
     pairs = pairs.join(sizes, "context")
-    known = F.when(F.col("rank").isNotNull(), 1.0)
-    scored = pairs.withColumn("trust", F.coalesce(known, F.lit(0.0)))
-    for _ in range(PASSES):
-        scores = scored.groupBy("context").agg((F.sum("trust") / F.first("size")).alias("confidence"))
-        doubt = (pairs.join(scores, "context").groupBy("value")
-                 .agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("given")))
-        scored = pairs.join(doubt, "value").withColumn("trust", F.coalesce(known, "given"))
-    kinds = (pairs.filter("rank is not null").groupBy("context", "rank").count().groupBy("context")
-             .agg(F.sum("count").alias("seeds"), F.max(F.struct("count", -F.col("rank")))["col2"].alias("negative")))
-    return (scores.join(kinds, "context").filter((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+    seeds = pairs.filter("rank is not null").withColumn("trust", F.lit(1.0))
+    unknown, scored = pairs.filter("rank is null").drop("rank"), seeds
+    for step in range(PASSES):
+        kinds = scored.groupBy("context", "rank").agg(
+            F.sum("trust").alias("weight"), F.count_if(F.col("trust") >= MIN_CONFIDENCE).alias("support"), F.first("size").alias("size"))
+        trusted = (kinds.groupBy("context").agg(
+            (F.sum("weight") / F.first("size")).alias("confidence"), F.sum("support").alias("support"),
+            F.max(F.struct("weight", -F.col("rank")))["col2"].alias("negative"))
+            .filter((F.col("support") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
             .select("context", "confidence", (-F.col("negative")).alias("rank")))
+        trusted = stored(trusted, f"trusted-{step}")
+        given = (unknown.join(trusted, "context").groupBy("value")
+                 .agg(F.max(F.struct("confidence", -F.col("rank"))).alias("best"))
+                 .select("value", F.col("best.confidence").alias("trust"), (-F.col("best.col2")).alias("rank")))
+        scored = seeds.unionByName(unknown.join(given, "value"))
+    return trusted
 
 
 def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

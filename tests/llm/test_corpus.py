@@ -96,6 +96,16 @@ def test_prose_and_table_cells_lead_to_unseen_identifiers(spark):
     assert clean[53] == "sold 5550182"
 
 
+def test_trusted_values_make_new_labels_known(spark):
+    # Made-up numbers: "mobile:" never has one of known form, but shares some with "phone:".
+    rows = [(i, f"phone: +1 (407) 555-{7000 + i}") for i in range(40)] + [(100 + i, f"phone: 0407 555 {700 + i}") for i in range(12)]
+    rows += [(200 + i, f"mobile: 0407 555 {700 + i}") for i in range(12)] + [(300, "mobile: 0499 123 456")]
+    rows += [(400 + i, f"order: 0333 555 {700 + i}") for i in range(12)]
+    clean = {r.doc_id: r.text for r in private_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[300] == clean[205] == "mobile: [phone]"
+    assert clean[405] == "order: 0333 555 705"
+
+
 def test_language_model_equals_its_formula(docs, rows):
     marked = docs.withColumn("trained", F.coalesce(F.col("doc_id") % 4 != 0, F.lit(True)))
     streams = [(d, d is None or d % 4 != 0, [*split(t), None]) for d, t in rows]
