@@ -7,9 +7,10 @@ Design notes for scale:
   also join on a coarse time bucket: the anchor side is bucketed by date, the event
   side is exploded to the few buckets its band can reach, and the exact band is a
   residual predicate. Work per key is bounded by the rows within one bucket.
-* As-of lookups ("latest anchor strictly before each event") are split into a same-day
-  part (an equi-join on animal and day) and an earlier-day part served by a per-animal
-  day table whose size is bounded by the calendar, not by the data volume.
+* As-of lookups ("latest anchor strictly before each event") build no pairs: events and
+  anchors are put in one order per animal and day and the last anchor is carried forward.
+  What earlier days leave over comes from a per-animal day table whose size is bounded by
+  the calendar, not by the data volume. They also answer "is there one" and "which is nearest".
 * Month expansion never uses a driver loop: spines come from ``sequence`` over
   aggregated bounds, and rows are exploded only to the months they can affect.
 """
@@ -77,65 +78,50 @@ def band_join(events: DataFrame, anchors: DataFrame, key: str, event_ts: str, an
 
 
 def latest_before(events: DataFrame, anchors: DataFrame, key: str, event_ts: str, anchor_ts: str,
-                  anchor_id: str, payload: Sequence[str] = ()) -> DataFrame:
+                  anchor_id: str, payload: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """For each event row, the anchor of the same ``key`` with the greatest ``anchor_ts`` strictly
-    before ``event_ts`` (ties: smallest ``anchor_id``). Events without one are dropped.
+    before ``event_ts`` (ties: smallest ``anchor_id``).
 
-    ``events`` must carry a unique row id column ``__eid``. Returns the event columns plus
-    ``anchor_ts``, ``anchor_id`` and ``payload`` columns of the chosen anchor.
+    Returns the event columns plus the ``anchor_ts``, ``anchor_id`` and ``payload`` columns of the
+    chosen anchor. Events without one are dropped, or kept with NULLs when ``how`` is "left".
     """
-    cols = [anchor_ts, anchor_id, *payload]
-    anc = anchors.select(F.col(key).alias("__k"), *cols).withColumn("__day", F.to_date(anchor_ts))
-    order = F.struct(F.col(anchor_ts).alias("ts"), (-F.col(anchor_id)).alias("nid"),
-                     *[F.col(c).alias(c) for c in cols])
-
-    ev = events.select("__eid", F.col(key).alias("__k"), F.col(event_ts).alias("__ets"))
-    ev = ev.withColumn("__day", F.to_date("__ets"))
-
-    # Same day: anchors earlier on the event's day.
-    same = (ev.join(anc, ["__k", "__day"])
-            .filter(F.col(anchor_ts) < F.col("__ets"))
-            .groupBy("__eid").agg(F.max(order).alias("__pick")))
-
-    # Earlier days: the last anchor of each anchor-day, valid until the next anchor-day.
-    daily = anc.groupBy("__k", "__day").agg(F.max(order).alias("__pick"))
-    w = Window.partitionBy("__k").orderBy("__day")
-    daily = daily.withColumn("__next", F.lead("__day").over(w))
-    # Event days served by an anchor-day d are (d, next]; bucket them by month to join.
-    open_end = daily.filter(F.col("__next").isNull()).select("__k", "__day", "__pick")
-    bounded = daily.filter(F.col("__next").isNotNull()).withColumn("__m", F.explode(month_seq(
-        F.trunc(F.date_add("__day", 1), "month"), F.trunc("__next", "month"))))
-    evm = ev.withColumn("__m", F.trunc("__day", "month"))
-    earlier_b = (evm.join(bounded.select("__k", "__m", F.col("__day").alias("__ad"), "__next", "__pick"),
-                          ["__k", "__m"])
-                 .filter((F.col("__day") > F.col("__ad")) & (F.col("__day") <= F.col("__next")))
-                 .select("__eid", "__pick"))
-    earlier_o = (ev.join(open_end.select("__k", F.col("__day").alias("__ad"), "__pick"), "__k")
-                 .filter(F.col("__day") > F.col("__ad"))
-                 .select("__eid", "__pick"))
-    candidates = same.unionByName(earlier_b).unionByName(earlier_o)
-    best = candidates.groupBy("__eid").agg(F.max("__pick").alias("__pick"))
-    out = events.join(best, "__eid")
-    return out.select(*events.columns, *[F.col(f"__pick.{c}").alias(c) for c in cols])
-
-
-def _mirror(c) -> Column:
-    """Reflect a zone-less timestamp (t becomes 2200-01-01 minus the time since 1970) so that
-    earliest-after turns into latest-before; plain zone-less arithmetic, independent of the
-    session time zone."""
-    col = F.col(c) if isinstance(c, str) else c
-    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
-    return F.timestamp_add("MICROSECOND", -since, F.lit("2200-01-01 00:00:00").cast("timestamp_ntz"))
+    return _carried(events, anchors, key, event_ts, anchor_ts, anchor_id, payload, how, forward=True)
 
 
 def earliest_at_or_after(events: DataFrame, anchors: DataFrame, key: str, event_ts: str, anchor_ts: str,
-                         anchor_id: str) -> DataFrame:
-    """For each event row (unique ``__eid``), the anchor of the same ``key`` with the smallest
-    ``anchor_ts`` at or after ``event_ts``, as ``anchor_ts`` and ``anchor_id``; events without
-    one are dropped. The as-of lookup of ``latest_before`` on reflected time, so it is as
-    balanced for a very busy key."""
-    ev = events.select("__eid", key, (_mirror(event_ts) + F.expr("INTERVAL 1 MICROSECOND")).alias("__probe"))
-    an = anchors.select(key, _mirror(anchor_ts).alias("__mts"), F.col(anchor_ts).alias("__orig"),
-                        F.col(anchor_id).alias("__aid"))
-    picked = latest_before(ev, an, key, "__probe", "__mts", "__aid", ["__orig"])
-    return picked.select("__eid", F.col("__orig").alias(anchor_ts), F.col("__aid").alias(anchor_id))
+                         anchor_id: str, payload: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """For each event row, the anchor of the same ``key`` with the smallest ``anchor_ts`` at or after
+    ``event_ts`` (ties: smallest ``anchor_id``). Columns and ``how`` are as in ``latest_before``."""
+    return _carried(events, anchors, key, event_ts, anchor_ts, anchor_id, payload, how, forward=False)
+
+
+def _carried(events: DataFrame, anchors: DataFrame, key: str, event_ts: str, anchor_ts: str, anchor_id: str,
+             payload: Sequence[str], how: str, forward: bool) -> DataFrame:
+    """Sweep each key's events and anchors in time order (backwards unless ``forward``) and carry the last anchor on."""
+    fields = [anchor_ts, anchor_id, *payload]
+    sign = -F.col(anchor_id) if forward else F.col(anchor_id)  # the smallest id comes last among ties
+    found = F.struct(F.col(anchor_ts).alias("at"), sign.alias("rank"), *[F.col(c).alias(f"a{i}") for i, c in enumerate(fields)])
+    rows = events.select(F.col(key).alias("__k"), F.col(event_ts).alias("__at"), F.struct(*[F.col(c).alias(f"e{i}") for i, c in enumerate(events.columns)]).alias("__event"))
+    marks = anchors.select(F.col(key).alias("__k"), F.col(anchor_ts).alias("__at"), found.alias("__anchor"))
+    usable = F.col("__k").isNotNull() & F.col("__at").isNotNull()
+    both = (rows.unionByName(marks.filter(usable), allowMissingColumns=True)
+            .withColumn("__day", F.to_date("__at")))
+
+    def carry(column, partition, order, until):
+        w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+        return F.last(column, ignorenulls=True).over(w)
+
+    # At one instant an event goes before the anchors when they must be earlier, and after them when they may be equal.
+    if forward:
+        order, day = [F.col("__at"), F.col("__event").isNull(), F.col("__anchor")], F.col("__day")
+    else:
+        order, day = [F.col("__at").desc(), F.col("__event").isNotNull(), F.col("__anchor").desc()], F.col("__day").desc()
+    same_day = both.withColumn("__same", carry("__anchor", ["__k", "__day"], order, Window.currentRow)).filter(F.col("__event").isNotNull())
+    nearest = F.max("__anchor") if forward else F.min("__anchor")
+    days = both.filter(usable).groupBy("__k", "__day").agg(nearest.alias("__nearest"))
+    days = days.select("__k", "__day", carry("__nearest", ["__k"], [day], -1).alias("__other")).filter(F.col("__other").isNotNull())
+    out = same_day.join(days, ["__k", "__day"], "left").withColumn("__pick", F.when(usable, F.coalesce("__same", "__other")))
+    if how == "inner":
+        out = out.filter(F.col("__pick").isNotNull())
+    return out.select(*[F.col(f"__event.e{i}").alias(c) for i, c in enumerate(events.columns)],
+                      *[F.col(f"__pick.a{i}").alias(c) for i, c in enumerate(fields)])

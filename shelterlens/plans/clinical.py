@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import vocab
-from ..functions.columns import full_name, impute_sex, month_start, procedure_category, species_group
+from ..functions.columns import as_ntz, day_diff, full_name, impute_sex, month_start, procedure_category, species_group
 from ..operators.relational import group_counts
-from ..operators.temporal import band_join, spine_of
+from ..operators.temporal import band_join, earliest_at_or_after, spine_of
 from ..sources.tables import Tables, animals, codes
 
 
@@ -104,17 +104,24 @@ def staff_names(t: Tables) -> DataFrame:
                                     full_name(F.col("label"), F.col("label2")).alias("staff_name"))
 
 
+def followed_by_complication(surgeries: DataFrame, diagnoses: DataFrame, days: int) -> DataFrame:
+    """Add ``complicated``: whether the animal's first complication entered on or after the surgery's day came within
+    ``days`` calendar days. Only that one is looked up, so no pairs are built."""
+    s = surgeries.withColumn("__day", as_ntz(F.to_date("status_at")))
+    c = diagnoses.select("animal_id", F.col("created_at").alias("__entered"), F.col("exam_condition_id").alias("__dx"))
+    near = earliest_at_or_after(s, c, "animal_id", "__day", "__entered", "__dx", how="left")
+    soon = F.coalesce(day_diff("status_at", "__entered") <= days, F.lit(False))
+    return near.withColumn("complicated", soon).drop("__day", "__entered", "__dx")
+
+
 def surgeon_complication_rates(t: Tables, days: int = 14) -> DataFrame:
     """Per surgeon and year: surgeries, those followed by a complication within ``days`` calendar
     days, and their percentage."""
     s = (t.exam_treatment.filter(F.col("treatment_id").between(201, 299) & F.col("performed_by").isNotNull())
-         .dropDuplicates(["exam_treatment_id"]).withColumn("__sid", F.col("exam_treatment_id")))
-    c = complication_diagnoses(t).select(F.col("animal_id"), F.col("created_at"))
-    hit = band_join(c, s.select("__sid", "animal_id", "status_at"), "animal_id", "created_at", "status_at", 0, days) \
-        .select("__sid").distinct()
-    flagged = s.join(hit.withColumn("__hit", F.lit(1)), "__sid", "left")
-    g = flagged.groupBy("performed_by", F.year("status_at").alias("year")).agg(
-        F.count(F.lit(1)).alias("surgeries"), F.count("__hit").alias("complicated"))
+         .dropDuplicates(["exam_treatment_id"]).select("animal_id", "performed_by", "status_at"))
+    followed = followed_by_complication(s, complication_diagnoses(t), days)
+    g = followed.groupBy("performed_by", F.year("status_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("surgeries"), F.count_if("complicated").alias("complicated"))
     g = g.join(staff_names(t), g["performed_by"] == F.col("staff_id"), "left")
     return g.select("performed_by", F.col("staff_name").alias("surgeon_name"), F.col("year").cast("int").alias("year"),
                     "surgeries", "complicated",

@@ -70,7 +70,7 @@ def last_intake_before_month(t: Tables, until: DataFrame | None = None) -> DataF
 
 def latest_intake_before(t: Tables, events: DataFrame, event_ts: str, qualifying_only: bool = True,
                          since=None) -> DataFrame:
-    """As-of join: each event row (with unique ``__eid``) gets the animal's latest intake strictly
+    """As-of join: each event row gets the animal's latest intake strictly
     before ``event_ts`` (ties: smallest visit_id) as ``visit_id``, ``intake_at``, ``intake_type``."""
     v = t.visit
     if qualifying_only:
@@ -83,8 +83,7 @@ def latest_intake_before(t: Tables, events: DataFrame, event_ts: str, qualifying
 
 def treatment_prior_intake(t: Tables) -> DataFrame:
     """Each treatment with the animal's latest qualifying intake strictly before it."""
-    tr = t.exam_treatment.select(F.col("exam_treatment_id").alias("__eid"), "exam_treatment_id",
-                                 "animal_id", "status_at")
+    tr = t.exam_treatment.select("exam_treatment_id", "animal_id", "status_at")
     out = latest_intake_before(t, tr, "status_at")
     return out.select("exam_treatment_id", "animal_id", "status_at", "visit_id", "intake_at")
 
@@ -157,34 +156,44 @@ def stay_day_breakdown(t: Tables) -> DataFrame:
     the stay or the outcome; Fosters spans count as foster days."""
     v = (t.visit.filter(F.col("outcome_at").isNotNull() & (F.col("outcome_at") >= F.col("intake_at")))
          .select("visit_id", "animal_id", "intake_at", "outcome_at"))
-    spans = stay_location_spans(t, v, "intake_at", "outcome_at")
-    foster = (spans.filter(F.col("location") == "Fosters")
-              .groupBy("visit_id").agg(F.sum(day_diff("span_start", "span_end")).alias("__f")))
-    out = v.join(foster, "visit_id", "left")
     total = day_diff("intake_at", "outcome_at")
-    return out.select("visit_id", "animal_id", "intake_at", "outcome_at",
-                      total.cast("int").alias("total_days"),
-                      F.coalesce("__f", F.lit(0)).cast("int").alias("foster_days"),
-                      (total - F.coalesce("__f", F.lit(0))).cast("int").alias("shelter_days"))
-
-
-def stay_location_spans(t: Tables, stays: DataFrame, start: str, end: str) -> DataFrame:
-    """Location spans inside each stay: distinct location rows of the animal with
-    updated_at in [start, end), each lasting until the stay's next row or ``end``.
-
-    ``stays`` carries visit_id, animal_id, start and end. The interval join explodes each stay
-    to the months it covers and joins location rows on (animal, month), so a long history is
-    never compared whole against each stay.
-    """
-    lh = t.location_history.distinct()
-    lh = lh.withColumn("__m", month_start("updated_at"))
-    s = stays.select("visit_id", F.col("animal_id").alias("__a"), F.col(start).alias("__s"), F.col(end).alias("__e"))
-    s = s.withColumn("__m", F.explode(month_seq(month_start("__s"), month_start("__e"))))
-    inside = (s.join(lh, (s["__a"] == lh["animal_id"]) & (s["__m"] == lh["__m"]))
-              .filter((F.col("updated_at") >= F.col("__s")) & (F.col("updated_at") < F.col("__e")))
-              .select("visit_id", "animal_id", "location_id", "updated_at", "__e"))
-    n = next_row(inside, ["visit_id"], "updated_at", ["location_id"])
-    loc = codes(t, "location").select(F.col("code_id").cast("int").alias("location_id"), F.col("label").alias("location"))
-    return (n.join(loc, "location_id", "left")
-            .select("visit_id", "animal_id", "location_id", "location", F.col("updated_at").alias("span_start"),
-                    F.coalesce("next_updated_at", "__e").alias("span_end")))
+    return with_foster_days(t, v, "intake_at", "outcome_at").select(
+        "visit_id", "animal_id", "intake_at", "outcome_at", total.cast("int").alias("total_days"),
+        "foster_days", (total - F.col("foster_days")).cast("int").alias("shelter_days"))
+
+
+def foster_totals(t: Tables) -> DataFrame:
+    """One row per animal and day with location rows: first_at and last_at of the day, whether its last row is at
+    'Fosters', and the animal's foster days before that day and through to its next one. Only a day's last row can
+    last into another calendar day, so the days between two of these rows belong to it."""
+    places = codes(t, "location").select(F.col("code_id").cast("int").alias("location_id"), "label")
+    days = t.location_history.groupBy("animal_id", F.to_date("updated_at").alias("day")).agg(
+        F.min("updated_at").alias("first_at"), F.max(F.struct("updated_at", "location_id")).alias("__last"))
+    days = (days.select("animal_id", "day", "first_at", F.col("__last.updated_at").alias("last_at"), "__last.location_id")
+            .join(places, "location_id", "left").withColumn("in_foster", F.col("label").eqNullSafe("Fosters")))
+    by_day = Window.partitionBy("animal_id").orderBy("day")
+    days = days.withColumn("__days", F.when(F.col("in_foster"), F.coalesce(day_diff("day", F.lead("day").over(by_day)), F.lit(0))).otherwise(0))
+    through = F.sum("__days").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return days.select("animal_id", "first_at", "last_at", "in_foster", (through - F.col("__days")).alias("before"), through.alias("through"))
+
+
+def with_foster_days(t: Tables, stays: DataFrame, start: str, end: str) -> DataFrame:
+    """Add ``foster_days``: calendar days in foster care between ``start`` and ``end``, by the location rows of the
+    animal in [start, end). Days before the first of these rows count as shelter days. Equal rows of ``stays`` become one.
+
+    The animal's running total of foster days is looked up at both ends, so a stay meets two days of its history
+    however long that is."""
+    probe = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(False).alias("last")),
+                              F.struct(F.col(end).alias("at"), F.lit(True).alias("last"))))
+    probes = (stays.select(F.struct(*stays.columns).alias("__stay"), "animal_id", probe.alias("__probe"))
+              .select("__stay", "animal_id", F.col("__probe.at").alias("__at"), F.col("__probe.last").alias("__last")))
+    totals = foster_totals(t).withColumn("__one", F.lit(0))
+    seen = latest_before(probes, totals, "animal_id", "__at", "first_at", "__one", ["last_at", "in_foster", "before", "through"], how="left")
+    day = F.struct("first_at", "last_at", "in_foster", "before", "through")
+    ends = seen.groupBy("__stay").agg(F.max(F.when(F.col("__last"), day)).alias("__b"), F.max(F.when(~F.col("__last"), day)).alias("__a"))
+    # Foster days before the first location row of the stay, which may be on the day that the stay begins.
+    earlier = F.when(F.col("__a.last_at") >= F.col(start), F.col("__a.before")).otherwise(F.coalesce("__a.through", F.lit(0)))
+    until = F.col("__b.before") + F.when(F.col("__b.in_foster"), day_diff(F.col("__b.first_at"), F.col(end))).otherwise(0)
+    inside = (day_diff(start, end) > 0) & (F.col("__b.last_at") >= F.col(start))
+    return (ends.select("__stay.*", "__a", "__b")
+            .withColumn("foster_days", F.when(inside, until - earlier).otherwise(0).cast("int")).drop("__a", "__b"))

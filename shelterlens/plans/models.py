@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import day_diff, week_diff
+from ..operators.temporal import band_join
 from ..sources.tables import Tables, animals
-from .clinical import condition_labels, disease_group
+from .clinical import complication_diagnoses, condition_labels, disease_group, followed_by_complication
 
 CUTOFF = dt.datetime(2025, 1, 1)
 SCORE_END = dt.datetime(2026, 1, 1)
@@ -60,7 +61,7 @@ def stay_length_model(t: Tables, cutoff: dt.datetime = CUTOFF, score_end: dt.dat
     f = _intake_features(t)
     dx = (t.exam_condition.join(condition_labels(t), "condition_id", "left")
           .withColumn("disease", disease_group("condition")).select("animal_id", "created_at", "disease"))
-    early = (f.select("visit_id", "animal_id", "intake_at").join(dx, "animal_id")
+    early = (band_join(dx, f.select("visit_id", "animal_id", "intake_at"), "animal_id", "created_at", "intake_at", 0, 3)
              .filter((F.col("created_at") >= F.col("intake_at"))
                      & (F.col("created_at") < F.col("intake_at") + F.expr("INTERVAL 3 DAYS")))
              .groupBy("visit_id").agg(
@@ -118,18 +119,11 @@ def complication_risk_model(t: Tables, cutoff: dt.datetime = CUTOFF, score_end:
                             days: int = 14) -> DataFrame:
     """Risk in [0, 1] that a surgery (treatment codes 201-299) is followed by a complication of
     the animal within ``days`` calendar days, for surgeries in [cutoff, score_end), from a
-    regularised logistic regression on procedure, species, sex, site and age, trained on
-    earlier surgeries."""
-    from ..operators.temporal import band_join
-
-    s = t.exam_treatment.filter(F.col("treatment_id").between(201, 299))
-    comp = (t.exam_condition.join(condition_labels(t).filter(F.col("condition").isin(*COMPLICATION_LABELS)),
-                                  "condition_id").select("animal_id", "created_at"))
-    hit = (band_join(comp, s.select("exam_treatment_id", "animal_id", "status_at"), "animal_id", "created_at",
-                     "status_at", 0, days).select("exam_treatment_id").distinct().withColumn("label", F.lit(1.0)))
-    a = animals(t)
-    f = (s.join(a, "animal_id", "left").join(hit, "exam_treatment_id", "left")
-         .select("exam_treatment_id", "status_at", F.coalesce("label", F.lit(0.0)).alias("label"),
+    regularised logistic regression on procedure and age, trained on earlier surgeries."""
+    s = followed_by_complication(t.exam_treatment.filter(F.col("treatment_id").between(201, 299)),
+                                 complication_diagnoses(t, COMPLICATION_LABELS), days)
+    f = (s.join(animals(t), "animal_id", "left")
+         .select("exam_treatment_id", "status_at", F.col("complicated").cast("double").alias("label"),
                  F.col("treatment_id").cast("string").alias("procedure"),
                  F.coalesce("species", F.lit("?")).alias("species"),
                  F.coalesce(F.upper(F.trim("sex")), F.lit("?")).alias("sex"),

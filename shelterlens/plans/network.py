@@ -32,8 +32,7 @@ def outbreak_clusters(t: Tables, gap_days: int = 14) -> DataFrame:
     dx = (t.exam_condition.join(condition_labels(t), "condition_id", "left")
           .withColumn("disease", disease_group("condition")).filter(F.col("disease") != "other"))
     cases = dx.groupBy("animal_id", "disease").agg(F.min("created_at").alias("case_at"))
-    cases = (cases.withColumn("__eid", F.concat_ws(":", F.col("animal_id").cast("string"), F.col("disease")))
-             .withColumn("__probe", F.col("case_at") + F.expr("INTERVAL 1 MICROSECOND")))
+    cases = cases.withColumn("__probe", F.col("case_at") + F.expr("INTERVAL 1 MICROSECOND"))
     locs = (t.location_history.distinct()
             .select("animal_id", "updated_at", "location_id", (-F.col("location_id")).alias("__neg_loc")))
     placed = latest_before(cases, locs, "animal_id", "__probe", "updated_at", "__neg_loc", ["location_id"])

@@ -2,8 +2,8 @@
 
 A stay is a visit with a qualifying or missing intake type. It ends at its outcome or,
 when the visit has none, at the animal's first adoption release on or after the intake.
-Foster days are the calendar days of the stay's location spans at 'Fosters'; shelter days
-are the rest. All months are computed in one plan: a stay ended in a month belongs to
+Foster days are the calendar days that the stay's location rows place at 'Fosters'; shelter
+days are the rest. All months are computed in one plan: a stay ended in a month belongs to
 that month; a stay still open at a month end is counted at every month end it spans,
 cut at that month end.
 """
@@ -19,7 +19,7 @@ from ..functions.columns import as_ntz, canonical_intake, day_diff, month_start
 from ..operators.temporal import earliest_at_or_after, month_seq
 from ..session import reuse
 from ..sources.tables import Tables, animals
-from .history import stay_location_spans
+from .history import with_foster_days
 
 
 def stays(t: Tables, species: tuple[str, ...] | None = ("Cat", "Dog")) -> DataFrame:
@@ -30,21 +30,12 @@ def stays(t: Tables, species: tuple[str, ...] | None = ("Cat", "Dog")) -> DataFr
     if species:
         a = a.filter(F.col("species").isin(*species))
     v = v.join(a.select("animal_id", "name", "species"), "animal_id")
-    open_v = v.filter(F.col("outcome_at").isNull()).select(F.col("visit_id").alias("__eid"), "animal_id", "intake_at")
     rel = (t.adoption.filter(F.col("release_date").isNotNull()).select("animal_id", "release_date").distinct()
            .withColumn("__rid", F.unix_micros(F.col("release_date").cast("timestamp"))))
-    first_rel = (earliest_at_or_after(open_v, rel, "animal_id", "intake_at", "release_date", "__rid")
-                 .select(F.col("__eid").alias("visit_id"), F.col("release_date").alias("__rel")))
-    v = v.join(first_rel, "visit_id", "left")
+    v = earliest_at_or_after(v, rel, "animal_id", "intake_at", "release_date", "__rid", how="left")
     # Ended and in-care stays of a report read the same stays: computed once.
     return reuse(v.select("visit_id", "animal_id", "name", "species", "intake_type", "intake_at", "outcome_type",
-                          F.coalesce("outcome_at", "__rel").alias("end_at")))
-
-
-def _foster_days(t: Tables, s: DataFrame, end_col: str) -> DataFrame:
-    spans = stay_location_spans(t, s.select("visit_id", "animal_id", "intake_at", end_col), "intake_at", end_col)
-    return (spans.filter(F.col("location") == "Fosters")
-            .groupBy("visit_id").agg(F.sum(day_diff("span_start", "span_end")).alias("foster_days")))
+                          F.coalesce("outcome_at", "release_date").alias("end_at")))
 
 
 def foster_days(t: Tables, data_end: dt.datetime | None = None) -> DataFrame:
@@ -57,10 +48,8 @@ def foster_days(t: Tables, data_end: dt.datetime | None = None) -> DataFrame:
     else:
         s = s.withColumn("__until", F.coalesce("end_at", F.lit(data_end)))
     s = s.filter(F.col("__until") >= F.col("intake_at"))
-    f = _foster_days(t, s, "__until")
-    return (s.join(f, "visit_id", "left")
-            .select("visit_id", "animal_id", "intake_at", F.col("__until").alias("until_at"),
-                    F.coalesce("foster_days", F.lit(0)).cast("int").alias("foster_days")))
+    return with_foster_days(t, s.select("visit_id", "animal_id", "intake_at", F.col("__until").alias("until_at")),
+                            "intake_at", "until_at")
 
 
 def los_outcomed(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
@@ -70,13 +59,12 @@ def los_outcomed(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> Da
     s = s.withColumn("report_month", month_start("end_at"))
     if window is not None:
         s = s.filter(F.col("report_month").between(F.lit(window[0]), F.lit(window[1])))
-    f = _foster_days(t, s, "end_at")
-    out = s.join(f, "visit_id", "left").withColumn("foster_days", F.coalesce("foster_days", F.lit(0)))
+    out = with_foster_days(t, s, "intake_at", "end_at")
     total = day_diff("intake_at", "end_at")
     return out.select(
         "report_month", "visit_id", "animal_id", "name", "species", "intake_at",
         F.col("end_at").alias("outcome_at"), F.coalesce("outcome_type", F.lit("No Outcome Yet")).alias("outcome_type"),
-        total.cast("int").alias("total_days"), F.col("foster_days").cast("int").alias("foster_days"),
+        total.cast("int").alias("total_days"), "foster_days",
         (total - F.col("foster_days")).cast("int").alias("shelter_days"),
         F.when(month_start("intake_at") == F.col("report_month"), "New Intake")
         .otherwise("Already in Shelter").alias("stay_type"))
@@ -98,22 +86,12 @@ def los_in_care(t: Tables, window: tuple[dt.date, dt.date] | None = None) -> Dat
     e = as_ntz(F.last_day("report_month"))
     s = (s.withColumn("__e", e)
          .filter((F.col("intake_at") <= F.col("__e")) & (F.col("end_at").isNull() | (F.col("end_at") > F.col("__e")))))
-    s = reuse(s)
-    # Location spans are cut once per stay (up to its end, or the last measured month end for
-    # open stays); each month end then sums the foster spans begun before it, clipped at it.
-    until = (s.groupBy("visit_id", "animal_id", "intake_at").agg(F.max("__e").alias("__until")))
-    spans = stay_location_spans(t, until, "intake_at", "__until").filter(F.col("location") == "Fosters")
-    spans = spans.select("visit_id", "span_start", "span_end")
-    f = (s.select("visit_id", "report_month", "__e").join(spans, "visit_id")
-         .filter(F.col("span_start") < F.col("__e"))
-         .groupBy("visit_id", "report_month")
-         .agg(F.sum(day_diff("span_start", F.least("span_end", "__e"))).alias("foster_days")))
-    out = s.join(f, ["visit_id", "report_month"], "left").withColumn("foster_days", F.coalesce("foster_days", F.lit(0)))
+    out = with_foster_days(t, s, "intake_at", "__e")
     total = day_diff("intake_at", "__e")
     return out.select(
         "report_month", "visit_id", "animal_id", "name", "species", "intake_at",
         F.col("__e").alias("measured_to"), total.cast("int").alias("total_days"),
-        F.col("foster_days").cast("int").alias("foster_days"),
+        "foster_days",
         (total - F.col("foster_days")).cast("int").alias("shelter_days"),
         F.when(month_start("intake_at") == F.col("report_month"), "New Intake")
         .otherwise("Already in Shelter").alias("stay_type"))

@@ -48,3 +48,45 @@ def test_hot_animal(spark, skewed, name):
     with open(os.path.join(PLANS, f"{name}.sql")) as fh:
         sql = fh.read()
     assert_same(getattr(jobs, name)(spark, skewed), skewed, sql)
+
+
+def _joined_rows(df):
+    """Rows that all joins of an executed plan put out together."""
+    def nodes(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from nodes(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from nodes(node.plan())
+        else:
+            yield node
+            for i in range(node.children().size()):
+                yield from nodes(node.children().apply(i))
+
+    df.collect()
+    joins = [n for n in nodes(df._jdf.queryExecution().executedPlan()) if "Join" in n.getClass().getSimpleName()]
+    assert joins
+    return sum(n.metrics().apply("numOutputRows").value() for n in joins)
+
+
+@pytest.mark.parametrize("query", ["nearest", "foster", "return"])
+def test_joined_rows_grow_no_faster_than_a_busy_animal(spark, sf0001, query):
+    """A made-up animal with twice the visits and moves over the same years makes at most about twice the joined rows."""
+    import datetime as dt
+
+    from shelterlens.operators.temporal import latest_before
+    from shelterlens.plans.flow import return_after_adoption
+    from shelterlens.plans.history import stay_day_breakdown
+    from shelterlens.sources.tables import SCHEMAS, Tables
+
+    def joined(count):
+        begin, hours = dt.datetime(2020, 1, 1), lambda k: dt.timedelta(hours=k * 20000 / count)
+        visits = [(k, HOT, "Stray", None, None, begin + hours(k), begin + hours(k + 40), "Adoption") for k in range(count)]
+        moves = [(HOT, 1 + k % 2, begin + hours(k)) for k in range(count)]
+        t = Tables(spark, sf0001).override(visit=spark.createDataFrame(visits, SCHEMAS["visit"]),
+                                           location_history=spark.createDataFrame(moves, SCHEMAS["location_history"]))
+        if query == "nearest":
+            return _joined_rows(latest_before(t.visit.select("animal_id", "outcome_at"), t.location_history, "animal_id", "outcome_at", "updated_at", "location_id"))
+        return _joined_rows(stay_day_breakdown(t) if query == "foster" else return_after_adoption(t))
+
+    assert joined(4000) <= 2.2 * joined(2000)
