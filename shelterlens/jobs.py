@@ -15,10 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import (clinic, clinical, disease, euthanasia, flow, history, kitten, models, network, operations, stay,
+from .plans import (clinic, clinical, disease, flow, history, kitten, models, network, operations, stay,
                     surgery, waits)
 from .session import scratch_path
 from .sources.exports import ingest_invoices
+from .sources.sinks import write_table
 from .streaming import streams
 from .sources.tables import Tables, load_tables
 
@@ -43,10 +44,9 @@ def extract_as_of(t: Tables) -> dt.date:
     return last.date()
 
 
-def published(report) -> DataFrame:
+def _published(report) -> DataFrame:
     """Write a report's tables and archive them by month, in a folder of this run; return the written result."""
-    spark = report.result.sparkSession
-    return spark.read.parquet(report.write(scratch_path(spark, report.name))["result"])
+    return report.write(scratch_path(SparkSession.active(), report.name))["result"]
 
 
 def previous_month(as_of: dt.date) -> tuple[int, int]:
@@ -57,8 +57,9 @@ def previous_month(as_of: dt.date) -> tuple[int, int]:
 # Minimum slice and point-in-time building blocks.
 
 def delayed_euthanasia_report(spark: SparkSession, base: str) -> DataFrame:
-    """Cats and dogs euthanised each month 4 to 21 days after a qualifying intake, closest intake kept."""
-    return euthanasia.delayed_euthanasia(_t(spark, base))
+    """Cats and dogs euthanised each month 4 to 21 days after a qualifying intake, closest intake kept;
+    written to one partition per month."""
+    return operations.archive_euthanasia_months(_t(spark, base), scratch_path(spark, "euthanasia-months"))
 
 
 def status_as_of_month(spark: SparkSession, base: str) -> DataFrame:
@@ -136,6 +137,11 @@ def monthly_condition_counts(spark: SparkSession, base: str) -> DataFrame:
     return clinical.monthly_condition_counts(_t(spark, base))
 
 
+def disease_free_months(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken runs of months in which a species had no new case of an infectious disease."""
+    return clinical.disease_free_months(_t(spark, base))
+
+
 def diagnosis_intake_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Diagnoses paired with intakes of the same animal 4 to 365 days earlier."""
     return clinical.diagnosis_intake_pairs(_t(spark, base))
@@ -216,22 +222,22 @@ def disease_report(spark: SparkSession, base: str, disease_name: str, as_of: dt.
 
 def uri_report(spark: SparkSession, base: str) -> DataFrame:
     """The URI report for the last complete month: the rate table of its year to date."""
-    return published(disease_report(spark, base, "uri"))
+    return _published(disease_report(spark, base, "uri"))
 
 
 def diarrhea_report(spark: SparkSession, base: str) -> DataFrame:
     """The diarrhea report for the last complete month: the rate table of its year to date."""
-    return published(disease_report(spark, base, "diarrhea"))
+    return _published(disease_report(spark, base, "diarrhea"))
 
 
 def parvo_report(spark: SparkSession, base: str) -> DataFrame:
     """The parvovirus report for the last complete month: its year-to-date chart."""
-    return published(disease_report(spark, base, "parvo"))
+    return _published(disease_report(spark, base, "parvo"))
 
 
 def ringworm_report(spark: SparkSession, base: str) -> DataFrame:
     """The ringworm report for the last complete month: its year-to-date chart with placeholders."""
-    return published(disease_report(spark, base, "ringworm"))
+    return _published(disease_report(spark, base, "ringworm"))
 
 
 # Kitten mortality.
@@ -260,7 +266,7 @@ def kitten_mortality_report(spark: SparkSession, base: str) -> DataFrame:
     """The kitten mortality report for the last complete month: its trailing rate table."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return published(kitten.kitten_report(t, y, m))
+    return _published(kitten.kitten_report(t, y, m))
 
 
 # Length of stay.
@@ -284,7 +290,7 @@ def length_of_stay_report(spark: SparkSession, base: str) -> DataFrame:
     """The length-of-stay report for the last complete month: year-to-date ended and in-care stays."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return published(stay.los_report(t, y, m))
+    return _published(stay.los_report(t, y, m))
 
 
 # Surgical and dental complications.
@@ -316,7 +322,7 @@ def surgical_complication_report(spark: SparkSession, base: str) -> DataFrame:
     """The surgical complication report for the last complete month: its trailing share."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return published(surgery.surgical_report(t, y, m))
+    return _published(surgery.surgical_report(t, y, m))
 
 
 def dental_surgeries(spark: SparkSession, base: str) -> DataFrame:
@@ -333,7 +339,7 @@ def dental_complication_report(spark: SparkSession, base: str) -> DataFrame:
     """The dental complication report for the last complete month: its year-to-date dashboard."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return published(surgery.dental_report(t, y, m))
+    return _published(surgery.dental_report(t, y, m))
 
 
 # Surgery waiting time.
@@ -352,12 +358,13 @@ def surgery_wait_time_report(spark: SparkSession, base: str) -> DataFrame:
     """The waiting-time report for the last complete month: its year-to-date buckets."""
     t = _t(spark, base)
     y, m = _report_month(t, None)
-    return published(waits.wait_time_report(t, y, m))
+    return _published(waits.wait_time_report(t, y, m))
 
 
 def wait_time_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Every monthly year-to-date waiting-time snapshot since 2019 in one plan."""
-    return waits.wait_time_backfill(_t(spark, base))
+    """Every monthly year-to-date waiting-time snapshot since 2019, computed in one plan and written to one partition
+    per snapshot."""
+    return waits.archive_backfill(_t(spark, base), scratch_path(spark, "wait-snapshots"))
 
 
 def wait_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -368,8 +375,10 @@ def wait_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # Public clinic.
 
 def clinic_export_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Clinic invoice lines with parsed dates; unreadable dates are set aside."""
-    return ingest_invoices(_t(spark, base).clinic_invoice)[0]
+    """Clinic invoice lines with parsed dates; lines with an unreadable one are written to a quarantine table."""
+    lines, unreadable = ingest_invoices(_t(spark, base).clinic_invoice)
+    write_table(unreadable, scratch_path(spark, "unreadable-invoices"))
+    return lines
 
 
 def clinic_surgeries(spark: SparkSession, base: str) -> DataFrame:
@@ -391,15 +400,15 @@ def clinic_complication_report(spark: SparkSession, base: str) -> DataFrame:
     last = inv.agg(F.max("invoice_at")).first()[0]
     if last is None:
         raise ValueError("no invoice line has a readable date")
-    y, m = previous_month((last + dt.timedelta(days=1)).date())
-    return published(clinic.clinic_report(inv, t.clinic_patient, y, m))
+    y, m = previous_month(last.date())
+    return _published(clinic.clinic_report(inv, t.clinic_patient, y, m))
 
 
 # Operations.
 
 def shelter_source_load(spark: SparkSession, base: str) -> DataFrame:
-    """Per shelter table: rows read, kept, set aside and exact repeats."""
-    return operations.shelter_source_load(_t(spark, base))
+    """Per shelter table: rows read, kept, set aside (written to a quarantine table with the reason) and exact repeats."""
+    return operations.shelter_source_load(_t(spark, base), scratch_path(spark, "quarantine"))
 
 
 def column_profile(spark: SparkSession, base: str) -> DataFrame:

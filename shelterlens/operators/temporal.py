@@ -50,6 +50,14 @@ def spine_of(df: DataFrame, col: str, name: str = "report_month") -> DataFrame:
     return month_spine(b, "__lo", "__hi", name)
 
 
+def missing_months(rows: DataFrame, groups: DataFrame, spine: DataFrame) -> DataFrame:
+    """The months of ``spine`` (one column) in which a group of ``groups`` has no row in ``rows``. Groups and months are
+    few, whatever the number of rows; a month and group that are there get nothing."""
+    keys, month = groups.columns, spine.columns[0]
+    there = rows.select(*keys, month).distinct()
+    return groups.distinct().crossJoin(F.broadcast(spine)).join(there, [*keys, month], "left_anti")
+
+
 def _bucket_size(lo: int, hi: int) -> int:
     return max(7, math.ceil((hi - lo + 1) / 12))
 

@@ -98,13 +98,13 @@ def clinic_report(invoices: DataFrame, patients: DataFrame, year: int, month: in
     from .periods import month_add
     from .report import Report
 
-    surg = clinic_surgeries(invoices, patients)
-    numerator = surg.filter(F.col("master_problems") != vocab.CLINIC_NO_PROBLEM)
     m = dt.date(year, month, 1)
-    lo = dt.datetime.combine(month_add(m, -12), dt.time())
-    trail = surg.filter((F.col("invoice_at") >= F.lit(lo)) & (F.col("invoice_at") < F.lit(dt.datetime.combine(m, dt.time()))))
-    return Report("clinic_complication_report", year, month, clinic_complication_share(trail),
-                  {"surgeries": surg, "with_problems": numerator})
+    lo, hi = (dt.datetime.combine(d, dt.time()) for d in (month_add(m, -12), m))
+    trailing = (F.col("invoice_at") >= F.lit(lo)) & (F.col("invoice_at") < F.lit(hi))
+    return Report("clinic_complication_report", year, month, {
+        "surgeries": lambda done: clinic_surgeries(invoices, patients),
+        "with_problems": lambda done: done["surgeries"].filter(F.col("master_problems") != vocab.CLINIC_NO_PROBLEM),
+        "result": lambda done: clinic_complication_share(done["surgeries"].filter(trailing))})
 
 
 def parsed_invoices(t: Tables) -> DataFrame:

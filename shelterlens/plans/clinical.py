@@ -3,13 +3,13 @@ procedure labels, multi-procedure exams, surgery-complication matching and surge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..functions.columns import as_ntz, day_diff, full_name, impute_sex, month_start, procedure_category, species_group
 from ..operators.relational import group_counts
-from ..operators.temporal import band_join, earliest_at_or_after, spine_of
+from ..operators.temporal import band_join, earliest_at_or_after, missing_months, spine_of
 from ..sources.tables import Tables, animals, codes
 
 
@@ -39,6 +39,23 @@ def monthly_condition_counts(t: Tables) -> DataFrame:
             .select("month", *[F.coalesce(F.col(g), F.lit(0)).cast("long").alias(g) for g in groups]))
 
 
+def disease_free_months(t: Tables) -> DataFrame:
+    """The longest runs of months in which no animal of a species had a new diagnosis of an infectious disease. Every
+    species with any diagnosis counts, over the months from the first to the last diagnosis of any kind."""
+    dx = t.exam_condition.select("animal_id", "condition_id", "created_at").join(condition_labels(t), "condition_id", "left")
+    cases = (dx.join(animals(t).select("animal_id", "species"), "animal_id").filter(F.col("species").isNotNull())
+             .select(disease_group("condition").alias("disease"), "species", month_start("created_at").alias("month")).distinct())
+    diseases = F.explode(F.array(*[F.lit(d) for d in vocab.DISEASE_GROUPS]))
+    groups = cases.select("species").distinct().select(diseases.alias("disease"), "species")
+    free = missing_months(cases, groups, spine_of(t.exam_condition, "created_at", "month"))
+    # Consecutive months keep the same distance from their place in the order.
+    place = F.row_number().over(Window.partitionBy("disease", "species").orderBy("month"))
+    run = F.add_months("month", -place)
+    return (free.withColumn("__run", run).groupBy("disease", "species", "__run")
+            .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").cast("int").alias("months"))
+            .drop("__run"))
+
+
 def diagnosis_intake_pairs(t: Tables, lo: int = 4, hi: int = 365) -> DataFrame:
     """Each diagnosis paired with every intake of the same animal lo to hi calendar days earlier."""
     ec = t.exam_condition.select("exam_condition_id", "animal_id", "created_at")

@@ -155,14 +155,14 @@ def kitten_report(t: Tables, year: int, month: int, full_trailing: bool = False)
     from .periods import trailing, year_to_date
     from .report import Report
 
-    ytd = year_to_date(year, month)
-    cohort = kitten_cohort(t, ytd)
-    numerator = cohort.filter(F.col("outcome").isin("Died", "Euthanised"))
-    win = trailing(year, month, full_trailing)
-    if win is None:
-        rate = kitten_mortality_rate(cohort).limit(0)
-    else:
-        source = kitten_cohort(t, win) if full_trailing else cohort
-        rate = kitten_mortality_rate(source).filter(
-            F.col("report_month").between(F.lit(win[0]), F.lit(win[1])))
-    return Report("kitten_mortality_report", year, month, rate, {"cohort": cohort, "deaths": numerator})
+    ytd, win = year_to_date(year, month), trailing(year, month, full_trailing)
+
+    def rate(done):
+        if win is None:
+            return kitten_mortality_rate(done["cohort"]).limit(0)
+        cohort = kitten_cohort(t, win) if full_trailing else done["cohort"]
+        return kitten_mortality_rate(cohort).filter(F.col("report_month").between(F.lit(win[0]), F.lit(win[1])))
+
+    return Report("kitten_mortality_report", year, month, {
+        "cohort": lambda done: kitten_cohort(t, ytd),
+        "deaths": lambda done: done["cohort"].filter(F.col("outcome").isin("Died", "Euthanised")), "result": rate})

@@ -103,10 +103,11 @@ def los_report(t: Tables, year: int, month: int):
     from .report import Report
 
     ytd = year_to_date(year, month)
-    out = los_outcomed(t, ytd)
-    care = los_in_care(t, ytd)
-    result = (out.withColumn("stay_status", F.lit("Outcomed"))
-              .unionByName(care.withColumnRenamed("measured_to", "outcome_at")
-                           .withColumn("outcome_type", F.lit(None).cast("string"))
-                           .withColumn("stay_status", F.lit("In Care"))))
-    return Report("length_of_stay_report", year, month, result, {"outcomed": out, "in_care": care})
+
+    def stacked(done):
+        care = (done["in_care"].withColumnRenamed("measured_to", "outcome_at")
+                .withColumn("outcome_type", F.lit(None).cast("string")).withColumn("stay_status", F.lit("In Care")))
+        return done["outcomed"].withColumn("stay_status", F.lit("Outcomed")).unionByName(care)
+
+    return Report("length_of_stay_report", year, month, {
+        "outcomed": lambda done: los_outcomed(t, ytd), "in_care": lambda done: los_in_care(t, ytd), "result": stacked})

@@ -181,18 +181,18 @@ def surgical_report(t: Tables, year: int, month: int, full_trailing: bool = Fals
     report month of the previous year plus January to the month before it (or, with
     ``full_trailing``, the 12 months before the report month)."""
     m = dt.date(year, month, 1)
-    january, year_ago = dt.date(year, 1, 1), month_add(m, -12)
-    # Every selection is per month, so the year to date is a filter of the two-year results.
-    surgeries = surgeries_in_month(t, (dt.date(year - 1, 1, 1), m))
-    complications = surgery_complications(t, (dt.date(year - 1, 1, 1), m))
-    dashboard = complication_dashboard(complications, surgeries)
-    this_year = F.col("report_month") >= F.lit(january)
+    ytd, last_year, year_ago = year_to_date(year, month), (dt.date(year - 1, 1, 1), dt.date(year - 1, 12, 1)), month_add(m, -12)
+
+    def dashboard(done):  # every selection is per month, so the two years need not be made together
+        before = complication_dashboard(surgery_complications(t, last_year), surgeries_in_month(t, last_year))
+        return before.unionByName(complication_dashboard(done["complications"], done["surgeries"]))
+
     trailing = F.col("surgery_month").between(F.lit(year_ago), F.lit(month_add(m, -1)))
     if not full_trailing:
-        trailing &= (F.col("surgery_month") >= F.lit(january)) | (F.col("surgery_month") == F.lit(year_ago))
-    return Report("surgical_complication_report", year, month, complication_share(dashboard.filter(trailing)),
-                  {"surgeries": surgeries.filter(this_year), "complications": complications.filter(this_year),
-                   "dashboard": dashboard})
+        trailing &= (F.col("surgery_month") >= F.lit(ytd[0])) | (F.col("surgery_month") == F.lit(year_ago))
+    return Report("surgical_complication_report", year, month, {
+        "surgeries": lambda done: surgeries_in_month(t, ytd), "complications": lambda done: surgery_complications(t, ytd),
+        "dashboard": dashboard, "result": lambda done: complication_share(done["dashboard"].filter(trailing))})
 
 
 def dental_surgeries(t: Tables, window=None) -> DataFrame:
@@ -226,8 +226,6 @@ def dental_complications(t: Tables, window=None) -> DataFrame:
 def dental_report(t: Tables, year: int, month: int):
     """Year-to-date dental surgeries, complications and their dashboard."""
     ytd = year_to_date(year, month)
-    surg = dental_surgeries(t, ytd)
-    comp = dental_complications(t, ytd)
-    dash = complication_dashboard(comp, surg)
-    return Report("dental_complication_report", year, month, dash,
-                  {"surgeries": surg, "complications": comp})
+    return Report("dental_complication_report", year, month, {
+        "surgeries": lambda done: dental_surgeries(t, ytd), "complications": lambda done: dental_complications(t, ytd),
+        "result": lambda done: complication_dashboard(done["complications"], done["surgeries"])})

@@ -12,6 +12,7 @@ from ..functions import vocab
 from ..functions.columns import bucket_flag, report_month, week_diff
 from ..operators.temporal import month_seq
 from ..session import reuse
+from ..sources.sinks import read_months, write_months
 from ..sources.tables import Tables, animals, codes
 from .history import latest_intake_before
 
@@ -99,25 +100,39 @@ def wait_time_report(t: Tables, year: int, month: int, full_trailing: bool = Fal
     from .periods import trailing, year_to_date
     from .report import Report
 
-    buckets = wait_buckets(surgery_waits(t))
-    ytd = year_to_date(year, month)
-    result = buckets.filter(F.col("report_month").between(F.lit(ytd[0]), F.lit(ytd[1])))
-    win = trailing(year, month, full_trailing)
-    trail = (buckets.filter(F.col("report_month").between(F.lit(win[0]), F.lit(win[1])))
-             if win is not None else buckets.limit(0))
-    return Report("surgery_wait_time_report", year, month, result, {"trailing": trail})
+    ytd, win = year_to_date(year, month), trailing(year, month, full_trailing)
+    within = lambda rows, months: rows.filter(F.col("report_month").between(F.lit(months[0]), F.lit(months[1])))
+    buckets = lambda: wait_buckets(surgery_waits(t))
+
+    def before(done):
+        if win is None:
+            return done["result"].limit(0)
+        return within(buckets() if full_trailing else done["result"], win)
+
+    return Report("surgery_wait_time_report", year, month, {"result": lambda done: within(buckets(), ytd), "trailing": before})
+
+
+FIRST_SNAPSHOT = dt.date(2019, 1, 1)
+
+
+def last_snapshot(t: Tables) -> DataFrame:
+    """The month before the data's last month, as one row ``__end``."""
+    return t.visit.agg(F.add_months(F.trunc(F.to_date(F.greatest(F.max("intake_at"), F.max("outcome_at"))), "month"), -1).alias("__end"))
+
+
+def archive_backfill(t: Tables, path: str) -> DataFrame:
+    """Write every snapshot to a partition of its month, replace only these, and return the written rows."""
+    months = last_snapshot(t).select(F.explode(month_seq(F.lit(FIRST_SNAPSHOT), F.col("__end"))).alias("snapshot_month"))
+    write_months(wait_time_backfill(t), path, "snapshot_month", months)
+    return read_months(t.spark, path, ["snapshot_month", *BUCKET_COLUMNS])
 
 
-def wait_time_backfill(t: Tables, first: dt.date = dt.date(2019, 1, 1), last: dt.date | None = None) -> DataFrame:
+def wait_time_backfill(t: Tables, first: dt.date = FIRST_SNAPSHOT, last: dt.date | None = None) -> DataFrame:
     """Every monthly year-to-date snapshot from ``first`` to ``last`` (default: the month before
     the data's last month) in one plan: each bucket row joins the snapshot months of its year at
     or after its own month, so the fan-out is at most 12."""
     buckets = wait_buckets(surgery_waits(t))
-    if last is None:
-        end = t.visit.agg(F.add_months(F.trunc(F.to_date(F.greatest(F.max("intake_at"), F.max("outcome_at"))), "month"), -1)
-                          .alias("__end"))
-    else:
-        end = t.spark.createDataFrame([(last,)], "__end date")
+    end = last_snapshot(t) if last is None else t.spark.createDataFrame([(last,)], "__end date")
     b = buckets.crossJoin(F.broadcast(end))
     hi = F.least(F.make_date(F.year("report_month"), F.lit(12), F.lit(1)), F.col("__end"))
     b = b.withColumn("snapshot_month", F.explode(month_seq(F.greatest(F.col("report_month"), F.lit(first)), hi)))

@@ -14,12 +14,13 @@ from shelterlens.sources.tables import load_tables
 def test_archive_rerun_replaces_only_that_month(spark, sf001, scratch):
     from shelterlens.plans.operations import archive_euthanasia_months, rerun_euthanasia_month
     from shelterlens.plans.euthanasia import delayed_euthanasia
+    from shelterlens.sources.sinks import read_months
 
     t = load_tables(spark, sf001)
     archive = os.path.join(scratch, "archive")
     archive_euthanasia_months(t, archive)
     months = sorted(r[0] for r in delayed_euthanasia(t).select("report_month").distinct().collect())
-    before = spark_rows(spark.read.parquet(archive).filter(F.col("animal_id").isNotNull())
+    before = spark_rows(read_months(spark, archive, ["report_month", "animal_id", "intake_at", "euthanized_at", "days_to_euthanasia"])
                         .filter(F.col("report_month") != months[0])
                         .select("report_month", "animal_id", "intake_at", "euthanized_at", "days_to_euthanasia"))
     # Rerun the first month against tables without any euthanasia: its rows must all go.
@@ -152,6 +153,7 @@ def test_month_equivalence_for_reports(spark, sf001):
 
 def test_monthly_run_writes_and_archives_every_report(spark, sf0001, scratch):
     from shelterlens.plans.operations import monthly_report_run
+    from shelterlens.sources.sinks import read_archive
 
     t = load_tables(spark, sf0001)
     out = os.path.join(scratch, "reports")
@@ -160,13 +162,9 @@ def test_monthly_run_writes_and_archives_every_report(spark, sf0001, scratch):
     assert len(reports) == 10 and {r.report_month for r in counts} == {dt.date(2025, 6, 1)}
     assert sum(r.row_count for r in counts) > 0
     for r in counts:
-        if r.row_count == 0:
-            # An empty table is written as an empty folder; its archive month has no partition.
-            assert os.path.isdir(os.path.join(out, r.report, "current", r.table_name))
-            continue
         current = spark.read.parquet(os.path.join(out, r.report, "current", r.table_name))
         assert current.count() == r.row_count
-        archived = spark.read.parquet(os.path.join(out, r.report, "archive", r.table_name))
+        archived = read_archive(spark, os.path.join(out, r.report, "archive"), r.table_name)
         assert archived.filter((F.col("archive_year") == 2025) & (F.col("archive_month") == 6)).count() == r.row_count
 
 
@@ -207,3 +205,75 @@ def test_export_columns_are_found_by_name_and_times_kept(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (str(row.invoice_at), row.staff_member, row.case_owner) == ("2024-03-10 02:30:00", "Staff", "Owner")
     assert split_with("WITH a AS (SELECT 1 AS x) SELECT x FROM a") == ("WITH a AS (SELECT 1 AS x)", "SELECT x FROM a")
+
+
+@pytest.mark.parametrize("stops_at", [1, 2, 3])
+@pytest.mark.parametrize("recovers", [True, False])
+def test_month_is_readable_wherever_a_swap_stops(spark, scratch, monkeypatch, stops_at, recovers):
+    from shelterlens.sources import sinks
+
+    sinks.archive_snapshot({"t": spark.range(5)}, 2024, 1, scratch)
+    sinks.archive_snapshot({"t": spark.range(3)}, 2024, 2, scratch)
+    move, moves = sinks.Folders.move, []
+
+    def stopping(self, source, target):
+        moves.append(source)
+        if len(moves) == stops_at or (len(moves) > stops_at and not recovers):
+            raise OSError("stopped on purpose")
+        move(self, source, target)
+
+    monkeypatch.setattr(sinks.Folders, "move", stopping)
+    if stops_at < 3:
+        with pytest.raises(OSError):
+            sinks.archive_snapshot({"t": spark.range(7)}, 2024, 1, scratch)
+    else:
+        sinks.archive_snapshot({"t": spark.range(7)}, 2024, 1, scratch)
+    counts = {r.archive_month: r["count"] for r in sinks.read_archive(spark, scratch, "t").groupBy("archive_month").count().collect()}
+    assert counts == {1: 7 if stops_at == 3 else 5, 2: 3}
+
+
+def test_written_months_and_quarantine_tables_read_back(spark, sf0001, scratch):
+    from shelterlens import jobs
+    from shelterlens.plans.operations import archive_euthanasia_months, quarantined, shelter_source_load
+    from shelterlens.plans.waits import archive_backfill, wait_time_backfill
+    from shelterlens.sources.exports import ingest_invoices
+    from shelterlens.sources.sinks import write_table
+
+    t = load_tables(spark, sf0001)
+    assert spark_rows(archive_backfill(t, f"{scratch}/waits")) == spark_rows(wait_time_backfill(t))
+    assert "snapshot_month=2019-01-01" in os.listdir(f"{scratch}/waits")
+    archive_euthanasia_months(t, f"{scratch}/euthanasia")
+    assert any(f.startswith("report_month=2024") for f in os.listdir(f"{scratch}/euthanasia"))
+    counts = {r.table_name: r.rows_quarantined for r in shelter_source_load(t, f"{scratch}/set-aside").collect()}
+    assert sum(counts.values()) > 0
+    for name, rows in quarantined(t).items():
+        assert spark_rows(spark.read.parquet(f"{scratch}/set-aside/{name}")) == spark_rows(rows) and rows.count() == counts[name]
+    lines, unreadable = ingest_invoices(t.clinic_invoice)
+    written = write_table(unreadable, f"{scratch}/unreadable")
+    assert spark.read.parquet(written).count() + jobs.clinic_export_ingest(spark, sf0001).count() == t.clinic_invoice.count()
+    assert spark_rows(jobs.clinic_export_ingest(spark, sf0001)) == spark_rows(lines)
+
+
+def test_exports_with_different_headers_load_together(spark, scratch):
+    from shelterlens.sources.exports import INVOICE_HEADERS, read_invoice_exports
+
+    for year, headers in ((2019, INVOICE_HEADERS[:-1]), (2021, INVOICE_HEADERS), (2023, [*INVOICE_HEADERS[::-1], "Note"])):
+        pd.DataFrame([{h: f" {h}, \"{year}\"\né" for h in headers}] * 2).to_csv(f"{scratch}/Invoice Lines-{year}-01.csv", index=False)
+    rows = read_invoice_exports(spark, scratch).collect()
+    assert len(rows) == 6
+    for r in rows:
+        year = r.source_file[14:18]
+        assert r.department == f' Department, "{year}"\né'
+        assert r.case_owner == (None if year == "2019" else f' Case Owner, "{year}"\né')
+    with pytest.raises(ValueError):
+        read_invoice_exports(spark, scratch, "Invoice Lines-2019*")
+
+
+def test_key_ranges_hold_every_row_once_and_about_as_many(spark):
+    from shelterlens.sources.exports import key_ranges
+
+    keys = spark.range(10000).selectExpr("IF(id < 9000, 5000000 + id, id * 1000000) AS k").unionAll(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    cuts = keys.approxQuantile("k", [i / 8 for i in range(1, 8)], 0.01)
+    counts = [keys.filter(p).count() for p in key_ranges("k", cuts)]
+    assert sum(counts) == 10001 and len(counts) == 8 and max(counts) < 1.3 * 10001 / 8
+    assert [keys.filter(p).count() for p in key_ranges("k", [])] == [10001]
