@@ -6,15 +6,17 @@ make groups. The search skips work by relations between sets:
 - Equal sets are found by hash and take part once.
 - All runs have one order, and two linked sets share a run within a short prefix of it, so only the prefixes
   are indexed. The order begins with a fixed share of the runs, chosen by hash, from rare to frequent by exact
-  counts over all sets. That share is twice as long as a prefix: most texts without near copies find
+  counts over all sets. That share is half as long again as a prefix: most texts without near copies find
   enough runs there that no other text has, and leave the index altogether, however large the corpus is.
 - Each set is first compared with one reference set that it shares index lists with. Sets that these links
   connect are in one group already and are skipped against each other, and known distances to a
-  common reference rule out pairs by the triangle inequality. A large family of near copies so
-  costs one comparison for each member.
-- Within an index list, pairs are skipped when sizes, positions in the order, or counts of runs in hashed
-  bins show that too few runs can be shared. All these bounds are exact, and every pair that is left
-  is verified on the full sets: no link is lost or invented.
+  common reference rule out pairs by the triangle inequality. What is left of a large family is first joined by
+  as few pairs as connect its candidates, so near copies cost about one comparison for each member.
+- Within an index list, pairs are skipped when sizes or positions in the order show that too few runs can be
+  shared, and then by comparing bitmaps: each set marks which of its hash cells hold an odd number of its runs,
+  and two sets differ in at least as many runs as their bitmaps do in bits. A bitmap grows with its set, so few
+  pairs pass that aren't linked. All these bounds are exact, and every pair that is left is verified on the full
+  sets: no link is lost or invented.
 
 Long lists are dealt out in blocks, so no task holds one as a whole. Null, empty and blank texts have
 no runs and no links. Repeated rows are links of each other.
@@ -39,6 +41,7 @@ CELLS = 1 << CELL_BITS
 SLICES = 64
 BINS = 64
 BLOCK_ROWS = 4096
+BLOCK_BYTES = 1 << 24
 FILTER_BITS = 23
 SPARK_SEED = 42  # of Spark's xxhash64
 LONGS, SHORTS = pa.list_(pa.int64()), pa.list_(pa.int16())
@@ -77,15 +80,43 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return out.ravel()
 
 
+def odd_cells(runs: np.ndarray) -> bytes:
+    """A bitmap of the hash cells with an odd number of a set's runs, of four to eight cells for each run."""
+    cells = max(64, 1 << (4 * len(runs)).bit_length())
+    return np.packbits(np.bincount((runs & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1, bitorder="little").tobytes()
+
+
+class Bitmaps:
+    """Bitmaps of different lengths, compared at the length of the shorter one: the halves of a longer one are folded."""
+
+    def __init__(self, bitmaps: list[bytes]):
+        self.length = np.array([len(b) for b in bitmaps], np.int64)
+        self.folded = {}
+        for length in np.unique(self.length):
+            at = np.flatnonzero(self.length >= length)
+            rows = [np.bitwise_xor.reduce(np.frombuffer(bitmaps[k], np.uint64).reshape(-1, length // 8), axis=0) for k in at]
+            self.folded[length] = np.searchsorted(at, np.arange(len(bitmaps))), np.stack(rows)
+
+    def difference(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Number of bits in which the bitmaps i and j differ."""
+        out, shorter = np.zeros(len(i), np.int64), np.minimum(self.length[i], self.length[j])
+        for length in np.unique(shorter):
+            place, rows = self.folded[length]
+            same = np.flatnonzero(shorter == length)
+            for part in np.array_split(same, len(same) * length // BLOCK_BYTES + 1):
+                out[part] = np.bitwise_count(rows[place[i[part]]] ^ rows[place[j[part]]]).sum(axis=1, dtype=np.int64)
+        return out
+
+
 def indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, text_mark, mark (hash of its set), n (runs in it), first (how many of them are in the
-    share that comes first in the order), prefix (these, and where they are too few for the threshold the next ones)
-    and bins (how many of its runs fall in each of ``BINS`` hash bins)."""
-    limit = np.uint64(2 * (100 - percent) * (1 << 64) // 100 - 1) if percent > 50 else np.uint64((1 << 64) - 1)
+    share that comes first in the order), prefix (these, and where they are too few for the threshold the next ones),
+    bins (how many of its runs fall in each of ``BINS`` hash bins) and bits (its bitmap)."""
+    limit = np.uint64(min(3 * (100 - percent) * (1 << 64) // 200, 1 << 64) - 1)
     counts = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
 
     def run(texts):
-        marks, sizes, firsts, prefixes, bins = [], [], [], [], []
+        marks, sizes, firsts, prefixes, bins, bits = [], [], [], [], [], []
         for runs in shingle_sets(texts, size):
             n = len(runs)
             marks.append(int.from_bytes(xxhash.xxh3_64_digest(runs.tobytes()), "big", signed=True))
@@ -98,10 +129,11 @@ def indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             firsts.append(int(early.sum()))
             prefixes.append(first.view(np.int64) if keep else runs[:0].view(np.int64))
             bins.append(np.minimum(np.bincount((runs % np.uint64(BINS)).astype(np.int64), minlength=BINS), 32767).astype(np.int16))
-        return [pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()), pa.array(prefixes, LONGS), pa.array(bins, SHORTS)]
+            bits.append(odd_cells(runs) if len(prefixes[-1]) else b"")
+        return [pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()), pa.array(prefixes, LONGS), pa.array(bins, SHORTS), pa.array(bits, pa.binary())]
 
     fields = [T.StructField("mark", T.LongType()), T.StructField("n", T.LongType()), T.StructField("first", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
-              T.StructField("bins", T.ArrayType(T.ShortType()))]
+              T.StructField("bins", T.ArrayType(T.ShortType())), T.StructField("bits", T.BinaryType())]
     return map_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_mark")), ["text"], fields, run, ["doc_id", "text_mark"])
 
 
@@ -123,9 +155,37 @@ def needed_overlap(a, b, percent: int):
     return -(-(a + b) * percent // (100 + percent))
 
 
-def list_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) within index lists that no bound rules out. ``entries`` has list, low, high, block, mark, n,
-    place, bins, group (sets known to be connected), reference and distance (to the reference, or null)."""
+class Forest:
+    """Which entries of a list are connected by the pairs chosen so far. Vectors hold the tree of every entry."""
+
+    def __init__(self, groups: np.ndarray):
+        self.tree = np.unique(groups, return_inverse=True)[1]
+
+    def joined(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Which of the pairs (i, j) connect two trees, taken one after another."""
+        parent, chosen = {}, []
+
+        def root(x):
+            while (above := parent.get(x, x)) != x:
+                x = above
+            return x
+
+        for a, b in zip(self.tree[i].tolist(), self.tree[j].tolist()):
+            a, b = root(a), root(b)
+            chosen.append(a != b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        if parent:
+            roots = np.arange(self.tree.max() + 1)
+            roots[list(parent)] = [root(x) for x in parent]
+            self.tree = roots[self.tree]
+        return np.array(chosen, bool)
+
+
+def list_pairs(entries: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs (a, b) within index lists that no bound rules out: ``every`` such pair, or only as many as connect the same
+    sets within a list, which is fewer than it has entries, and of these the likely links. ``entries`` has list, low, high, block, mark, n,
+    place, bits, group (sets known to be connected), reference and distance (to the reference, or null)."""
     near = 1 - percent / 100
 
     def run(batches):
@@ -145,19 +205,25 @@ def list_pairs(entries: DataFrame, percent: int) -> DataFrame:
         block, mark, n, place, group, reference = (
             table.column(c).to_numpy() for c in ("block", "mark", "n", "place", "group", "reference"))
         distance = table.column("distance").to_numpy().astype(float)
-        bins = np.array(table.column("bins").combine_chunks().flatten()).reshape(-1, BINS).astype(np.int32)
-        found, at, step = set(), np.arange(len(mark)), 1
+        bits = Bitmaps(table.column("bits").to_pylist())
+        found, at, step, forest = set(), np.arange(len(mark)), 1, Forest(group)
         while len(at := at[at + step < len(mark)]):
             at = at[(key[:, at] == key[:, at + step]).all(axis=0)]
             i, j = at, at + step
             needed = needed_overlap(n[i], n[j], percent)
             with np.errstate(invalid="ignore"):
                 apart = (reference[i] == reference[j]) & (abs(distance[i] - distance[j]) > near + 1e-9)
-            keep = (~apart & (group[i] != group[j]) & (reference[i] != mark[j]) & (reference[j] != mark[i]) & (mark[i] != mark[j])
+            keep = (~apart & (forest.tree[i] != forest.tree[j]) & (reference[i] != mark[j]) & (reference[j] != mark[i]) & (mark[i] != mark[j])
                     & ((block[i] != block[j]) | (key[1, i] == key[2, i])) & (np.minimum(n[i], n[j]) >= needed)
                     & (np.minimum(n[i] - place[i], n[j] - place[j]) >= needed - np.minimum(place[i], place[j])))
             i, j, needed = i[keep], j[keep], needed[keep]
-            keep = abs(bins[i] - bins[j]).sum(axis=1) <= n[i] + n[j] - 2 * needed
+            differing, allowed = bits.difference(i, j), n[i] + n[j] - 2 * needed
+            if every:
+                keep = differing <= allowed
+            else:  # runs that share a cell hide each other; with them counted in, nearly all pairs that pass are links
+                cells = 8 * np.minimum(bits.length[i], bits.length[j])
+                keep = -cells / 2 * np.log1p(-np.minimum(2 * differing / cells, 0.99)) < allowed + 0.5
+                keep[keep] = forest.joined(i[keep], j[keep])
             found.update(zip(np.minimum(mark[i[keep]], mark[j[keep]]).tolist(), np.maximum(mark[i[keep]], mark[j[keep]]).tolist()))
             step += 1
         a, b = zip(*found) if found else ((), ())
@@ -206,7 +272,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     for every row of ``docs`` (doc_id, text)."""
     index = stored(indexed(docs, size, percent), "index")
     owners = index.filter("n > 0").groupBy("mark").agg(F.min(F.struct("doc_id", "text_mark")).alias("owner"))
-    sets = stored(index.filter(F.size("prefix") > 0).select("mark", "n", "first", "prefix", "bins").dropDuplicates(["mark"]), "distinct")
+    sets = stored(index.filter(F.size("prefix") > 0).select("mark", "n", "first", "prefix", "bins", "bits").dropDuplicates(["mark"]), "distinct")
 
     places = stored(prefix_places(sets, percent), "places")
     # Near copies share many runs; of lists with the same members one is enough.
@@ -221,10 +287,10 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     heads = entries.join(weights, "mark").groupBy("list").agg(F.max(F.struct("weight", "mark"))["mark"].alias("reference"))
     met = entries.join(heads, "list").groupBy("mark", "reference").agg(F.sum("lists").alias("times"))
     reference = met.groupBy("mark").agg(F.max(F.struct("times", "reference"))["reference"].alias("reference"))
-    both = (sets.select("mark", "n", "bins").join(reference, "mark")
+    both = (sets.select("mark", "n", "bins", "bits").join(reference, "mark")
             .join(sets.select(F.col("mark").alias("reference"), F.col("n").alias("m"), F.col("bins").alias("other")), "reference"))
     apart = F.aggregate(F.zip_with("bins", "other", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, x: s + x)
-    both = stored(both.select("mark", "n", "bins", "reference", "m", apart.alias("apart")), "references")
+    both = stored(both.select("mark", "n", "bits", "reference", "m", apart.alias("apart")), "references")
     # Twice the threshold's distance still helps to rule out pairs by the triangle inequality.
     promising = both.filter((F.col("mark") != F.col("reference")) & (F.col("apart") * 100 <= (F.col("n") + F.col("m")) * 2 * (100 - percent)))
     first = stored(compared(promising.select(F.col("mark").alias("a"), F.col("reference").alias("b")), docs, owners, size)
@@ -232,21 +298,25 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     union = F.col("n") + F.col("m") - F.col("shared")
     linked = F.col("shared") * 100 >= union * percent
     distances = first.select(F.col("a").alias("mark"), (1 - F.col("shared") / union).alias("distance"))
-    joined = connected_components(first.filter(linked), "a", "b").withColumnRenamed("vertex", "mark")
 
-    known = both.join(distances, "mark", "left").join(joined, "mark", "left").select(
-        "mark", "n", "bins", "reference", F.coalesce("component", "mark").alias("group"),
-        F.when(F.col("mark") == F.col("reference"), 0.0).otherwise(F.col("distance")).alias("distance"))
     blocks = F.ceil(F.col("length") / BLOCK_ROWS)
     dealt = (entries.select("list", "mark", "place", blocks.alias("blocks"), F.pmod(F.xxhash64("mark"), blocks).alias("block"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "mark", "place"))
-    dealt = dealt.join(known, "mark").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
-    rest = stored(list_pairs(dealt, percent), "pairs")
     sizes = sets.select("mark", "n")
-    second = (compared(rest, docs, owners, size).join(sizes.withColumnRenamed("mark", "a"), "a")
-              .join(sizes.select(F.col("mark").alias("b"), F.col("n").alias("m")), "b"))
-    links = first.unionByName(second.select(first.columns)).filter(linked)
+    links = first.filter(linked).select("a", "b")
+    # Candidates that connect the same sets are as good as all of them if they turn out to be links. Only between sets
+    # that are still apart after that is every pair compared.
+    for every in (False, True):
+        joined = connected_components(links, "a", "b").withColumnRenamed("vertex", "mark")
+        known = both.join(distances, "mark", "left").join(joined, "mark", "left").select(
+            "mark", "n", "bits", "reference", F.coalesce("component", "mark").alias("group"),
+            F.when(F.col("mark") == F.col("reference"), 0.0).otherwise(F.col("distance")).alias("distance"))
+        rows = dealt.join(known, "mark").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high", "mark")
+        rest = stored(list_pairs(rows, percent, every), "pairs")
+        more = (compared(rest, docs, owners, size).join(sizes.withColumnRenamed("mark", "a"), "a")
+                .join(sizes.select(F.col("mark").alias("b"), F.col("n").alias("m")), "b"))
+        links = stored(links.unionByName(more.filter(linked).select("a", "b")), "links")
 
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "mark")
     owned = owners.join(groups, "mark", "left").select("mark", F.coalesce("component", "mark").alias("component"), F.col("owner.doc_id").alias("smallest"))

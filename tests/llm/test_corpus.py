@@ -59,6 +59,28 @@ def test_set_join_finds_all_groups(docs, rows, size, percent):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == want
 
 
+def test_large_family_takes_few_comparisons(spark, monkeypatch):
+    r = random.Random(11)
+    base, rows = r.choices(WORDS, k=200), []
+    for i in range(400):  # copies with few to many changed words, so that some link only to others than the original
+        words = list(base)
+        for _ in range(r.randrange(1, 9)):
+            words[r.randrange(200)] = f"w{r.random()}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(w[k:k + 3]) for k in range(198)} for w in (t.split() for _, t in rows)]
+    group = list(range(400))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 90 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    pairs, stored = [], set_join.stored
+    monkeypatch.setattr(set_join, "stored", lambda df, name: (pairs.append(stored(df, name)) or pairs[-1]) if name == "pairs" else stored(df, name))
+    got = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+    assert sum(p.count() for p in pairs) < 3 * len(rows)
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = set_join.one_of_each_group(docs)
     again = set_join.near_duplicates(kept).filter("group is not null")
