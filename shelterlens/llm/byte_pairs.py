@@ -44,7 +44,7 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
-        self.known = Remembered(self._chunk)
+        self.known, self.known_words = Remembered(self._chunk), Remembered(self.merged)
 
     def merged(self, word: str) -> list[int]:
         """Token ids of one word; characters that the vocabulary lacks are left out."""
@@ -78,7 +78,7 @@ class BytePairs:
                 out.append(self.special[part])
             elif part:
                 for word, _ in self.words(self.normalise(part)):
-                    out += self.merged(word)
+                    out += self.known_words[word]
         return np.array(out, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
