@@ -81,8 +81,8 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def odd_cells(runs: np.ndarray) -> bytes:
-    """A bitmap of the hash cells with an odd number of a set's runs, of four to eight cells for each run."""
-    cells = max(64, 1 << (4 * len(runs)).bit_length())
+    """A bitmap of the hash cells with an odd number of a set's runs, of two to four cells for each run."""
+    cells = max(64, 1 << (2 * len(runs)).bit_length())
     return np.packbits(np.bincount((runs & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1, bitorder="little").tobytes()
 
 
@@ -183,8 +183,8 @@ class Forest:
 
 
 def list_pairs(entries: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs (a, b) within index lists that no bound rules out: ``every`` such pair, or only as many as connect the same
-    sets within a list, which is fewer than it has entries, and of these the likely links. ``entries`` has list, low, high, block, mark, n,
+    """Pairs (a, b) within index lists that no bound rules out: ``every`` such pair, or of the likely links only as many
+    as connect the same sets within a list, which is fewer than it has entries. ``entries`` has list, low, high, block, mark, n,
     place, bits, group (sets known to be connected), reference and distance (to the reference, or null)."""
     near = 1 - percent / 100
 
@@ -218,12 +218,11 @@ def list_pairs(entries: DataFrame, percent: int, every: bool) -> DataFrame:
                     & (np.minimum(n[i] - place[i], n[j] - place[j]) >= needed - np.minimum(place[i], place[j])))
             i, j, needed = i[keep], j[keep], needed[keep]
             differing, allowed = bits.difference(i, j), n[i] + n[j] - 2 * needed
-            if every:
-                keep = differing <= allowed
-            else:  # runs that share a cell hide each other; with them counted in, nearly all pairs that pass are links
+            keep = differing <= allowed
+            if not every:  # runs that share a cell hide each other; with them counted in, nearly all pairs that pass are links
                 cells = 8 * np.minimum(bits.length[i], bits.length[j])
-                keep = -cells / 2 * np.log1p(-np.minimum(2 * differing / cells, 0.99)) < allowed + 0.5
-                keep[keep] = forest.joined(i[keep], j[keep])
+                likely = keep & (-cells / 2 * np.log1p(-np.minimum(2 * differing / cells, 0.99)) < allowed + 0.5)
+                keep[likely] = forest.joined(i[likely], j[likely])
             found.update(zip(np.minimum(mark[i[keep]], mark[j[keep]]).tolist(), np.maximum(mark[i[keep]], mark[j[keep]]).tolist()))
             step += 1
         a, b = zip(*found) if found else ((), ())
@@ -305,8 +304,8 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
              .select("list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "mark", "place"))
     sizes = sets.select("mark", "n")
     links = first.filter(linked).select("a", "b")
-    # Candidates that connect the same sets are as good as all of them if they turn out to be links. Only between sets
-    # that are still apart after that is every pair compared.
+    # Pairs that connect the same sets are as good as all of them if they turn out to be links. Only in lists where one
+    # did not is every pair compared that is still apart.
     for every in (False, True):
         joined = connected_components(links, "a", "b").withColumnRenamed("vertex", "mark")
         known = both.join(distances, "mark", "left").join(joined, "mark", "left").select(
@@ -316,7 +315,10 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
         rest = stored(list_pairs(rows, percent, every), "pairs")
         more = (compared(rest, docs, owners, size).join(sizes.withColumnRenamed("mark", "a"), "a")
                 .join(sizes.select(F.col("mark").alias("b"), F.col("n").alias("m")), "b"))
-        links = stored(links.unionByName(more.filter(linked).select("a", "b")), "links")
+        more = stored(more.select("a", "b", linked.alias("linked")), "compared")
+        links = links.unionByName(more.filter("linked").select("a", "b"))
+        failed = more.filter("not linked").select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+        dealt = dealt.join(entries.join(failed, "mark", "left_semi").select("list").distinct(), "list", "left_semi")
 
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "mark")
     owned = owners.join(groups, "mark", "left").select("mark", F.coalesce("component", "mark").alias("component"), F.col("owner.doc_id").alias("smallest"))
