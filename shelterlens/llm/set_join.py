@@ -51,19 +51,45 @@ def cells(runs: np.ndarray) -> np.ndarray:
     return (runs >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """About how many texts have a run of each hash cell; ``CELLS`` numbers however large the corpus is. They only
-    decide the order of runs, so each task's counts may stop at 255 to keep them small."""
+def set_mark(runs: np.ndarray) -> int:
+    """Hash of a whole set; equal sets have equal marks in every task."""
+    return int.from_bytes(xxhash.xxh3_64_digest(runs.tobytes()), "big", signed=True)
+
+
+def surveyed(docs: DataFrame, size: int) -> DataFrame:
+    """One pass over all texts: per document doc_id, text_mark, mark (hash of its set) and n (runs in it), and besides
+    these rows, with only slice and counts, how many texts of a task have a run of each hash cell. The counts only
+    decide the order of runs, so each task's may stop at 255 to keep them small."""
+    source = docs.select(F.coalesce("text", F.lit("")).alias("text"), "doc_id", F.xxhash64("text").alias("text_mark"))
+    schema = T.StructType([T.StructField(*f) for f in (
+        ("doc_id", source.schema["doc_id"].dataType), ("text_mark", T.LongType()), ("mark", T.LongType()), ("n", T.LongType()),
+        ("slice", T.LongType()), ("counts", T.BinaryType()))])
+
     def count(batches):
-        total = np.zeros(CELLS, np.int32)
+        total, id_type = np.zeros(CELLS, np.int32), None
         for batch in batches:
-            texts = batch.column(0).to_pylist()
+            texts, id_type = batch.column(0).to_pylist(), batch.column(1).type
             for a, b in bounded(texts, 8 * BLOCK_CHARS):
-                parts = [cells(np.concatenate(list(shingle_sets(texts[a + c:a + d], size)))) for c, d in bounded(texts[a:b])]
+                marks, sizes, parts = [], [], []
+                for c, d in bounded(texts[a:b]):
+                    sets = list(shingle_sets(texts[a + c:a + d], size))
+                    marks += map(set_mark, sets)
+                    sizes += map(len, sets)
+                    parts.append(cells(np.concatenate(sets)))
                 total += np.bincount(np.concatenate(parts), minlength=CELLS).astype(np.int32)
-        parts = [p.tobytes() for p in np.split(np.minimum(total, 255).astype(np.uint8), SLICES) if total.any()]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "counts"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()),
+                     pa.nulls(b - a, pa.int64()), pa.nulls(b - a, pa.binary())], names=schema.names)
+        if total.any():
+            counts = [p.tobytes() for p in np.split(np.minimum(total, 255).astype(np.uint8), SLICES)]
+            yield pa.RecordBatch.from_arrays([pa.nulls(SLICES, id_type), *[pa.nulls(SLICES, pa.int64())] * 3,
+                                              pa.array(range(SLICES), pa.int64()), pa.array(counts, pa.binary())], names=schema.names)
+
+    return source.mapInArrow(count, schema)
+
 
+def frequencies(survey: DataFrame) -> np.ndarray:
+    """About how many texts have a run of each hash cell; ``CELLS`` numbers however large the corpus is."""
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -72,11 +98,10 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
         parts = [np.minimum(t, 65535).astype(np.uint16).tobytes() for t in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
-    kind = "slice long, counts binary"
-    summed = docs.select(F.coalesce("text", F.lit(""))).mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind)
+    counts = survey.filter("slice is not null").select("slice", "counts")
     out = np.zeros((SLICES, CELLS // SLICES), np.uint16)
-    for k, counts in summed.collect():
-        out[k] = np.frombuffer(counts, np.uint16)
+    for k, total in counts.repartition("slice").mapInArrow(add, "slice long, counts binary").collect():
+        out[k] = np.frombuffer(total, np.uint16)
     return out.ravel()
 
 
@@ -108,18 +133,18 @@ class Bitmaps:
         return out
 
 
-def indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, text_mark, mark (hash of its set), n (runs in it), first (how many of them are in the
-    share that comes first in the order), prefix (these, and where they are too few for the threshold the next ones),
-    bins (how many of its runs fall in each of ``BINS`` hash bins) and bits (its bitmap)."""
+def indexed(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
+    """Per text with a prefix: mark, n, first (how many of its runs are in the share that comes first in the order),
+    prefix (these, and where they are too few for the threshold the next ones), bins (how many of its runs fall in each
+    of ``BINS`` hash bins) and bits (its bitmap). ``counts`` has the frequency of each hash cell."""
     limit = np.uint64(min(3 * (100 - percent) * (1 << 64) // 200, 1 << 64) - 1)
-    counts = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
+    counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(texts):
         marks, sizes, firsts, prefixes, bins, bits = [], [], [], [], [], []
         for runs in shingle_sets(texts, size):
             n = len(runs)
-            marks.append(int.from_bytes(xxhash.xxh3_64_digest(runs.tobytes()), "big", signed=True))
+            marks.append(set_mark(runs))
             sizes.append(n)
             keep = n + percent * n // -100 + 1 if n * (100 - percent) >= percent else 0
             early = mixed(runs) <= limit
@@ -134,7 +159,7 @@ def indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     fields = [T.StructField("mark", T.LongType()), T.StructField("n", T.LongType()), T.StructField("first", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
               T.StructField("bins", T.ArrayType(T.ShortType())), T.StructField("bits", T.BinaryType())]
-    return map_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_mark")), ["text"], fields, run, ["doc_id", "text_mark"])
+    return map_texts(docs, ["text"], fields, run, []).filter(F.size("prefix") > 0)
 
 
 def prefix_places(sets: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +285,7 @@ def compared(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int) ->
     cut = map_texts(texts, ["text"], [T.StructField("runs", T.ArrayType(T.LongType()))], run, ["doc_id", "text_mark"]).filter("runs is not null")
     own = wanted.select("mark", F.col("doc_id").alias("__id"), F.col("text_mark").alias("__mark"))
     sets = cut.join(own, (F.col("text_mark") == F.col("__mark")) & F.col("doc_id").eqNullSafe(F.col("__id")))
-    sets = stored(sets.select("mark", "runs").dropDuplicates(["mark"]), "sets")
+    sets = sets.select("mark", "runs").dropDuplicates(["mark"])  # both sides below read the same shuffle of it
     return (pairs.join(sets.select(F.col("mark").alias("a"), F.col("runs").alias("x")), "a")
             .join(sets.select(F.col("mark").alias("b"), F.col("runs").alias("y")), "b")
             .select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared")))
@@ -269,9 +294,10 @@ def compared(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int) ->
 def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """doc_id, text_mark, n_shingles, group (null without runs) and component_id (the smallest doc_id of the group)
     for every row of ``docs`` (doc_id, text)."""
-    index = stored(indexed(docs, size, percent), "index")
+    survey = stored(surveyed(docs, size), "survey")
+    index = survey.filter("slice is null").select("doc_id", "text_mark", "mark", "n")
     owners = index.filter("n > 0").groupBy("mark").agg(F.min(F.struct("doc_id", "text_mark")).alias("owner"))
-    sets = stored(index.filter(F.size("prefix") > 0).select("mark", "n", "first", "prefix", "bins", "bits").dropDuplicates(["mark"]), "distinct")
+    sets = stored(indexed(docs, frequencies(survey), size, percent).dropDuplicates(["mark"]), "distinct")
 
     places = stored(prefix_places(sets, percent), "places")
     # Near copies share many runs; of lists with the same members one is enough.
