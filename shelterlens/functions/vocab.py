@@ -18,6 +18,15 @@ CENSUS_STAGES = [
 # Outcomes that close a stay for the length-of-stay report.
 STAY_OUTCOMES = ["PreEuthanasia", "Adoption", "Died", "ReturnToOwner", "TransferOut"]
 
+# Outcomes that count as released alive.
+LIVE_OUTCOMES = ["Adoption", "TransferOut", "ReturnToOwner"]
+
+# Stage of animals that wait for surgery.
+SURGERY_STAGE = "Surgery Needed"
+
+# The core vaccine of each species, by treatment label.
+CORE_VACCINES = {"Cat": "FVRCP Vaccine", "Dog": "DHPP Vaccine"}
+
 FOSTER_LOCATION = "Fosters"
 OFF_SITE_LOCATION = "Off Site Clinic"
 

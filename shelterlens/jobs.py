@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import (clinic, clinical, disease, flow, history, kitten, models, network, operations, stay,
-                    surgery, waits)
+from .plans import (care, clinic, clinical, disease, flow, history, kitten, models, network, operations, records,
+                    stay, surgery, surveillance, waits)
 from .session import scratch_path
 from .sources.exports import ingest_invoices
 from .sources.sinks import write_table
@@ -471,6 +471,58 @@ def daily_occupancy(spark: SparkSession, base: str) -> DataFrame:
     return flow.daily_occupancy(_t(spark, base))
 
 
+# Care, surveillance and the statistics return.
+
+def live_release_report(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly statistics return: animals at the start, taken in, released alive, otherwise gone and at the end."""
+    return flow.live_release_report(_t(spark, base))
+
+
+def intake_vaccination_report(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly share of cats and dogs that got their core vaccine on time at intake, late or not at all."""
+    return care.intake_vaccination_report(_t(spark, base))
+
+
+def stage_bottlenecks(spark: SparkSession, base: str) -> DataFrame:
+    """How long animals stay in each care stage and what follows it."""
+    return care.stage_bottlenecks(_t(spark, base))
+
+
+def ward_infection_rate(spark: SparkSession, base: str) -> DataFrame:
+    """New infections per 1,000 animal-days by month, location and disease."""
+    return surveillance.ward_infection_rate(_t(spark, base))
+
+
+def exposure_tracing(spark: SparkSession, base: str) -> DataFrame:
+    """Animals that shared a location with an infectious one, and whether they fell ill within two weeks."""
+    return surveillance.exposure_tracing(_t(spark, base))
+
+
+def outbreak_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Weeks with clearly more cases of a disease than in the eight weeks before."""
+    return surveillance.outbreak_alerts(_t(spark, base))
+
+
+def late_case_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How much each month's case counts grew after the month ended, and when they were final."""
+    return surveillance.late_case_revisions(_t(spark, base))
+
+
+def surgery_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Animals still waiting for surgery at each month end, and since when."""
+    return care.surgery_backlog(_t(spark, base))
+
+
+def duplicate_animal_records(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of animal records that are probably one animal registered twice."""
+    return records.duplicate_animal_records(_t(spark, base))
+
+
+def vaccine_protection_study(spark: SparkSession, base: str) -> DataFrame:
+    """Whether animals vaccinated at intake catch parvovirus less often than others of the same month."""
+    return care.vaccine_protection_study(_t(spark, base))
+
+
 # Predictions.
 
 def stay_length_model(spark: SparkSession, base: str) -> DataFrame:

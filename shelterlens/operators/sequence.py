@@ -19,22 +19,30 @@ def next_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str
     """Add ``next_<ts>`` (and ``next_<c>`` for each ``carry`` column): the following row of the
     same ``keys`` in (ts, *tiebreak) order, NULL for the key's last row. Rows must be distinct
     in (keys, ts, *tiebreak)."""
+    return _neighbour(df, keys, ts, tiebreak, carry, prefix, F.lead, F.min)
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str] = (),
+                 carry: Sequence[str] = (), prefix: str = "previous_") -> DataFrame:
+    """Like ``next_row`` for the row before; NULL for the key's first row."""
+    return _neighbour(df, keys, ts, tiebreak, carry, prefix, F.lag, F.max)
+
+
+def _neighbour(df, keys, ts, tiebreak, carry, prefix, beside, nearest) -> DataFrame:
+    """The row ``beside`` each one within its day, else the ``nearest`` row of the closest other day with data."""
     keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
     fields = [ts, *tiebreak, *[c for c in carry if c not in tiebreak and c != ts]]
     d = df.withColumn("__day", F.to_date(ts))
     w_day = Window.partitionBy(*keys, "__day").orderBy(*[F.col(c) for c in [ts, *tiebreak]])
     rec = F.struct(*[F.col(c).alias(c) for c in fields])
-    d = d.withColumn("__in_day", F.lead(rec).over(w_day))
-    firsts = d.groupBy(*keys, "__day").agg(F.min(rec).alias("__first"))
+    d = d.withColumn("__in_day", beside(rec).over(w_day))
+    days = d.groupBy(*keys, "__day").agg(nearest(rec).alias("__edge"))
     w_key = Window.partitionBy(*keys).orderBy("__day")
-    firsts = (firsts.withColumn("__next_first", F.lead("__first").over(w_key))
-              .select(*keys, "__day", "__next_first"))
-    d = d.join(firsts, [*keys, "__day"], "left")
-    nxt = F.coalesce(F.col("__in_day"), F.col("__next_first"))
-    out = d.withColumn("__nxt", nxt)
+    days = days.withColumn("__other_day", beside("__edge").over(w_key)).select(*keys, "__day", "__other_day")
+    out = d.join(days, [*keys, "__day"], "left").withColumn("__row", F.coalesce("__in_day", "__other_day"))
     for c in [ts, *carry]:
-        out = out.withColumn(prefix + c, F.col("__nxt")[c])
-    return out.drop("__day", "__in_day", "__next_first", "__nxt")
+        out = out.withColumn(prefix + c, F.col("__row")[c])
+    return out.drop("__day", "__in_day", "__other_day", "__row")
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence, name: str = "seq") -> DataFrame:
