@@ -31,12 +31,29 @@ def path(url: str) -> F.Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolved(base: str, target: str) -> F.Column:
+    """The absolute form of a link ``target`` on the page ``base``; null where it leads to no other address."""
+    link, root = F.col(target), F.regexp_extract(base, r"(?s)^[^:/?#]+://[^/?#]*", 0)
+    asked = F.regexp_extract(target, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    here = F.when(path(base) == "", "/").otherwise(path(base))
+    steps = F.concat(F.when(link.startswith("/"), "").otherwise(F.regexp_extract(here, r"(?s)^.*/", 0)), F.regexp_extract(target, r"(?s)^[^?#]*", 0))
+    walked = F.aggregate(F.split(steps, "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.array_append(done, step))))
+    return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.contains("://"), link))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(base, "^[^:/?#]+:", 0), link))
+            .when((link == "") | link.startswith("#") | (root == ""), F.lit(None))
+            .when(link.startswith("?"), F.concat(root, here, asked))
+            .otherwise(F.concat(root, F.array_join(walked, "/"), asked)))
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(url, target) edges that pages declare themselves: canonical links and meta refreshes to absolute URLs."""
-    found = [F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), r"""(?i)href=["']?([^"'\s>]+)""", 1),
-             F.regexp_extract(F.regexp_extract(html, REFRESH, 0), r"""(?i)url=["']?([^"'\s>]+)""", 1)]
-    return (pages.select(F.col(url).alias("url"), F.explode(F.array(*found)).alias("target"))
-            .filter(F.col("url").isNotNull() & F.col("target").contains("://")))
+    """(url, target) edges that pages declare themselves: all canonical links and meta refreshes, also to relative addresses."""
+    def targets(tag, address):
+        return F.transform(F.regexp_extract_all(html, F.lit(tag), F.lit(0)), lambda t: F.regexp_extract(t, address, 1))
+
+    found = F.concat(targets(CANONICAL, r"""(?i)href=["']?([^"'\s>]+)"""), targets(REFRESH, r"""(?i)url=["']?([^"'\s>]+)"""))
+    links = pages.select(F.col(url).alias("url"), F.explode(found).alias("link")).filter("url is not null")
+    return links.select("url", resolved("url", "link").alias("target")).filter("target is not null")
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

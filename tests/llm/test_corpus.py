@@ -272,6 +272,17 @@ def test_blocks_pass_to_aliases_unless_one_is_allowed(spark):
     assert {tuple(x) for x in urls.declared_links(html).collect()} == {("u", "https://c.org/"), ("u", "http://d.org/x")}
 
 
+def test_declared_links_are_resolved(spark):
+    base = "https://a.org/x/y.html?q=1#f"
+    want = {"http://b.org/1": "http://b.org/1", "//c.org/2": "https://c.org/2", "/new": "https://a.org/new", "z.html#top": "https://a.org/x/z.html",
+            "../up?k=/v": "https://a.org/up?k=/v", "./here/": "https://a.org/x/here/", "?p=2": "https://a.org/x/y.html?p=2", "../../../far": "https://a.org/far"}
+    html = "".join(f'<link rel="canonical" href="{link}"><p>' for link in [*want, "#only", "mailto:x@y.org"])
+    rows = [(base, html), ("https://a.org", "<META http-equiv=refresh content='0; url=n'>"), ("no address", "<link rel=canonical href=/n>"), (base, None), (None, html)]
+    got = urls.declared_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.target for r in got if r.url == base) == sorted(want.values())
+    assert [r.target for r in got if r.url != base] == ["https://a.org/n"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert set_join.near_duplicates(docs).count() == 0
