@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import (care, clinic, clinical, disease, flow, history, kitten, models, network, operations, records,
-                    stay, surgery, surveillance, waits)
+                    release, stay, surgery, surveillance, waits)
 from .session import scratch_path
 from .sources.exports import ingest_invoices
 from .sources.sinks import write_table
@@ -523,6 +523,11 @@ def vaccine_protection_study(spark: SparkSession, base: str) -> DataFrame:
     return care.vaccine_protection_study(_t(spark, base))
 
 
+def research_release(spark: SparkSession, base: str) -> DataFrame:
+    """Finished stays for outside researchers, without names, ids, exact dates or small groups."""
+    return release.research_release(_t(spark, base)).stays
+
+
 # Predictions.
 
 def stay_length_model(spark: SparkSession, base: str) -> DataFrame:
