@@ -3,7 +3,9 @@
 A text that holds a benchmark item with at most k edits shares at least m + 1 - q - k * q runs of q
 characters with it (m: the item's length), all on diagonals that lie within k of each other. So shared
 runs are counted in overlapping bands of diagonals, bands that reach the bound are kept, and each is
-verified by an alignment confined to the band. Nothing within the edit budget is missed.
+verified by an alignment confined to the band. Nothing within the edit budget is missed, with one exception:
+for items of 13 to 15 characters the bound is below 1, so a copy with an edit is found only if ``Q`` characters in a
+row are left of it. Items are looked for as a whole; a text that holds only part of a long one is not reported.
 
 Case and the kind of white space don't matter. The benchmark is the query set: it is read in blocks of
 bounded size, each of which is broadcast and met by every whole document once.
