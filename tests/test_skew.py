@@ -90,3 +90,29 @@ def test_joined_rows_grow_no_faster_than_a_busy_animal(spark, sf0001, query):
         return _joined_rows(stay_day_breakdown(t) if query == "foster" else return_after_adoption(t))
 
     assert joined(4000) <= 2.2 * joined(2000)
+
+
+def _made_up(spark, base, animals, statuses=(), visits=(), moves=(), diagnoses=()):
+    from shelterlens.sources.tables import SCHEMAS, Tables
+
+    rows = {"animal": animals, "status_history": statuses, "visit": visits, "location_history": moves, "exam_condition": diagnoses}
+    return Tables(spark, base).override(**{k: spark.createDataFrame(list(v), SCHEMAS[k]) for k, v in rows.items()})
+
+
+def _code(spark, base, code_set, label):
+    from shelterlens.sources.tables import Tables
+
+    return Tables(spark, base).code_list.filter(f"code_set = '{code_set}' and label = '{label}'").first()["code_id"]
+
+
+def test_a_long_stay_in_one_place_is_one_piece(spark, sf0001):
+    """Ward rates and occupancy count made-up stays of three years as they are, not month by month."""
+    import datetime as dt
+
+    from shelterlens.plans.flow import care_pieces
+
+    begin, place = dt.datetime(2020, 1, 1), _code(spark, sf0001, "location", "Shelter")
+    t = _made_up(spark, sf0001, [], visits=[(k, k, "Stray", None, None, begin, begin + dt.timedelta(1000), "Adoption") for k in range(5)],
+                 moves=[(k, place, begin) for k in range(5)])
+    last = dt.date(2022, 9, 26)
+    assert sorted(map(tuple, care_pieces(t).collect())) == [(k, "Shelter", begin.date(), last) for k in range(5)]
