@@ -116,3 +116,13 @@ def test_a_long_stay_in_one_place_is_one_piece(spark, sf0001):
                  moves=[(k, place, begin) for k in range(5)])
     last = dt.date(2022, 9, 26)
     assert sorted(map(tuple, care_pieces(t).collect())) == [(k, "Shelter", begin.date(), last) for k in range(5)]
+
+
+def test_occupancy_reads_moves_once(spark, sf0001):
+    import re
+
+    from shelterlens.plans.flow import daily_occupancy
+    from shelterlens.sources.tables import Tables
+
+    plan = daily_occupancy(Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*updated_at", plan)) == 1
