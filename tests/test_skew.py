@@ -126,3 +126,20 @@ def test_occupancy_reads_moves_once(spark, sf0001):
 
     plan = daily_occupancy(Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
     assert len(re.findall(r"FileScan parquet \[[^]]*updated_at", plan)) == 1
+
+
+def test_long_stays_are_not_cut_into_days(spark, sf0001):
+    """Made-up animals that share a place for three years, one of them ill: joined rows stay near their number."""
+    import datetime as dt
+
+    from shelterlens.functions import vocab
+    from shelterlens.plans.surveillance import exposure_tracing
+
+    begin, onset, count = dt.datetime(2020, 1, 1), dt.datetime(2021, 6, 10, 9), 50
+    place, ill = _code(spark, sf0001, "location", "Shelter"), _code(spark, sf0001, "condition", vocab.DISEASE_GROUPS["uri"][0])
+    t = _made_up(spark, sf0001, [], visits=[(k, k, "Stray", None, None, begin, begin + dt.timedelta(1000), "Adoption") for k in range(count)],
+                 moves=[(k, place, begin) for k in range(count)], diagnoses=[(1, 1, 0, ill, onset, onset)])
+    met = exposure_tracing(t)
+    assert _joined_rows(met) < 2000 + 10 * count
+    day = dt.date(2021, 6, 7)
+    assert sorted(map(tuple, met.collect())) == [("uri", k, day, "Shelter", 1, None) for k in range(1, count)]
