@@ -94,12 +94,15 @@ def permuted(i, size, *key) -> F.Column:
 
 
 def drawn_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixture as slots: shard, place (order within the shard), number (of the source), block."""
+    """The mixture as slots: shard, place (order within the shard), number (of the source), block.
+
+    There are as many slots as the mixture has blocks, but Spark takes their size from the few rows of ``targets``.
+    Joins with them name a merge join, or all slots would be broadcast."""
     chunk = 1 << 16
     shards = F.greatest(F.ceil(F.sum("slots").over(Window.partitionBy()) / SLOTS_PER_SHARD), F.lit(1))
     chunks = (targets.withColumn("shards", shards).filter("slots > 0")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / chunk))))
-              .repartition("number", "chunk"))
+              .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "chunk"))
     slots = chunks.withColumn("slot", F.explode(F.sequence(
         F.col("chunk") * chunk, F.least(F.col("chunk") * chunk + chunk, F.col("slots")) - 1)))
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -120,12 +123,12 @@ def pieces(placed: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 def mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus itself: shard, place, source, doc_id, part (order of the pieces in a block), text.
     ``docs`` has doc_id, text, source. A slot's pieces, in order, make up one block of words."""
-    split = docs.select("doc_id", "source", F.xxhash64("text").alias("mark"), spaced_words("text").alias("words")).withColumn("size", F.size("words").cast("long"))
+    split = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("mark"), F.size(spaced_words("text")).cast("long").alias("size"))
     targets = stored(source_targets(split.select("source", "size")), "targets")
-    parts = pieces(laid_out(split, targets)).select(
+    parts = pieces(laid_out(split, targets).withColumn("words", spaced_words("text")).drop("text")).select(
         "number", "block", "source", "doc_id", (F.col("start") + F.col("skip")).alias("part"),
         F.array_join(F.slice("words", F.col("skip").cast("int") + 1, F.col("length").cast("int")), "").alias("text"))
-    return drawn_slots(targets, seed).join(parts, ["number", "block"]).select("shard", "place", "source", "doc_id", "part", "text")
+    return drawn_slots(targets, seed).hint("merge").join(parts, ["number", "block"]).select("shard", "place", "source", "doc_id", "part", "text")
 
 
 def document_shares(spark: SparkSession, base: str) -> DataFrame:
@@ -135,7 +138,7 @@ def document_shares(spark: SparkSession, base: str) -> DataFrame:
     targets = stored(source_targets(sized), "targets")
     placed = laid_out(sized, targets)
     uses = drawn_slots(targets).groupBy("number", "block").agg(F.count("*").alias("uses"))
-    taken = (pieces(placed).join(uses, ["number", "block"]).groupBy("number", "run", "row")
+    taken = (pieces(placed).join(uses.hint("merge"), ["number", "block"]).groupBy("number", "run", "row")
              .agg(F.sum(F.col("uses") * F.col("length")).alias("taken")))
     return (placed.join(taken, ["number", "run", "row"], "left")
             .join(F.broadcast(targets.select("number", "source_size", "target")), "number")

@@ -70,13 +70,12 @@ def surveyed(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             texts, id_type = batch.column(0).to_pylist(), batch.column(1).type
             for a, b in bounded(texts, 8 * BLOCK_CHARS):
-                marks, sizes, parts = [], [], []
+                marks, sizes = [], []
                 for c, d in bounded(texts[a:b]):
                     sets = list(shingle_sets(texts[a + c:a + d], size))
                     marks += map(set_mark, sets)
                     sizes += map(len, sets)
-                    parts.append(cells(np.concatenate(sets)))
-                total += np.bincount(np.concatenate(parts), minlength=CELLS).astype(np.int32)
+                    np.add.at(total, cells(np.concatenate(sets)), 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()),
                      pa.nulls(b - a, pa.int64()), pa.nulls(b - a, pa.binary())], names=schema.names)

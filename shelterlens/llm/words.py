@@ -10,12 +10,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from .batches import mixed
+from .batches import bounded, mixed
 
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SET_CHARS = 1 << 17
 
 
 def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +38,13 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: Sequence[str], size: int) -> Iterator[np.ndarray]:
-    """For each text the sorted set of hashed runs of ``size`` words; a shorter text is one run."""
+    """For each text the sorted set of hashed runs of ``size`` words; a shorter text is one run. Hashing takes many
+    times the memory of the texts, so it goes in small blocks of them."""
+    for a, b in bounded(texts, SET_CHARS):
+        yield from _block_sets(texts[a:b], size)
+
+
+def _block_sets(texts: Sequence[str], size: int) -> Iterator[np.ndarray]:
     words, offsets = word_hashes(texts)
     runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for k in range(size):

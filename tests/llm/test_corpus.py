@@ -291,3 +291,10 @@ def test_empty_tables(spark):
     assert language_model.scores(docs.withColumn("trained", F.lit(True))).count() == 0
     assert language.identify(docs, language.train(docs)).count() == 0
     assert benchmark_leaks.with_passages(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_slots_of_a_mixture_are_not_broadcast(spark):
+    """A mixture has as many slots as blocks of words, whatever size Spark expects of them."""
+    docs = spark.createDataFrame([(k, "a b c " * 200, "ab"[k % 2]) for k in range(20)], "doc_id long, text string, source string")
+    plan = mixing.mixture(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [number#" in plan and "BroadcastHashJoin [number#" not in plan
