@@ -143,3 +143,20 @@ def test_long_stays_are_not_cut_into_days(spark, sf0001):
     assert _joined_rows(met) < 2000 + 10 * count
     day = dt.date(2021, 6, 7)
     assert sorted(map(tuple, met.collect())) == [("uri", k, day, "Shelter", 1, None) for k in range(1, count)]
+
+
+def test_census_joins_animals_not_their_months(spark, sf0001):
+    """Made-up animals in care for twelve month starts each take part in the joins once."""
+    import datetime as dt
+
+    from shelterlens.plans.disease import opening_census
+
+    count, at = 200, dt.datetime(2020, 1, 10)
+    cat, stage = _code(spark, sf0001, "species", "Cat"), _code(spark, sf0001, "stage", "Evaluate")
+    late = dt.datetime(2021, 6, 1)  # the row that makes the months go on
+    t = _made_up(spark, sf0001, [(k, "Made up", cat, "F", dt.datetime(2015, 1, 1)) for k in range(count)],
+                 statuses=[*[(k, stage, "A", at, None) for k in range(count)], (-1, stage, "A", late, None)],
+                 visits=[(k, k, "Stray", None, None, at, None, None) for k in range(count)])
+    census = opening_census(t)
+    assert census.count() == 12 * count
+    assert _joined_rows(census) < 10 * count
