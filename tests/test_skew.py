@@ -160,3 +160,14 @@ def test_census_joins_animals_not_their_months(spark, sf0001):
     census = opening_census(t)
     assert census.count() == 12 * count
     assert _joined_rows(census) < 10 * count
+
+
+def test_disease_reports_share_one_census(spark, sf0001, monkeypatch):
+    from shelterlens.plans import disease, operations
+    from shelterlens.sources.tables import Tables
+
+    made, census = [], disease.opening_census
+    monkeypatch.setattr(disease, "opening_census", lambda *a: made.append(a) or census(*a))
+    for report in operations.monthly_reports(Tables(spark, sf0001), 2024, 5)[:4]:
+        report.all_tables()
+    assert len(made) == 1
