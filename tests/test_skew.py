@@ -171,3 +171,12 @@ def test_disease_reports_share_one_census(spark, sf0001, monkeypatch):
     for report in operations.monthly_reports(Tables(spark, sf0001), 2024, 5)[:4]:
         report.all_tables()
     assert len(made) == 1
+
+
+def test_known_ids_are_not_broadcast(spark, sf0001):
+    from shelterlens.plans.operations import shelter_source_load
+    from shelterlens.sources.tables import Tables
+
+    plan = shelter_source_load(Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [animal_id#" in plan
+    assert "BroadcastHashJoin [animal_id#" not in plan and "BroadcastHashJoin [operation_record_id#" not in plan
