@@ -3,7 +3,7 @@
 A word starts as a doubly linked list of symbols. A queue holds every neighbouring pair that the vocabulary
 can merge, the earliest learnt merge first and the leftmost of equal ones. Each merge links the joined symbol to
 its neighbours and queues the two new pairs; entries whose symbols have changed since are stale and are skipped
-when they come up. So even a word of a million characters takes n log n steps.
+when they come up. So even a word of a million characters takes n log n steps. Short words go without the queue.
 
 White space always separates words, and no word reaches across it, so a text is cut there first and words that
 come again are looked up. Null and empty texts have no tokens. All other columns are carried along; an input column
@@ -12,9 +12,11 @@ named like a result is replaced. Repeated rows are encoded alike.
 
 from __future__ import annotations
 
+import array
 import functools
 import hashlib
 import heapq
+import itertools
 import json
 import re
 
@@ -25,9 +27,11 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from .batches import map_texts
-from .vocabularies import Remembered, shipped
+from .vocabularies import LONGEST, Remembered, shipped
 
 VOCABULARY = "word_bpe_49k.json"
+SHORT = 32
+NO_MERGE = 1 << 62
 
 
 class BytePairs:
@@ -41,6 +45,7 @@ class BytePairs:
         self.ids, self.end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
@@ -51,6 +56,8 @@ class BytePairs:
         symbols = [self.ids.get(s) for s in [*word[:-1], word[-1:] + self.end]]
         symbols = [s for s in symbols if s is not None]
         count = len(symbols)
+        if count <= SHORT:
+            return self._merged_short(symbols)
         before, after, queue = list(range(-1, count - 1)), list(range(1, count + 1)), []
 
         def offer(left, right):
@@ -71,6 +78,20 @@ class BytePairs:
             offer(left, after[left])
         return [s for s in symbols if s is not None]
 
+    def _merged_short(self, symbols: list[int]) -> list[int]:
+        """The same merges, found by looking through all pairs, which is faster than a queue for few symbols."""
+        rank = self.ranks.get
+        pairs = [rank(p, NO_MERGE) for p in zip(symbols, symbols[1:])]
+        while pairs and (best := min(pairs)) != NO_MERGE:
+            i = pairs.index(best)
+            symbols[i] = self.merges[symbols[i], symbols.pop(i + 1)][1]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank((symbols[i - 1], symbols[i]), NO_MERGE)
+            if i < len(pairs):
+                pairs[i] = rank((symbols[i], symbols[i + 1]), NO_MERGE)
+        return symbols
+
     def _chunk(self, chunk: bytes) -> bytes:
         out = []
         for part in self.marks.split(chunk.decode("utf-8", "replace")) if self.marks else [chunk.decode("utf-8", "replace")]:
@@ -81,9 +102,31 @@ class BytePairs:
                     out += self.known_words[word]
         return np.array(out, "<u4").tobytes()
 
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Cut many new chunks into words at once, which takes far less time than one call for each. If special tokens or
+        other white space are among them, they are left to be looked up one by one."""
+        text = b" ".join(chunks).decode("utf-8", "replace")
+        if text.split() != text.split(" ") or self.marks and self.marks.search(text):
+            return
+        whole = self.normalise(text)
+        if whole.count(" ") != len(chunks) - 1:
+            return
+        ends, out = itertools.accumulate(len(part) + 1 for part in whole.split(" ")), [[] for _ in chunks]
+        k, end = 0, next(ends)
+        for word, (start, _) in self.words(whole):
+            while start >= end:
+                k, end = k + 1, next(ends)
+            out[k] += self.known_words[word]
+        for chunk, ids in zip(chunks, out):
+            self.known.keep(chunk, array.array("I", ids).tobytes())
+
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, text.encode("utf-8", "replace").split()))
+        chunks = text.encode("utf-8", "replace").split()
+        new = [c for c in {*chunks} if c not in self.known and len(c) <= LONGEST]
+        if len(new) > 1:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary's strings of the ids, with a blank between two tokens."""

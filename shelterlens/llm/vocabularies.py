@@ -29,8 +29,11 @@ class Remembered(dict):
 
     def __missing__(self, key):
         value = self.make(key)
+        self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
         if len(key) <= LONGEST:
             if len(self) >= KEPT:
                 self.clear()
             self[key] = value
-        return value

@@ -48,6 +48,19 @@ def test_tokens_and_decoded_texts_equal_the_library(docs):
             assert r.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
 
 
+def test_new_words_of_a_text_are_cut_together():
+    with open(vocabulary(byte_pairs.VOCABULARY), "rb") as file:
+        coder = byte_pairs.BytePairs(file.read())
+    library = Tokenizer.from_file(vocabulary(byte_pairs.VOCABULARY))
+    library.no_truncation()
+    calls, normalise = [], coder.normalise
+    coder.normalise = lambda text: calls.append(text) or normalise(text)
+    texts = [" ".join(f"word{k} isn't-{k}" for k in range(50)), "x\u00a0y \u00a0 \u2003z one", "e\u0301 \u0301a \u03a3\u03a3 \u0130 " + "long" * 30]
+    for text in texts:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert text is not texts[0] or len(calls) == 1
+
+
 def test_links_equal_brute_force(docs, monkeypatch):
     a, b = Tokenizer.from_file(vocabulary(token_links.BYTE_VOCABULARY)), sentencepiece.SentencePieceProcessor(model_file=vocabulary(token_links.PIECE_VOCABULARY))
     a.encode_special_tokens = True
