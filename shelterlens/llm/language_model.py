@@ -38,6 +38,7 @@ BACKOFF = 200.0
 SHARD_TOKENS = 4_000_000
 CHUNK_TOKENS = 1_500_000
 CHUNK_TEXTS = 1 << 15
+LOOKUPS = 1 << 16
 START, END = np.uint64(1), np.uint64(2)
 ABOUT = np.dtype([("doc_id", "i8"), ("named", "?"), ("trained", "?"), ("n_tokens", "i8"), ("n_known", "i8"), ("base", "f8"), ("score", "f8")])
 SUMS = np.dtype([("text", "i4"), ("n_known", "i4"), ("base", "f8"), ("score", "f8")])
@@ -62,12 +63,14 @@ def pair_of(word: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def chunks(batches, columns: int):
-    """Token arrays of many texts at a time, with their rows: (word, before, text index, rows)."""
+    """Token arrays of many texts at a time, with their rows: (word, before, text index, rows). No chunk is kept here
+    once it is handed on, so that a task holds one at a time if its caller drops it too."""
     held, rows, size = [], [], 0
 
     def joined():
-        word, before, text = (np.concatenate(x) for x in zip(*held))
-        return word, before, text, list(rows)
+        nonlocal held, rows, size
+        parts, own, held, rows, size = list(zip(*held)), rows, [], [], 0
+        return *(np.concatenate(parts.pop(0)) for _ in range(3)), own
 
     for batch in batches:
         texts = batch.column(0).to_pylist()
@@ -75,12 +78,11 @@ def chunks(batches, columns: int):
         for a, b in bounded(texts):
             for c in range(a, b, 4096):
                 word, before, text = tokens(texts[c:min(c + 4096, b)])
-                held.append((word, before, text + len(rows)))
+                held.append((word, before, (text + len(rows)).astype(np.int32)))
                 rows += others[c:min(c + 4096, b)]
                 size += len(word)
                 if size > CHUNK_TOKENS or len(rows) > CHUNK_TEXTS - 4096:
                     yield joined()
-                    held, rows, size = [], [], 0
     if held:
         yield joined()
 
@@ -128,6 +130,7 @@ def counted(texts: DataFrame, select) -> DataFrame:
     def run(batches):
         for word, before, _, _ in chunks(batches, 1):
             key, n = np.unique(select(word, before), return_counts=True)
+            del word, before
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], names=["hash", "n"])
 
     return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -169,88 +172,120 @@ SENT = "target long, shard long, chunk long, words binary, counts binary, contex
 
 def send(totals):
     """Add the terms of common words and pairs; send all other occurrences to their shards."""
+    names = [c.strip().split(" ")[0] for c in SENT.split(",")]
+
+    def rows_sent(t: Totals, k, held):
+        word, before, text, rows = held.pop()
+        chunk = (TaskContext.get().partitionId() << 24) + k
+        about = np.zeros(len(rows), ABOUT)
+        about["doc_id"], about["named"] = [r[0] or 0 for r in rows], [r[0] is not None for r in rows]
+        about["trained"] = [r[1] for r in rows]
+        sums = lambda values, where: np.bincount(text[where], values, len(rows))
+        about["n_tokens"] = np.bincount(text, minlength=len(rows))
+        slot, common = found(t.words, word)
+        count = t.counts[slot[common]] if len(t.words) else np.zeros(0)
+        about["n_known"], about["base"] = np.bincount(text[common], minlength=len(rows)), sums(t.base(count), common)
+        about["score"] = t.context(t.texts) + sums(np.where(word[common] == END, 0, t.context(count)), common)
+        pair = pair_of(word, before)
+        where, frequent = found(t.pairs, pair)
+        if frequent.any():
+            about["score"] += sums(t.term(t.pair_counts[where[frequent]], t.counts[slot[frequent]]), frequent)
+        rest = ~frequent
+        word, before, text, route = word[rest], before[rest], text[rest], np.where(common, pair, word)[rest]
+        shard = ((route >> np.uint64(32)) * np.uint64(t.shards) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((word, shard))
+        word, shard = word[order], shard[order]
+        context = (before[order] >> np.uint64(32)).astype(np.uint32) ^ before[order].astype(np.uint32)
+        owner = (text[order] * 2 + about["trained"][text[order]]).astype(np.uint16)
+        yield pa.RecordBatch.from_arrays([pa.array([x], f) for x, f in zip(
+            (chunk, -1, chunk, None, None, None, about.tobytes()), [pa.int64()] * 3 + [pa.binary()] * 4)], names=names)
+        bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
+        for a, b in zip(bounds, bounds[1:]):
+            first = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
+            row = (int(shard[a]), int(shard[a]), chunk, planes(word[a:b][first]), np.diff(first, append=b - a).astype(np.uint32).tobytes(),
+                   context[a:b].tobytes(), owner[a:b].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([x], f) for x, f in zip(row, [pa.int64()] * 3 + [pa.binary()] * 4)], names=names)
+
     def run(batches):
-        t: Totals = totals.value
-        names = [c.strip().split(" ")[0] for c in SENT.split(",")]
-        for k, (word, before, text, rows) in enumerate(chunks(batches, 3)):
-            chunk = (TaskContext.get().partitionId() << 24) + k
-            about = np.zeros(len(rows), ABOUT)
-            about["doc_id"], about["named"] = [r[0] or 0 for r in rows], [r[0] is not None for r in rows]
-            about["trained"] = [r[1] for r in rows]
-            sums = lambda values, where: np.bincount(text[where], values, len(rows))
-            about["n_tokens"] = np.bincount(text, minlength=len(rows))
-            slot, common = found(t.words, word)
-            count = t.counts[slot[common]] if len(t.words) else np.zeros(0)
-            about["n_known"], about["base"] = np.bincount(text[common], minlength=len(rows)), sums(t.base(count), common)
-            about["score"] = t.context(t.texts) + sums(np.where(word[common] == END, 0, t.context(count)), common)
-            pair = pair_of(word, before)
-            where, frequent = found(t.pairs, pair)
-            if frequent.any():
-                about["score"] += sums(t.term(t.pair_counts[where[frequent]], t.counts[slot[frequent]]), frequent)
-            rest = ~frequent
-            word, before, text, route = word[rest], before[rest], text[rest], np.where(common, pair, word)[rest]
-            shard = ((route >> np.uint64(32)) * np.uint64(t.shards) >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((word, shard))
-            word, shard = word[order], shard[order]
-            context = (before[order] >> np.uint64(32)).astype(np.uint32) ^ before[order].astype(np.uint32)
-            owner = (text[order] * 2 + about["trained"][text[order]]).astype(np.uint16)
-            yield pa.RecordBatch.from_arrays([pa.array([x], f) for x, f in zip(
-                (chunk, -1, chunk, None, None, None, about.tobytes()), [pa.int64()] * 3 + [pa.binary()] * 4)], names=names)
-            bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
-            for a, b in zip(bounds, bounds[1:]):
-                first = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
-                row = (int(shard[a]), int(shard[a]), chunk, planes(word[a:b][first]), np.diff(first, append=b - a).astype(np.uint32).tobytes(),
-                       context[a:b].tobytes(), owner[a:b].tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array([x], f) for x, f in zip(row, [pa.int64()] * 3 + [pa.binary()] * 4)], names=names)
+        for k, chunk in enumerate(chunks(batches, 3)):
+            held = [chunk]
+            del chunk  # its arrays go with the call that works on them
+            yield from rows_sent(totals.value, k, held)
 
     return run
 
 
+def distinct_keys(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two 32-bit columns as ascending 64-bit keys, and the place of each row's key among them. Does
+    what ``np.unique`` does with the inverse, in less than half its memory."""
+    key = high.astype(np.uint64)
+    key <<= np.uint64(32)
+    key |= low
+    order = np.argsort(key)
+    key = key[order]
+    first = np.append(True, key[1:] != key[:-1])[:len(key)]
+    which = np.empty(len(key), np.uint32)
+    place = np.cumsum(first, dtype=np.uint32)
+    place -= np.uint32(1)
+    which[order] = place
+    return key[first], which
+
+
+def pieces(batches):
+    """A few rows at a time, as each may hold megabytes."""
+    return (batch.slice(k, 16) for batch in batches for k in range(0, batch.num_rows, 16))
+
+
 def answer(totals):
     """Count each shard's pairs, build its trie, and sum what every occurrence adds to its text."""
     def out(chunk, about, sums):
         return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([about], pa.binary()), pa.array([sums], pa.binary())], names=["chunk", "about", "sums"])
 
+    def shard_sums(t: Totals, rows):
+        rows = list(rows)
+        own = [unplanes(r[3]) for r in rows]
+        repeats = np.concatenate([np.frombuffer(r[4], np.uint32) for r in rows])
+        context = np.concatenate([np.frombuffer(r[5], np.uint32) for r in rows])
+        owner = np.concatenate([np.frombuffer(r[6], np.uint16) for r in rows])
+        bounds = np.cumsum([0, *[len(r[6]) // 2 for r in rows]])
+        chunk_ids = [r[2] for r in rows]
+        del rows
+        words, index = np.unique(np.concatenate(own), return_inverse=True)
+        index = np.repeat(index.astype(np.uint32), repeats)
+        trained = owner & 1
+        key, which = distinct_keys(index, context)
+        del own, repeats, context
+        pair_count = np.bincount(which, trained, len(key))
+        slot, common = found(t.words, words)
+        count = np.bincount(index, trained, len(words))
+        if common.any():
+            count[common] = t.counts[slot[common]]
+        at = (key >> np.uint64(32)).astype(np.int64)
+        seen = pair_count > 0
+        known = count > 0
+        trie = PairTrie(words[known], np.bincount(at[seen], minlength=len(words))[known], key[seen].astype(np.uint32),
+                        t.term(pair_count[seen], count[at[seen]]), t.term(0, count[known]))
+        new = float(t.term(0, 0))
+        term = np.concatenate([trie.lookup(words[at[k:k + LOOKUPS]], key[k:k + LOOKUPS].astype(np.uint32), new) for k in range(0, len(key), LOOKUPS)])
+        del key, at, seen, pair_count
+        rare = ~common  # common words had these terms added where they stand
+        word_score, word_base = np.where(rare, t.context(count), 0), np.where(rare, t.base(count), 0)
+        for chunk, a, b in zip(chunk_ids, bounds, bounds[1:]):
+            text, word = owner[a:b] >> 1, index[a:b]
+            texts = np.unique(text)
+            sums = np.zeros(len(texts), SUMS)
+            sums["text"] = texts
+            for name, values in (("score", term[which[a:b]] + word_score[word]), ("base", word_base[word]), ("n_known", (rare & known)[word])):
+                sums[name] = np.bincount(text, values)[texts]
+            yield out(chunk, None, sums.tobytes())
+
     def run(batches):
-        t: Totals = totals.value
-        for shard, rows in groupby(rows_of(batches), itemgetter(1)):
+        for shard, rows in groupby(rows_of(pieces(batches)), itemgetter(1)):
             if shard < 0:
                 for row in rows:
                     yield out(row[2], row[6], None)
-                continue
-            rows = list(rows)
-            own = [unplanes(r[3]) for r in rows]
-            repeats = np.concatenate([np.frombuffer(r[4], np.uint32) for r in rows])
-            context = np.concatenate([np.frombuffer(r[5], np.uint32) for r in rows])
-            owner = np.concatenate([np.frombuffer(r[6], np.uint16) for r in rows])
-            bounds = np.cumsum([0, *[len(r[6]) // 2 for r in rows]])
-            chunk_ids = [r[2] for r in rows]
-            del rows
-            words, index = np.unique(np.concatenate(own), return_inverse=True)
-            index = np.repeat(index, repeats)
-            trained = owner & 1
-            key, which = np.unique((index.astype(np.uint64) << np.uint64(32)) | context, return_inverse=True)
-            pair_count = np.bincount(which, trained, len(key))
-            slot, common = found(t.words, words)
-            count = np.bincount(index, trained, len(words))
-            if common.any():
-                count[common] = t.counts[slot[common]]
-            at = (key >> np.uint64(32)).astype(np.int64)
-            seen = pair_count > 0
-            known = count > 0
-            trie = PairTrie(words[known], np.bincount(at[seen], minlength=len(words))[known], key[seen].astype(np.uint32),
-                            t.term(pair_count[seen], count[at[seen]]), t.term(0, count[known]))
-            term = trie.lookup(words[at], key.astype(np.uint32), float(t.term(0, 0)))
-            rare = ~common  # common words had these terms added where they stand
-            word_score, word_base = np.where(rare, t.context(count), 0), np.where(rare, t.base(count), 0)
-            for chunk, a, b in zip(chunk_ids, bounds, bounds[1:]):
-                text, word = owner[a:b] >> 1, index[a:b]
-                texts = np.unique(text)
-                sums = np.zeros(len(texts), SUMS)
-                sums["text"] = texts
-                for name, values in (("score", term[which[a:b]] + word_score[word]), ("base", word_base[word]), ("n_known", (rare & known)[word])):
-                    sums[name] = np.bincount(text, values)[texts]
-                yield out(chunk, None, sums.tobytes())
+            else:  # the arrays of a shard are gone before the next one is read
+                yield from shard_sums(totals.value, rows)
 
     return run
 

@@ -18,22 +18,25 @@ LEVELS = 65535
 
 
 def encoded(values: np.ndarray) -> list[np.ndarray]:
-    """Elias-Fano code of an ascending sequence: header, low bytes, high bits."""
+    """Elias-Fano code of an ascending sequence: header, low bytes, high bits. There may be over a hundred bits for each
+    value, so they are only ever held packed."""
     values = values.astype(np.uint64)
     spread = int(values[-1]) // len(values) if len(values) else 0
     low_bytes = min(spread.bit_length() // 8, 7)
     low = values.view(np.uint8).reshape(-1, 8)[:, :low_bytes]
     high = (values >> np.uint64(8 * low_bytes)).astype(np.int64) + np.arange(len(values))
-    bits = np.zeros(int(high[-1]) + 1 if len(high) else 0, bool)
-    bits[high] = True
-    return [np.array([len(values), low_bytes], np.int64), np.ascontiguousarray(low).ravel(), np.packbits(bits)]
+    bits = np.zeros((int(high[-1]) >> 3) + 1 if len(high) else 0, np.uint8)
+    np.add.at(bits, high >> 3, np.uint8(128) >> (high & 7).astype(np.uint8))
+    return [np.array([len(values), low_bytes], np.int64), np.ascontiguousarray(low).ravel(), bits]
 
 
 def decoded(header: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     n, low_bytes = map(int, header)
     out = np.zeros((n, 8), np.uint8)
     out[:, :low_bytes] = low.reshape(n, low_bytes)
-    top = np.flatnonzero(np.unpackbits(high))[:n] - np.arange(n)
+    used = np.flatnonzero(high)
+    byte, bit = np.divmod(np.flatnonzero(np.unpackbits(high[used])), 8)
+    top = used[byte] * 8 + bit - np.arange(n)
     return out.view(np.uint64).ravel() + (top.astype(np.uint64) << np.uint64(8 * low_bytes))
 
 

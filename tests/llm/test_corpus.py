@@ -8,7 +8,11 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +151,28 @@ def test_language_model_equals_its_formula(docs, rows):
     assert all(g[2] == pytest.approx(w[2], rel=1e-9) and abs(g[3] - w[3]) < 1e-3 * w[1] for g, w in zip(got, want))
 
 
+def test_shards_are_answered_in_little_memory():
+    """Two shards of made-up words: all arrays together take less than 120 bytes for each word of one shard."""
+    size, r = 1_600_000, np.random.default_rng(5)
+    none = np.zeros(0, np.uint64)
+    totals = language_model.Totals(size, size, 9, none, none.astype(np.int64), none, none.astype(np.int64))
+
+    def shard(k):
+        words = np.sort(r.integers(0, 1 << 63, size // 4, np.uint64))
+        row = {"target": k, "shard": k, "chunk": 1, "words": language_model.planes(words), "counts": np.full(len(words), 4, np.uint32).tobytes(),
+               "contexts": r.integers(0, 1 << 32, size, np.uint32).tobytes(), "texts": r.integers(0, 999, size).astype(np.uint16).tobytes()}
+        return pa.RecordBatch.from_pylist([row])
+
+    tracemalloc.start()
+    try:
+        sums = [batch.num_rows for batch in language_model.answer(SimpleNamespace(value=totals))(map(shard, range(2)))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sums == [1, 1]
+    assert peak < 120 * size
+
+
 def test_benchmark_items_are_found_within_the_edit_budget(spark):
     r = random.Random(8)
     draw = lambda n: "".join(r.choices("abcdefghijkl mno", k=n))
