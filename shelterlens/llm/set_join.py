@@ -164,14 +164,15 @@ def indexed(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Dat
 def prefix_places(sets: DataFrame, percent: int) -> DataFrame:
     """(mark, n, place, list): the runs in the prefix of each set that other sets have too, with their places in the order."""
     runs = sets.select("mark", "n", "first", F.posexplode("prefix").alias("at", "list"))
-    counts = runs.groupBy("list").agg(F.count("*").alias("sets")).filter("sets > 1")
+    # Counting in a window moves the runs once, where counts that are joined back would move them twice.
+    runs = runs.withColumn("sets", F.count("*").over(Window.partitionBy("list"))).filter("sets > 1")
     early = F.col("at") < F.col("first")
     order = Window.partitionBy("mark").orderBy(~early, F.when(early, F.col("sets")), F.when(early, F.col("list")), "at")
     # Runs that no other set has are not in the rows; they come before the others of their set.
     alone = F.col("first") - F.sum(early.cast("long")).over(Window.partitionBy("mark"))
     place = F.when(early, alone + F.row_number().over(order) - 1).otherwise(F.col("at")).cast("int")
     keep = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return runs.join(counts, "list").withColumn("place", place).filter(F.col("place") < keep).select("mark", "n", "place", "list")
+    return runs.withColumn("place", place).filter(F.col("place") < keep).select("mark", "n", "place", "list")
 
 
 def needed_overlap(a, b, percent: int):

@@ -85,6 +85,13 @@ def test_large_family_takes_few_comparisons(spark, monkeypatch):
     assert sum(p.count() for p in pairs) < 3 * len(rows)
 
 
+def test_runs_are_moved_once_to_be_counted(spark):
+    sets = spark.createDataFrame([(1, 9, 2, [5, 6]), (2, 9, 2, [5, 7])], "mark long, n long, first long, prefix array<long>")
+    places = set_join.prefix_places(sets, 80)
+    assert sorted(map(tuple, places.collect())) == [(1, 9, 1, 5), (2, 9, 1, 5)]
+    assert places._jdf.queryExecution().sparkPlan().toString().count("posexplode") == 1
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = set_join.one_of_each_group(docs)
     again = set_join.near_duplicates(kept).filter("group is not null")
