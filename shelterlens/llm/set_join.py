@@ -43,6 +43,7 @@ BINS = 64
 BLOCK_ROWS = 4096
 BLOCK_BYTES = 1 << 24
 FILTER_BITS = 23
+LISTS_CARRIED = 64
 SPARK_SEED = 42  # of Spark's xxhash64
 LONGS, SHORTS = pa.list_(pa.int64()), pa.list_(pa.int16())
 
@@ -210,7 +211,9 @@ class Forest:
 def list_pairs(entries: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs (a, b) within index lists that no bound rules out: ``every`` such pair, or of the likely links only as many
     as connect the same sets within a list, which is fewer than it has entries. ``entries`` has list, low, high, block, mark, n,
-    place, bits, group (sets known to be connected), reference and distance (to the reference, or null)."""
+    place, bits, group (sets known to be connected), reference, distance (to the reference, or null) and lists (some of
+    the lists that hold the set, the lowest first, or null). Near copies meet in many lists; their pair is left to the
+    lowest of these, and comes again only where ``lists`` does not reach that far."""
     near = 1 - percent / 100
 
     def run(batches):
@@ -231,6 +234,7 @@ def list_pairs(entries: DataFrame, percent: int, every: bool) -> DataFrame:
             table.column(c).to_numpy() for c in ("block", "mark", "n", "place", "group", "reference"))
         distance = table.column("distance").to_numpy().astype(float)
         bits = Bitmaps(table.column("bits").to_pylist())
+        lists = [frozenset(x or ()) for x in table.column("lists").to_pylist()]
         found, at, step, forest = set(), np.arange(len(mark)), 1, Forest(group)
         while len(at := at[at + step < len(mark)]):
             at = at[(key[:, at] == key[:, at + step]).all(axis=0)]
@@ -248,12 +252,16 @@ def list_pairs(entries: DataFrame, percent: int, every: bool) -> DataFrame:
                 cells = 8 * np.minimum(bits.length[i], bits.length[j])
                 likely = keep & (-cells / 2 * np.log1p(-np.minimum(2 * differing / cells, 0.99)) < allowed + 0.5)
                 keep[likely] = forest.joined(i[likely], j[likely])
-            found.update(zip(np.minimum(mark[i[keep]], mark[j[keep]]).tolist(), np.maximum(mark[i[keep]], mark[j[keep]]).tolist()))
+            i, j = i[keep], j[keep]
+            if every:
+                keep = np.array([min(lists[a] & lists[b], default=at) >= at for a, b, at in zip(i.tolist(), j.tolist(), key[0, i].tolist())], bool)
+                i, j = i[keep], j[keep]
+            found.update(zip(np.minimum(mark[i], mark[j]).tolist(), np.maximum(mark[i], mark[j]).tolist()))
             step += 1
         a, b = zip(*found) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return entries.mapInArrow(run, "a long, b long").distinct()
+    return entries.mapInArrow(run, "a long, b long")
 
 
 def wanted_cells(marks: DataFrame) -> np.ndarray:
@@ -337,8 +345,13 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
         known = both.join(distances, "mark", "left").join(joined, "mark", "left").select(
             "mark", "n", "bits", "reference", F.coalesce("component", "mark").alias("group"),
             F.when(F.col("mark") == F.col("reference"), 0.0).otherwise(F.col("distance")).alias("distance"))
+        if every:
+            held = dealt.groupBy("mark").agg(F.slice(F.array_sort(F.collect_set("list")), 1, LISTS_CARRIED).alias("lists"))
+            known = known.join(held, "mark")
+        else:
+            known = known.withColumn("lists", F.lit(None).cast("array<long>"))
         rows = dealt.join(known, "mark").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high", "mark")
-        rest = stored(list_pairs(rows, percent, every), "pairs")
+        rest = stored(list_pairs(rows, percent, every).distinct(), "pairs")
         more = (compared(rest, docs, owners, size).join(sizes.withColumnRenamed("mark", "a"), "a")
                 .join(sizes.select(F.col("mark").alias("b"), F.col("n").alias("m")), "b"))
         more = stored(more.select("a", "b", linked.alias("linked")), "compared")

@@ -85,6 +85,22 @@ def test_large_family_takes_few_comparisons(spark, monkeypatch):
     assert sum(p.count() for p in pairs) < 3 * len(rows)
 
 
+def test_a_pair_leaves_one_of_its_lists():
+    """Two made-up sets that meet in three lists, each in its own batch, are named as a pair once."""
+    class Frame:
+        def mapInArrow(self, run, schema):
+            self.run = run
+            return self
+
+        distinct = lambda self: self
+
+    full = np.arange(100, dtype=np.uint64)
+    rows = [[{"list": k, "low": 0, "high": 0, "block": 0, "mark": m, "n": 100, "place": 0, "bits": set_join.odd_cells(full), "group": m,
+              "reference": -m, "distance": math.nan, "lists": [5, 6, 7]} for m in (1, 2)] for k in (5, 6, 7)]
+    pairs = set_join.list_pairs(Frame(), 90, True).run(pa.RecordBatch.from_pylist(r) for r in rows)
+    assert [p for batch in pairs for p in batch.to_pylist()] == [{"a": 1, "b": 2}]
+
+
 def test_runs_are_moved_once_to_be_counted(spark):
     sets = spark.createDataFrame([(1, 9, 2, [5, 6]), (2, 9, 2, [5, 7])], "mark long, n long, first long, prefix array<long>")
     places = set_join.prefix_places(sets, 80)
