@@ -162,6 +162,42 @@ def test_census_joins_animals_not_their_months(spark, sf0001):
     assert _joined_rows(census) < 10 * count
 
 
+def test_census_never_sorts_the_status_rows_of_a_window(spark, sf0001):
+    """Only numbers are reduced per animal and window: a sort would hold all status rows of a task."""
+    from shelterlens.plans.disease import opening_census
+    from shelterlens.sources.tables import Tables
+
+    plan = opening_census(Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    windows = [line for line in plan.splitlines() if "Aggregate(key" in line and "__hi#" in line.split("functions=")[0]]
+    assert windows and not any("SortAggregate" in line for line in windows)
+
+
+def test_census_keeps_unlinked_status_rows_out_of_the_join(spark, sf0001):
+    """Rows without a visit have no key to be dealt by, so a join would put all of them into one task."""
+    from shelterlens.plans.disease import opening_census
+    from shelterlens.sources.tables import Tables
+
+    plan = opening_census(Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "operation_primary_id#" in line]
+    assert joins and all("Inner" in line for line in joins)
+
+
+def test_microseconds_are_exact_in_any_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    from shelterlens.functions.columns import at_microseconds, microseconds
+
+    times = [dt.datetime(1, 1, 1), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2024, 3, 10, 2, 30, 0, 1), dt.datetime(9999, 12, 31, 23, 59, 59, 999999)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:30 on that day of March
+    try:
+        rows = spark.createDataFrame([(t,) for t in times], "at timestamp_ntz").select("at", microseconds("at").alias("n"), at_microseconds(microseconds("at")).alias("back")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.n, r.back) for r in rows] == [((t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1), t) for t in times]
+
+
 def test_disease_reports_share_one_census(spark, sf0001, monkeypatch):
     from shelterlens.plans import disease, operations
     from shelterlens.sources.tables import Tables
