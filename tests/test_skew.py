@@ -216,3 +216,13 @@ def test_known_ids_are_not_broadcast(spark, sf0001):
     plan = shelter_source_load(Tables(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin [animal_id#" in plan
     assert "BroadcastHashJoin [animal_id#" not in plan and "BroadcastHashJoin [operation_record_id#" not in plan
+
+
+def test_the_chart_is_computed_once(spark, sf0001):
+    """The placeholders need the chart's first and last month; the chart itself is then read, not computed again."""
+    from shelterlens.plans.disease import disease_chart
+    from shelterlens.sources.tables import Tables
+
+    plan = disease_chart(Tables(spark, sf0001))._jdf.queryExecution().withCachedData()
+    assert plan.collectLeaves().size() == 2
+    assert plan.toString().count("InMemoryRelation") == 2
