@@ -226,3 +226,10 @@ def test_the_chart_is_computed_once(spark, sf0001):
     plan = disease_chart(Tables(spark, sf0001))._jdf.queryExecution().withCachedData()
     assert plan.collectLeaves().size() == 2
     assert plan.toString().count("InMemoryRelation") == 2
+
+
+def test_rates_read_the_chart_once_computed(spark, sf0001):
+    from shelterlens.plans.disease import disease_infection_rate
+    from shelterlens.sources.tables import Tables
+
+    assert disease_infection_rate(Tables(spark, sf0001))._jdf.queryExecution().withCachedData().collectLeaves().size() == 2
