@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import re
 from array import array
 from collections.abc import Sequence
@@ -32,7 +33,7 @@ from tokenizers.decoders import ByteLevel
 
 from ..session import stored
 from .batches import map_texts
-from .vocabularies import Remembered, shipped
+from .vocabularies import LONGEST, Remembered, shipped
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 LANE_BYTES = 512
@@ -79,12 +80,38 @@ class TokenPair:
             return None
         return array("i", a).tobytes(), array("i", b).tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words with one tokenizer after the other, and join and check their tokens together, which takes far
+        less time than word by word."""
+        spaced, found = [" " + w for w in words], []
+        whole = [w.encode("utf-8", "replace") for w in spaced]
+        a = (self.a.encode(w, add_special_tokens=False).ids for w in spaced)
+        for tokens, strings, length in ((a, self.bytes_a, self.length_a), (self.b.encode(words, num_threads=1), self.bytes_b, self.length_b)):
+            flat, until = array("i"), [0]
+            for ids in tokens:
+                flat.extend(ids)
+                until.append(len(flat))
+            data, at = flat.tobytes(), [flat.itemsize * k for k in until]
+            given, ends = b"".join(map(strings.__getitem__, flat)), np.append(0, np.cumsum(length[flat]))[until].tolist()
+            found.append([data[i:j] if given[k:m] == w else None for i, j, k, m, w in zip(at, at[1:], ends, ends[1:], whole)])
+        for word, a, b in zip(words, *found):
+            self.known.keep(word, None if a is None or b is None else (a, b))
+
+    def encode_all(self, texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of both kinds for each text; none if it is empty or can't be given back."""
+        split = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
+        new = [w for w in {*itertools.chain.from_iterable(split)} if w not in self.known and len(w) <= LONGEST]
+        if len(new) > 1:
+            self._learn(new)
+        out = []
+        for words in split:
+            found = [self.known[w] for w in words]
+            kinds = zip(*found) if found and None not in found else ((), ())
+            out.append(tuple(np.frombuffer(b"".join(k), np.int32).astype(np.int64) for k in kinds))
+        return out
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of both kinds; none if the text is empty or can't be given back."""
-        words = [self.known[w] for w in BETWEEN_WORDS.split(text)] if text else []
-        if None in words:
-            words = []
-        return tuple(np.frombuffer(b"".join([w[k] for w in words]), np.int32).astype(np.int64) for k in (0, 1))
+        return self.encode_all([text])[0]
 
 
 @functools.lru_cache(1)
@@ -151,7 +178,7 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def run(texts: Sequence[str]):
         both = token_pair(*[c.value for c in contents])
-        tokens = [both.encode(t) for t in texts]
+        tokens = both.encode_all(texts)
         counts = np.array([[len(a), len(b)] for a, b in tokens], np.int64).reshape(-1, 2)
         a, b = (np.concatenate([t[k] for t in tokens]) for k in (0, 1))
         ends_a, ends_b = np.cumsum(both.length_a[a]), np.cumsum(both.length_b[b])

@@ -61,6 +61,18 @@ def test_new_words_of_a_text_are_cut_together():
         assert text is not texts[0] or len(calls) == 1
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """Made-up texts, one of which has a word that the pieces can't give back: all tokens are those of word by word."""
+    contents = [open(vocabulary(n), "rb").read() for n in (token_links.BYTE_VOCABULARY, token_links.PIECE_VOCABULARY)]
+    texts = ["", "two words", "a\u2581mark", "words  and\n\tlines", "\u00e9t\u00e9 \U0001f600 <0x41> </s>", "two more words"]
+    single, together = token_links.TokenPair(*contents), token_links.TokenPair(*contents)
+    want = [[single._word(w) for w in token_links.BETWEEN_WORDS.split(t)] if t else [] for t in texts]
+    want = [[b"".join(w[k] for w in x) if None not in x else b"" for k in (0, 1)] for x in want]
+    assert any(t and not w[0] for t, w in zip(texts, want))
+    monkeypatch.setattr(together.known, "make", None)  # nothing is left to be looked up alone
+    assert [[x.astype(np.int32).tobytes() for x in pair] for pair in together.encode_all(texts)] == want
+
+
 def test_links_equal_brute_force(docs, monkeypatch):
     a, b = Tokenizer.from_file(vocabulary(token_links.BYTE_VOCABULARY)), sentencepiece.SentencePieceProcessor(model_file=vocabulary(token_links.PIECE_VOCABULARY))
     a.encode_special_tokens = True
